@@ -49,9 +49,10 @@ def parse_count(text: Column) -> Column:
 def parse_decimal(text: Column, data_type: DecimalType) -> Column:
     """Read a plain number exactly and round it to ``data_type``, halves away from zero. Missing gives 0."""
     number = _plain_number(text)
-    # Rescaling a decimal such as 1e-999999999 would occupy a task for hours.
-    vanishes = F.abs(number.try_cast("double")) < 10.0 ** -(data_type.scale + 1)
-    return F.when(is_missing(text) | vanishes, F.lit(0).cast(data_type)).otherwise(number.try_cast(data_type))
+    # Rescaling a decimal such as 1e-999999999 would stall or fail the task, so extremes are settled as doubles.
+    magnitude = F.abs(number.try_cast("double"))
+    is_zero = is_missing(text) | (magnitude < 10.0 ** -(data_type.scale + 1))
+    return F.when(is_zero, "0").when(magnitude < 10.0**data_type.precision, number).try_cast(data_type)
 
 
 def is_negative_number(text: Column) -> Column:

@@ -10,7 +10,8 @@ from reelhouse.operators.ordering import Order
 
 def replace_keys(target: DataFrame, touched: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Delete the rows whose key occurs in ``touched``, then add ``rows``."""
-    return target.join(touched.select(*key), list(key), "left_anti").unionByName(rows.select(*target.columns))
+    untouched = target.join(touched.selectExpr(*key), list(key), "left_anti")
+    return rows.selectExpr(*target.columns).unionByName(untouched)
 
 
 def merged_rows(target: DataFrame, batch: DataFrame, key: Sequence[str], update: Sequence[str]) -> DataFrame:

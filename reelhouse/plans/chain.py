@@ -7,7 +7,7 @@ they can run as separate applications. Running one twice in a row changes nothin
 import logging
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -60,18 +60,18 @@ def gold_task(spark: SparkSession, trigger: Trigger) -> None:
     _run_layer(spark, trigger, Layer.GOLD)
 
 
-TASKS: Sequence[Task] = (seed_task, bronze_task, silver_task, gold_task)
+TASKS: Mapping[str, Task] = {"seed": seed_task, "bronze": bronze_task, "silver": silver_task, "gold": gold_task}
 
 
 def run_chain(
-    spark: SparkSession, trigger: Trigger, tasks: Sequence[Task] = TASKS, retry_delay: float = RETRY_DELAY_SECONDS
+    spark: SparkSession, trigger: Trigger, tasks: Mapping[str, Task] = TASKS, retry_delay: float = RETRY_DELAY_SECONDS
 ) -> None:
     """Run the tasks in order. A failed task is retried once; if it fails again, the later ones do not start."""
-    for task in tasks:
+    for name, task in tasks.items():
         try:
             task(spark, trigger)
         except Exception:
-            logger.warning("%s failed and will be retried once.", task.__name__, exc_info=True)
+            logger.warning("The %s task failed and will be retried once.", name, exc_info=True)
             time.sleep(retry_delay)
             task(spark, trigger)
 

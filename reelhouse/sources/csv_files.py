@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import drop_trailing_crs, strip
+from reelhouse.session import materialize
 from reelhouse.sources.csv_text import LOADED, bound_value, file_status, header_positions, split_fields
 
 # Spark's defaults escape with backslashes, trim what they write and rewrite line breaks inside quotes.
@@ -22,8 +23,8 @@ READ_OPTIONS = {**_DIALECT, "multiLine": "true"}
 # A file with quoted line breaks is read by one task, so the files that we write stay moderate.
 WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": "1000000"}
 
-# ``monotonically_increasing_id`` counts the rows of a task in this many low bits.
-_RECORD_BITS = 33
+# The row numbers set aside for each file: more than Spark can count in one task.
+_ROWS_PER_FILE = 10**10
 # One short row per file is broadcast up to this many files.
 _BROADCAST_FILES = 100_000
 
@@ -41,56 +42,71 @@ def read_csv_text(spark: SparkSession, path: str, headers: Sequence[str]) -> Dat
     fields are empty text, and a column that a file lacks is null. An unknown or repeated header name,
     or a record wider than its header, fails the read and names the file.
     """
-    records = _scan_records(spark, path, len(headers), skip_header=True)
-    layouts = _file_layouts(_scan_records(spark, path, len(headers), skip_header=False), headers)
-    if len(records.inputFiles()) <= _BROADCAST_FILES:
+    scan = _scan_records(spark, path, headers)
+    # Only this one pass is bound to a task per file; all later steps read splittable Parquet.
+    records = materialize(scan)
+    layouts = _file_layouts(records, headers)
+    if len(scan.inputFiles()) <= _BROADCAST_FILES:
         layouts = F.broadcast(layouts)
-    place_in_task = F.col("_tick").bitwiseAND((1 << _RECORD_BITS) - 1)
-    values = F.transform("_positions", lambda position: drop_trailing_crs(bound_value(F.col("_fields"), position)))
-    bound = records.join(layouts, "_path").select(
-        (F.shiftleft(F.col("_file_no").cast("bigint"), _RECORD_BITS) + place_in_task + 1).alias("row_no"),
-        "source_file",
-        values.alias("_values"),
+    values = F.transform("positions", lambda position: drop_trailing_crs(bound_value(F.col("fields"), position)))
+    return (
+        records.join(layouts, "path")
+        .where("tick > header_tick")
+        .withColumn("values", values)
+        .selectExpr(
+            f"file_no * {_ROWS_PER_FILE} + tick - header_tick as row_no",
+            *(f"values[{index}] as `{header.lower()}`" for index, header in enumerate(headers)),
+            "source_file",
+        )
     )
-    columns = (f"_values[{index}] as `{header.lower()}`" for index, header in enumerate(headers))
-    return bound.selectExpr("row_no", *columns, "source_file")
 
 
-def _scan_records(spark: SparkSession, path: str, width: int, skip_header: bool) -> DataFrame:
-    """The non-empty records with their first ``width`` fields, their true width and their order."""
-    fields = [f"_c{index}" for index in range(width)]
+def _scan_records(spark: SparkSession, path: str, headers: Sequence[str]) -> DataFrame:
+    """The non-empty records with their ``fields``, true ``width`` and a ``tick`` that counts up within each file.
+
+    A record that starts like a header also gets its stripped ``names``.
+    """
+    fields = [f"_c{index}" for index in range(len(headers))]
     scan = (
-        spark.read.schema(", ".join(f"{name} string" for name in (*fields, "_ragged")))
+        spark.read.schema(", ".join(f"{name} string" for name in (*fields, "ragged")))
         .options(**READ_OPTIONS)
-        .csv(path, header=skip_header, columnNameOfCorruptRecord="_ragged")
+        .csv(path, header=False, columnNameOfCorruptRecord="ragged")
+        .selectExpr(
+            "_metadata.file_path as path",
+            "_metadata.file_name as source_file",
+            "monotonically_increasing_id() as tick",
+            f"array({', '.join(fields)}) as fields",
+            "ragged",
+        )
     )
-    ragged = F.col("_ragged")
-    records = scan.select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("source_file"),
-        F.monotonically_increasing_id().alias("_tick"),
-        F.array(*fields).alias("_fields"),
-        F.when(ragged.isNull(), width).when(ragged != "", F.size(split_fields(ragged))).alias("_width"),
+    ragged = F.col("ragged")
+    width = F.when(ragged.isNull(), len(fields)).when(ragged != "", F.size(split_fields(ragged)))
+    names = F.transform(F.expr("sequence(0, width - 1)"), lambda index: strip(F.get("fields", index)))
+    return (
+        scan.withColumn("width", width)
+        .where("width is not null")
+        .withColumn("names", F.when(strip(F.get("fields", 0)).isin(*headers), names))
+        .drop("ragged")
     )
-    return records.where(F.col("_width").isNotNull())
 
 
 def _file_layouts(records: DataFrame, headers: Sequence[str]) -> DataFrame:
-    """One row per file: its number among the files and the positions of the declared columns."""
-    declared, first = F.lit(list(headers)), F.col("_first")
-    names = F.transform(F.sequence(F.lit(0), first["_width"] - 1), lambda index: strip(F.get(first["_fields"], index)))
-    status = file_status(F.col("_header"), F.col("_widest"), declared)
-    refusal = F.raise_error(F.format_string("Refused %s: %s", "_path", status))
+    """One row per file: its number among the files, where its header is and the positions of the declared columns."""
+    declared, header = F.lit(list(headers)), F.col("header")
+    status = file_status(header, F.col("widest"), declared)
+    refusal = F.raise_error(F.format_string("Refused %s: %s", "path", status))
     return (
-        records.groupBy("_path")
-        .agg(F.min_by(F.struct("_fields", "_width"), "_tick").alias("_first"), F.max("_width").alias("_widest"))
-        .withColumn("_header", names)
+        records.groupBy("path")
+        .agg(
+            F.expr("coalesce(min_by(names, tick), array('')) as header"),
+            F.expr("min(tick) as header_tick"),
+            F.expr("max(width) as widest"),
+        )
         .select(
-            "_path",
-            (F.row_number().over(Window.orderBy(_natural_order(F.col("_path")), "_path")) - 1).alias("_file_no"),
-            F.when(status == LOADED, header_positions(F.col("_header"), declared))
-            .otherwise(refusal)
-            .alias("_positions"),
+            "path",
+            "header_tick",
+            (F.row_number().over(Window.orderBy(_natural_order(F.col("path")), "path")) - 1).alias("file_no"),
+            F.when(status == LOADED, header_positions(header, declared)).otherwise(refusal).alias("positions"),
         )
     )
 

@@ -73,6 +73,7 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str, release: _Release):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._tables = f"{self.root}/tables"
         self._release = release
 
     @property
@@ -88,7 +89,7 @@ class Tables:
         """Where the files of the table, or of some of its ``parts``, are."""
         stored = self._release.folders.get(table.name, {})
         wanted = stored if parts is None else parts
-        return [f"{self.root}/{folder}" for part in wanted for folder in stored.get(part, [])]
+        return [f"{self._tables}/{folder}" for part in wanted for folder in stored.get(part, [])]
 
     def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, whatever is published later; empty if it was never written."""
@@ -118,7 +119,7 @@ class Draft(Tables):
         """Add ``rows`` to the table, and return them as stored."""
         folder, _ = self._write(table, rows, in_parts=False)
         self._release.folders.setdefault(table.name, {}).setdefault(_WHOLE_TABLE, []).append(folder)
-        return self._load(table, [f"{self.root}/{folder}"])
+        return self._load(table, [f"{self._tables}/{folder}"])
 
     def write_parts(self, table: Table, rows: DataFrame, replacing: Collection[str] = ()) -> int:
         """Add ``rows`` in one folder per part, and tell how many they are.
@@ -129,7 +130,7 @@ class Draft(Tables):
         parts = self._release.folders.setdefault(table.name, {})
         for part in replacing:
             parts.pop(part, None)
-        for name in filesystem.list_names(self.spark, f"{self.root}/{folder}", f"{_PART_FOLDER}=*"):
+        for name in filesystem.list_names(self.spark, f"{self._tables}/{folder}", f"{_PART_FOLDER}=*"):
             parts.setdefault(name.partition("=")[2], []).append(f"{folder}/{name}")
         return size
 
@@ -143,7 +144,7 @@ class Draft(Tables):
         else:
             writer = rows.write
         options = csv_files.WRITE_OPTIONS if table.file_format == "csv" else {}
-        writer.save(f"{self.root}/{folder}", table.file_format, **options)
+        writer.save(f"{self._tables}/{folder}", table.file_format, **options)
         measured = written.get
         if table.serial:
             self._release.last_keys[table.name] = max(self.last_key(table), measured["last_key"] or 0)
@@ -191,6 +192,21 @@ class TableStore(Tables):
         """A folder for files that must last even if no release follows. A reset starts a new one."""
         return f"{self.root}/logs/{self._release.generation:06d}/{name}"
 
+    def retired_folders(self) -> list[str]:
+        """The table folders that were replaced, reset or left by a failed job. Those of a load in progress are not."""
+        in_use = {
+            tuple(folder.split("/")[:2])
+            for parts in self._release.folders.values()
+            for folders in parts.values()
+            for folder in folders
+        }
+        return [
+            f"{self._tables}/{table}/{name}"
+            for table in filesystem.list_names(self.spark, self._tables, "*")
+            for name in filesystem.list_names(self.spark, f"{self._tables}/{table}", "[0-9]*-*")
+            if (table, name) not in in_use and int(name.partition("-")[0]) <= self._release.number
+        ]
+
     def _publish(self, release: _Release) -> None:
         filesystem.create_text(self.spark, self._releases, f"{release.number:012d}.json", json.dumps(asdict(release)))
         self._release = release

@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from reelhouse.functions.text import is_missing, strip
+from reelhouse.functions.binding import let
+from reelhouse.functions.text import clean, is_missing, strip
 
 # Spark's casts also accept "7d", "0x1p4", "inf", a bare year and zone offsets, so text is matched first.
 PLAIN_NUMBER = r"^[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -26,9 +27,10 @@ AGE_UNITS = {
 }
 
 
-def _plain_number(text: Column) -> Column:
-    """The stripped text if it is a plain number, else the empty text, which no cast accepts."""
-    return F.regexp_extract(strip(text), PLAIN_NUMBER, 0)
+def _matching(text: Column, pattern: str) -> Column:
+    """The stripped text if it matches ``pattern``, else null. Most values need no stripping, so that is tried first."""
+    after_stripping = let(strip(text), lambda stripped: F.when(stripped.rlike(pattern), stripped))
+    return F.when(text.rlike(pattern), text).otherwise(after_stripping)
 
 
 def parse_count(text: Column) -> Column:
@@ -36,43 +38,49 @@ def parse_count(text: Column) -> Column:
 
     The number is scaled as a binary float and truncated, so ``4.1M`` is 4,099,999.
     """
-    stripped = strip(text)
-    factors = F.create_map(*(F.lit(part) for pair in COUNT_FACTORS.items() for part in pair))
-    factor = F.coalesce(F.try_element_at(factors, F.substring(stripped, -1, 1)), F.lit(1.0))
-    number = _plain_number(F.regexp_replace(stripped, rf",|[{''.join(COUNT_FACTORS)}]\z", ""))
-    truncated = (number.try_cast("double") * factor).try_cast("bigint")
+
+    def abbreviated(stripped: Column) -> Column:
+        factors = F.create_map(*(F.lit(part) for pair in COUNT_FACTORS.items() for part in pair))
+        factor = F.coalesce(F.try_element_at(factors, F.substring(stripped, -1, 1)), F.lit(1.0))
+        number = _matching(F.regexp_replace(stripped, rf",|[{''.join(COUNT_FACTORS)}]\z", ""), PLAIN_NUMBER)
+        return F.when(stripped != "", number.cast("double") * factor).otherwise(0.0)
+
+    scaled = F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double")).otherwise(let(strip(text), abbreviated))
     # The cast lets 2^63 through as the greatest bigint; stepping up and down again turns just that into null.
-    in_range = F.try_add(truncated, F.lit(1)) - 1
-    return F.when(stripped != "", in_range).otherwise(0)
+    return F.try_add(scaled.try_cast("bigint"), F.lit(1)) - 1
 
 
 def parse_decimal(text: Column, data_type: DecimalType) -> Column:
     """Read a plain number exactly and round it to ``data_type``, halves away from zero. Missing gives 0."""
-    number = _plain_number(text)
-    # Rescaling a decimal such as 1e-999999999 would stall or fail the task, so extremes are settled as doubles.
-    magnitude = F.abs(number.try_cast("double"))
-    is_zero = is_missing(text) | (magnitude < 10.0 ** -(data_type.scale + 1))
-    return F.when(is_zero, "0").when(magnitude < 10.0**data_type.precision, number).try_cast(data_type)
+
+    def within_reach(number: Column) -> Column:
+        # Rescaling a decimal such as 1e-999999999 would stall or fail the task, so extremes are settled as doubles.
+        magnitude = F.abs(number.cast("double"))
+        return F.when(magnitude < 10.0 ** -(data_type.scale + 1), "0").when(magnitude < 10.0**data_type.precision, number)
+
+    number = F.when(text.rlike(r"^\d++\.?\d*+\z"), text).when(is_missing(text), "0")
+    return number.otherwise(let(_matching(text, PLAIN_NUMBER), within_reach)).try_cast(data_type)
 
 
 def is_negative_number(text: Column) -> Column:
     """Whether a plain number is below zero before any rounding; ``-0.0`` is not."""
-    return strip(text).rlike(r"^-[0.]*+[1-9]")
+    return text.contains("-") & strip(text).rlike(r"^-[0.]*+[1-9]")
 
 
 def parse_timestamp(text: Column) -> Column:
     """Read an ISO date, or date and time, without a zone and within the years 1678 to 2261."""
-    return F.when(text != "", F.regexp_extract(strip(text), ISO_TIMESTAMP, 0).try_cast("timestamp_ntz"))
+    return _matching(text, ISO_TIMESTAMP).try_cast("timestamp_ntz")
 
 
 def parse_flag(text: Column) -> Column:
     """True only for the word ``true`` in any case; ``1``, ``yes`` and null are false."""
-    return F.coalesce(strip(text).rlike(r"(?i)^true\z"), F.lit(False))
+    return F.coalesce(clean(text).rlike(r"(?i)^true\z"), F.lit(False))
 
 
 def parse_age(text: Column) -> Column:
     """Read an age such as ``3 weeks ago (edited)`` as a day-time interval."""
-    pattern = rf"(?i)^([0-9]{{1,3}}) (?:{'|'.join(AGE_UNITS)})s? ago(?: \(edited\))?\z"
-    unit_seconds = F.coalesce(*(F.when(text.rlike(rf"(?i)^\d+ {unit}"), size) for unit, size in AGE_UNITS.items()))
-    amount = F.when(text.rlike(pattern), F.substring_index(text, " ", 1).cast("bigint"))
-    return F.expr("INTERVAL 1 SECOND") * (amount * unit_seconds)
+    pattern = rf"(?i)^\d{{1,3}} (?:{'|'.join(AGE_UNITS)})s? ago(?: \(edited\))?\z"
+    usual = (F.when(text.contains(unit), seconds) for unit, seconds in AGE_UNITS.items())
+    in_any_case = (F.when(text.rlike(f"(?i){unit}"), seconds) for unit, seconds in AGE_UNITS.items())
+    age = F.substring_index(text, " ", 1).try_cast("bigint") * F.coalesce(*usual, *in_any_case)
+    return F.expr("INTERVAL 1 SECOND") * F.when(text.rlike(pattern), age)

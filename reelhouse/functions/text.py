@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelhouse.functions.binding import let
+
 COLUMN_WIDTH = 255
 
 # Unicode White_Space and the four information separators, in code point order.
@@ -36,6 +38,12 @@ NULL_TOKENS = (
 )
 
 
+def _has_printable_ends(text: Column) -> Column:
+    """Whether the first and last byte are visible ASCII, which rules out padding without decoding the text."""
+    last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
+    return text.between("!", "~") & last_byte.between("!", "~")
+
+
 def strip(text: Column) -> Column:
     """Remove white space of any script from both ends. Spark's ``trim`` only removes U+0020."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -43,8 +51,8 @@ def strip(text: Column) -> Column:
 
 def clean(text: Column) -> Column:
     """Strip the text and turn what is then empty, or exactly ``nan``, into null."""
-    stripped = strip(text)
-    return F.when(~stripped.isin("", "nan"), stripped)
+    cleaned = let(strip(text), lambda stripped: null_if_token(stripped, ("", "nan")))
+    return F.when(_has_printable_ends(text) & (text != "nan"), text).otherwise(cleaned)
 
 
 def clean_and_cut(text: Column, width: int = COLUMN_WIDTH) -> Column:
@@ -54,7 +62,7 @@ def clean_and_cut(text: Column, width: int = COLUMN_WIDTH) -> Column:
 
 def exceeds_width(text: Column, width: int = COLUMN_WIDTH) -> Column:
     """Whether the cleaned text is too long for its column. Never null."""
-    return F.coalesce(F.length(strip(text)) > width, F.lit(False))
+    return F.when(F.octet_length(text) > width, F.length(strip(text)) > width).otherwise(False)
 
 
 def drop_trailing_crs(text: Column) -> Column:
@@ -64,7 +72,7 @@ def drop_trailing_crs(text: Column) -> Column:
 
 def is_missing(text: Column) -> Column:
     """Whether nothing was delivered: null, empty or only carriage returns. Blanks are a value."""
-    return text.isNull() | text.rlike(r"^\r*+\z")
+    return text.isNull() | (drop_trailing_crs(text) == "")
 
 
 def null_if_token(text: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:

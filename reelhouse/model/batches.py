@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.times import timestamp_literal
-from reelhouse.operators.stacking import stack
+from reelhouse.operators.stacking import constant_rows, stack
 from reelhouse.sources.store import empty_table
 
 INITIAL = "initial"
@@ -39,7 +39,10 @@ class Batch:
 
 def batch_id_from_time(at: Column) -> Column:
     """The id of a batch that is known by its time only, such as ``batch_20240212_020000``."""
-    return F.concat(F.lit("batch_"), F.translate(at.cast("string"), " -:", "_"))
+    name = F.concat(F.lit("batch_"), at.cast("string"))
+    for old, new in {"-": "", " ": "_", ":": ""}.items():
+        name = F.replace(name, F.lit(old), F.lit(new))
+    return name
 
 
 def batch_ids(batches: Iterable[Batch]) -> list[str]:
@@ -73,5 +76,5 @@ def batch_table(spark: SparkSession, batches: Sequence[Batch]) -> DataFrame:
     """The batches as rows of ``batch_id`` and ``batch_at``."""
     if not batches:
         return empty_table(spark, "batch_id string, batch_at timestamp_ntz")
-    rows = (F.struct(F.lit(b.id).alias("batch_id"), timestamp_literal(b.at).alias("batch_at")) for b in batches)
-    return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*rows)))
+    rows = ({"batch_id": F.lit(batch.id), "batch_at": timestamp_literal(batch.at)} for batch in batches)
+    return constant_rows(spark, *rows)

@@ -14,6 +14,7 @@ from reelhouse.functions.text import clean, clean_and_cut, drop_trailing_crs, is
 from reelhouse.operators.ordering import first_per_group
 from reelhouse.operators.quality import Rule, RuleSet, rejected_rows
 
+LINEAGE = ("row_no", "batch_at", "batch_id", "source_file", "loaded_at")
 CAST_FAILURE = "Data type casting failure"
 
 
@@ -95,14 +96,9 @@ class Feed:
         """The feed's rules. A key may occur once per batch; file order decides which row has it."""
         return RuleSet(self.build_rules(), key=self.key, scope="batch_at", order="row_no")
 
-    @cached_property
-    def _cleansed(self) -> list[Column]:
-        return [
-            *(field.kind.parse(F.col(field.source)).alias(field.name) for field in self.fields),
-            *(F.col(field.source).alias(f"raw_{field.name}") for field in self.fields),
-            *map(F.col, ("row_no", "batch_at", "batch_id", "source_file", "loaded_at")),
-            F.col("batch_at").alias("cleansed_at"),
-        ]
+    def normalize(self, raw: DataFrame) -> DataFrame:
+        """The rows as the raw layer keeps them: values lose trailing carriage returns and nothing else."""
+        return raw.withColumns(self._normalized)
 
     def cleanse(self, raw: DataFrame) -> DataFrame:
         """Every row, valid or not, with its typed values next to the delivered text."""
@@ -123,9 +119,8 @@ class Feed:
 
     def rejects(self, checked: DataFrame) -> DataFrame:
         """The rejected rows as they were delivered, with lineage and ``reject_reason``."""
-        delivered = (drop_trailing_crs(F.col(f"raw_{field.name}")).alias(field.source) for field in self.fields)
-        lineage = ("row_no", "batch_at", "batch_id", "source_file", "loaded_at")
-        return rejected_rows(checked).select(*delivered, *lineage, "reject_reason")
+        delivered = (f"raw_{field.name} as {field.source}" for field in self.fields)
+        return self.normalize(rejected_rows(checked).selectExpr(*delivered, *LINEAGE, "reject_reason"))
 
     def quarantine(self, checked: DataFrame) -> DataFrame:
         """The rejected rows in a shape that all feeds share, each serialized as JSON with its lineage."""
@@ -140,6 +135,19 @@ class Feed:
             F.to_json(payload, as_json).alias("raw_row_data"),
         )
 
+    @cached_property
+    def _normalized(self) -> dict[str, Column]:
+        return {source: drop_trailing_crs(F.col(source)) for source in self.sources}
+
+    @cached_property
+    def _cleansed(self) -> list[Column]:
+        return [
+            *(field.kind.parse(F.col(field.source)).alias(field.name) for field in self.fields),
+            *(F.col(field.source).alias(f"raw_{field.name}") for field in self.fields),
+            *map(F.col, LINEAGE),
+            F.col("batch_at").alias("cleansed_at"),
+        ]
+
 
 def failed_to_parse(column: str) -> Column:
     """Whether a cleansed row was delivered with a value for ``column`` that could not be read."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.times import END_OF_TIME, START_OF_TIME, timestamp_literal
 from reelhouse.operators.merge import has_changed, merged_rows, upsert, with_previous
 from reelhouse.operators.ordering import Order, number_rows
+from reelhouse.operators.stacking import constant_rows
 
 # The keys of the member that stands in for whatever a fact cannot be tied to.
 UNKNOWN_KEY = -1
@@ -37,8 +38,7 @@ class Dimension:
 
     def unknown_member(self, spark: SparkSession) -> DataFrame:
         """The dimension before its first load."""
-        values = self._unknown_values()
-        return spark.range(0, 1, numPartitions=1).select(*(value.alias(name) for name, value in values.items()))
+        return constant_rows(spark, self._unknown_values())
 
     def ensure_unknown_member(self, members: DataFrame) -> DataFrame:
         """Add the unknown member if it is absent."""

@@ -1,12 +1,22 @@
-"""Putting several tables, or their sizes, into one."""
+"""Putting several rows or tables, or the sizes of tables, into one table."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def constant_rows(spark: SparkSession, *rows: Mapping[str, Column]) -> DataFrame:
+    """A few rows of constants.
+
+    They come out of a generator, because the optimizer would fold plain constants into a join's
+    condition and so turn it into a nested loop.
+    """
+    structs = (F.struct(*(value.alias(name) for name, value in row.items())) for row in rows)
+    return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, by column name, repeats included. A column that a table lacks is null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)

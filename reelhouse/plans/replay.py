@@ -1,27 +1,29 @@
 """Maintaining a single stored table, without the rest of the warehouse."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from reelhouse.model.feeds import Feed
+from reelhouse.model.history import History
 from reelhouse.model.tables import SILVER
 from reelhouse.operators.merge import apply_diff, diff_tables, upsert
 from reelhouse.plans.gold import merge_dimension
-from reelhouse.session import checkpoint
+from reelhouse.session import checkpoint, run_concurrently
 from reelhouse.sources.store import Table, TableStore
 
 
-def upsert_batches(store: TableStore, feed: Feed, staged: DataFrame, update: Sequence[str] | None = None) -> None:
+def upsert_batches(store: TableStore, history: History, feed: Feed, update: Sequence[str] | None = None) -> None:
     """Upsert each batch into the feed's validated table, overwriting only the ``update`` columns if given."""
-    for rows in _batch_by_batch(feed, staged):
+    for rows in _batch_by_batch(history, feed):
         with store.publishing() as draft:
             draft.replace(SILVER[feed], upsert(draft.read(SILVER[feed]), rows, [feed.key], update))
 
 
-def merge_batches(store: TableStore, feed: Feed, staged: DataFrame, dimension: Table) -> None:
+def merge_batches(store: TableStore, history: History, feed: Feed, dimension: Table) -> None:
     """Merge each batch into a stored dimension."""
-    for rows in _batch_by_batch(feed, staged):
+    for rows in _batch_by_batch(history, feed):
         with store.publishing() as draft:
             merge_dimension(draft, dimension, rows)
 
@@ -36,11 +38,12 @@ def refresh_by_diff(
     return diff
 
 
-def _batch_by_batch(feed: Feed, staged: DataFrame) -> Iterator[DataFrame]:
-    """Validate all batches in one pass, then hand them out oldest first; no rows make one empty batch."""
-    by_time = Table("backlog", SILVER[feed].ddl, part="translate(string(batch_at), ' :', '_')")
-    backlog = TableStore.scratch(staged.sparkSession)
-    with backlog.publishing() as draft:
-        draft.write_parts(by_time, staged)
-    for parts in [[part] for part in backlog.parts(by_time)] or [[]]:
-        yield backlog.read(by_time, parts)
+def _batch_by_batch(history: History, feed: Feed) -> Iterator[DataFrame]:
+    """Validate all batches in one pass, then hand them out oldest first. An empty log makes one empty batch."""
+    staged, spark = SILVER[feed], history.raw[feed].sparkSession
+    with TableStore.scratch(spark).publishing() as backlog:
+        batches, _ = run_concurrently(
+            spark, lambda: history.batches, partial(backlog.write_parts, staged, history.staged(feed))
+        )
+    for ids in [[batch.id] for batch in batches] or [[]]:
+        yield backlog.read(staged, ids)

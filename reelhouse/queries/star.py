@@ -27,14 +27,14 @@ from reelhouse.sources.store import Table, TableStore
 def dim_channels(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every channel's name, keywords and tags, merged batch after batch into a stored dimension."""
     store = TableStore.scratch(spark)
-    merge_batches(store, CHANNELS, History.read(spark, folder, CHANNELS).staged(CHANNELS), DIM_CHANNELS)
+    merge_batches(store, History.read(spark, folder, CHANNELS), CHANNELS, DIM_CHANNELS)
     return star.with_text_bounds(store.read(DIM_CHANNELS)).drop("created_at", "updated_at")
 
 
 def dim_videos(spark: SparkSession, folder: str) -> DataFrame:
     """Every video's newest attributes under a stable key, merged batch after batch into a stored dimension."""
     store = TableStore.scratch(spark)
-    merge_batches(store, VIDEOS, History.read(spark, folder, VIDEOS).staged(VIDEOS), DIM_VIDEOS)
+    merge_batches(store, History.read(spark, folder, VIDEOS), VIDEOS, DIM_VIDEOS)
     return store.read(DIM_VIDEOS)
 
 

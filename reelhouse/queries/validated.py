@@ -117,5 +117,5 @@ def _staged(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
 
 def _upserted(spark: SparkSession, folder: str, feed: Feed, update: Sequence[str] | None = None) -> DataFrame:
     store = TableStore.scratch(spark)
-    upsert_batches(store, feed, History.read(spark, folder, feed).staged(feed), update)
+    upsert_batches(store, History.read(spark, folder, feed), feed, update)
     return store.read(SILVER[feed]).select(*feed.columns, "batch_at")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelhouse.learning.holdout import before_newest_batch
 from reelhouse.operators.dimensions import UNKNOWN_ID
 from reelhouse.operators.joins import lookup
-from reelhouse.session import materialize
+from reelhouse.session import materialize, spread
 
 TEXT_COLUMNS = ("title", "keywords", "description")
 
@@ -26,7 +26,8 @@ def predict_categories(videos: DataFrame) -> DataFrame:
     training, unseen = texts.where(is_training), texts.where(~is_training)
     labels = training.groupBy("label").agg(F.count("*").alias("videos"), F.sum(F.size("words")).alias("label_words"))
 
-    evidence = lookup(unseen.select("video_id", F.explode("words").alias("word")), _word_weights(training, labels), ["word"])
+    words = spread(unseen, "video_id").select("video_id", F.explode("words").alias("word"))
+    evidence = lookup(words, materialize(_word_weights(training, labels)), ["word"])
     # A category that shares no word with a video scores its prior alone, so only the commonest of them can win.
     commonest = labels.agg(F.max_by("label", F.struct("videos", "label"))).scalar()
     by_prior = unseen.select("video_id", commonest.alias("label"), F.lit(0.0).alias("weight"))

@@ -1,18 +1,19 @@
 """Suggesting channels to commenters with an item-based nearest-neighbour model.
 
 Two channels are neighbours if commenters go from one to the other. Only steps along each author's own
-sequence are counted, so the work grows with the visits and not with the pairs among them.
+sequence are counted, so the work grows with the visits and not with the pairs among them. Where the
+neighbours run out, the ranking goes on exactly with the most popular channels that are left.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.learning.holdout import before_newest_batch
-from reelhouse.operators.joins import lookup
+from reelhouse.operators.joins import lookup, salted_join
 from reelhouse.operators.ordering import number_rows, top_per_group
 from reelhouse.operators.stacking import stack
 from reelhouse.reports.audience import channel_visits
-from reelhouse.session import materialize
+from reelhouse.session import materialize, spread
 
 # The size of a channel's neighbourhood, and how many steps apart two channels may be in an author's sequence.
 NEIGHBOURS = 20
@@ -24,7 +25,10 @@ POPULARITY_WEIGHT = 0.3
 
 
 def recommend_channels(comments: DataFrame, videos: DataFrame, n: int = 5) -> DataFrame:
-    """Learn from all but the newest batch, and suggest ``n`` channels that each author neither visited nor owns."""
+    """Learn from all but the newest batch, and suggest ``n`` channels that each author neither visited nor owns.
+
+    A channel scores its popularity plus its nearness to each channel that the author has visited.
+    """
     comments = materialize(comments.select("author_channel_id", "video_id", "batch_at"))
     visited = materialize(
         channel_visits(comments.where(before_newest_batch(comments)), videos)
@@ -33,26 +37,37 @@ def recommend_channels(comments: DataFrame, videos: DataFrame, n: int = 5) -> Da
     )
     authors = visited.groupBy("author").agg(F.count("*").alias("channels"))
     audiences = visited.groupBy("channel_id").agg(F.count("*").alias("audience"))
-    nearby = lookup(visited, _neighbours(visited, authors, audiences), ["channel_id"])
+    popularity = _points(F.col("audience") * (POPULARITY_WEIGHT / max(visited.count(), 1)))
+    chart = number_rows(audiences.withColumn("popularity", popularity), [F.desc("audience"), "channel_id"], "position")
+
+    origins = lookup(visited, audiences, ["channel_id"])
+    nearby = salted_join(origins, _neighbours(visited, authors, chart.rows), "channel_id", "audience", "author")
+    popular = lookup(_positions_needed(authors, n, chart.size), chart.rows, ["position"])
     offers = [
-        nearby.selectExpr("author", "neighbour as channel_id", "score"),
-        _popular_enough(authors, audiences, n),
+        nearby.selectExpr("author", "neighbour as channel_id", "nearness", "popularity"),
+        popular.selectExpr("author", "channel_id", "0 as nearness", "popularity"),
         visited,
     ]
     scored = (
         stack(offers)
         .groupBy("author", "channel_id")
-        .agg(F.sum(F.col("score").cast("decimal(18,15)")).alias("score"), F.count("first_at").alias("visits"))
+        .agg(F.expr("sum(nearness) + max(popularity) as score"), F.count("first_at").alias("visits"))
         .where("visits = 0 and author != channel_id")
     )
     best = top_per_group(scored, ["author"], [F.desc("score"), "channel_id"], n)
     return best.selectExpr("author as author_channel_id", "place", "channel_id")
 
 
-def _neighbours(visited: DataFrame, authors: DataFrame, audiences: DataFrame) -> DataFrame:
-    """Each channel's nearest neighbours, scored by the part of its audience that steps over to them."""
+def _points(score: Column) -> Column:
+    """A score in whole trillionths, whose sums do not depend on the order of adding."""
+    return (score * 1e12).cast("bigint")
+
+
+def _neighbours(visited: DataFrame, authors: DataFrame, chart: DataFrame) -> DataFrame:
+    """Each channel's nearest neighbours, by the part of its audience that steps over to them."""
     strand = F.pmod(F.hash("channel_id"), F.ceil(F.col("channels") / STRAND_LENGTH))
-    sequence = Window.partitionBy("author", strand).orderBy("first_at", F.xxhash64("author", "channel_id"), "channel_id")
+    in_visiting_order = ("first_at", F.xxhash64("author", "channel_id"), "channel_id")
+    sequence = Window.partitionBy("author", strand).orderBy(*in_visiting_order)
     following = F.array(*(F.lead("channel_id", distance).over(sequence) for distance in range(1, REACH + 1)))
     steps = (
         lookup(visited, authors.where("channels > 1"), ["author"])
@@ -61,22 +76,21 @@ def _neighbours(visited: DataFrame, authors: DataFrame, audiences: DataFrame) ->
         .where("next is not null")
         .selectExpr("channels", "stack(2, channel_id, next, next, channel_id) as (channel_id, neighbour)")
         .groupBy("channel_id", "neighbour")
-        .agg(F.sum((1 / (F.col("channels") - 1)).cast("decimal(18,15)")).alias("weight"))
+        .agg(F.sum((1 / (F.col("channels") - 1)).cast("decimal(8,7)")).cast("double").alias("steppers"))
+    )
+    nearest = (
+        top_per_group(steps, ["channel_id"], [F.desc("steppers"), "neighbour"], NEIGHBOURS)
+        .join(chart, "channel_id")
+        .select("channel_id", "audience", "neighbour", _points(F.expr("steppers / audience")).alias("nearness"))
     )
-    nearest = top_per_group(steps, ["channel_id"], [F.desc("weight"), "neighbour"], NEIGHBOURS)
-    return nearest.join(audiences, "channel_id").selectExpr("channel_id", "neighbour", "double(weight) / audience as score")
+    return lookup(nearest, chart.selectExpr("channel_id as neighbour", "popularity"), ["neighbour"])
 
 
-def _popular_enough(authors: DataFrame, audiences: DataFrame, n: int) -> DataFrame:
-    """For each author, so many of the most popular channels that ``n`` remain after the visited and their own."""
-    chart = number_rows(audiences, [F.desc("audience"), "channel_id"], "position")
-    (visits,) = chart.rows.agg(F.sum("audience")).first()
+def _positions_needed(authors: DataFrame, n: int, chart_size: int) -> DataFrame:
+    """For each author, so many places at the top of the chart that ``n`` remain after the visited and their own."""
     depth, start = F.col("depth"), F.col("start")
-    positions = (
-        authors.withColumn("depth", F.least(F.col("channels") + (n + 1), F.lit(chart.size)))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(STRAND_LENGTH))))
-        .repartition("author", "start")
-        .select("author", F.explode(F.sequence(start, F.least(start + (STRAND_LENGTH - 1), depth))).alias("position"))
+    stretches = authors.withColumn("depth", F.least(F.col("channels") + (n + 1), F.lit(chart_size))).withColumn(
+        "start", F.explode(F.sequence(F.lit(1), depth, F.lit(STRAND_LENGTH)))
     )
-    score = F.col("audience") * (POPULARITY_WEIGHT / (visits or 1))
-    return lookup(positions, chart.rows, ["position"]).select("author", "channel_id", score.alias("score"))
+    position = F.explode(F.sequence(start, F.least(start + (STRAND_LENGTH - 1), depth)))
+    return spread(stretches, "author", "start").select("author", position.alias("position"))

@@ -1,4 +1,4 @@
-"""Joins from a large table with skewed keys to a table with few rows per key."""
+"""Joins for large tables in which one key may hold a good part of all rows."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,6 +7,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.session import spread
+
+BLOCK_SIZE = 1_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
@@ -26,6 +30,18 @@ def lookup(
     return joined.drop("_key_hash", *theirs.values())
 
 
+def salted_join(rows: DataFrame, partners: DataFrame, key: str, key_size: str, row_id: str) -> DataFrame:
+    """An inner join in which rows have many partners each, so that the work is far greater than the input shows.
+
+    Both sides know in ``key_size`` how many rows their key has. Those rows are dealt by ``row_id`` into
+    blocks of about :data:`BLOCK_SIZE`, and the partners are copied to every block.
+    """
+    blocks = F.ceil(F.col(key_size) / BLOCK_SIZE).cast("int")
+    dealt = rows.withColumn("_block", F.pmod(F.hash(row_id), blocks))
+    copied = partners.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop(key_size)
+    return spread(dealt, key, "_block").join(spread(copied, key, "_block"), [key, "_block"]).drop("_block")
+
+
 def point_in_time_join(
     rows: DataFrame, versions: DataFrame, key: str, moment: Column, known_at: Column | None = None
 ) -> DataFrame:

@@ -5,12 +5,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.operators.joins import lookup
+from reelhouse.operators.joins import lookup, salted_join
 from reelhouse.session import materialize
 
-# An item's sets are matched in blocks of about this many, so that a popular item's work is spread over tasks.
-BLOCK_SIZE = 1_000
-
 
 def similar_sets(memberships: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
     """All pairs of sets with at least ``min_shared`` common items and a Jaccard index of at least ``min_jaccard``.
@@ -29,27 +26,22 @@ def similar_sets(memberships: DataFrame, min_shared: int, min_jaccard: Fraction)
 
     size, onward = F.col("size"), F.col("onward")
     entries = materialize(_ranked_entries(memberships).where(size >= min_shared))
-    blocks = F.ceil(F.col("popularity") / BLOCK_SIZE).cast("int")
-    as_smaller = entries.where(onward >= needed(size, size)).select(
-        "item", F.pmod(F.hash("set_id"), blocks).alias("block"), F.struct("size", "set_id").alias("a"), "onward"
-    )
+    sized_set = F.struct("size", "set_id")
+    as_smaller = entries.where(onward >= needed(size, size)).select("item", "popularity", sized_set.alias("a"), onward)
     as_larger = entries.where(onward >= _at_least(min_shared, size, min_jaccard)).select(
-        "item",
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-        F.struct("size", "set_id").alias("b"),
-        onward.alias("other_onward"),
+        "item", "popularity", sized_set.alias("b"), onward.alias("other_onward")
     )
     pair_needs = needed(F.col("a.size"), F.col("b.size"))
     proposed = materialize(
-        as_smaller.join(as_larger.hint("shuffle_hash"), ["item", "block"])
+        salted_join(as_smaller, as_larger, "item", key_size="popularity", row_id="a")
         .where((F.col("a") < F.col("b")) & (F.least("onward", "other_onward") >= pair_needs))
         .groupBy("a", "b")
         .agg(F.count("*").alias("shared"))
         .withColumn("needed", pair_needs)
     )
     counted = proposed.unionByName(_shared_in_tails(proposed, entries)).groupBy("a", "b", "needed")
-    in_order = F.col("a.set_id") < F.col("b.set_id")
-    first, second = F.when(in_order, F.col("a")).otherwise(F.col("b")), F.when(in_order, F.col("b")).otherwise(F.col("a"))
+    by_id = [F.struct(f"{side}.set_id", f"{side}.size") for side in "ab"]
+    first, second = F.least(*by_id), F.greatest(*by_id)
     return (
         counted.agg(F.sum("shared").alias("shared"))
         .where("shared >= needed")

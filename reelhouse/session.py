@@ -77,6 +77,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over all shuffle partitions, before a step that multiplies them.
+
+    Adaptive execution sizes tasks by their input, so it would hand few small rows to few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions side by side; wait for all, then raise the first failure."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

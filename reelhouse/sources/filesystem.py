@@ -17,6 +17,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes in the file at ``path``; 0 for a folder."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    return status.getLen() if status.isFile() else 0
+
+
+def row_groups(spark: SparkSession, path: str) -> int:
+    """How many row groups the footer of a Parquet file lists."""
+    system, location = _locate(spark, path)
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(system.getConf(), location)
+    try:
+        return reader.getRowGroups().size()
+    finally:
+        reader.close()
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names in ``folder`` that match a glob; none if the folder is absent."""
     system, location = _locate(spark, folder)

@@ -1,11 +1,15 @@
 """Input tables kept as ``<name>.parquet``, each a file or a folder of files."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.sources import filesystem
 from reelhouse.sources.store import Table
 
+# Less compressed input than this is not worth a task of its own.
+_MIN_BYTES_PER_TASK = 512 * 1024
+# The shuffle pays for itself if it gives at least this many times the tasks.
+_MIN_SPEEDUP = 4
+
 
 def input_path(folder: str, table: Table) -> str:
     """Where an input table lies."""
@@ -13,8 +17,17 @@ def input_path(folder: str, table: Table) -> str:
 
 
 def read_input(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(table.ddl).parquet(input_path(folder, table))
+    """Read an input table with its declared schema.
+
+    Spark cannot split a row group. A single file with just a few large ones is therefore spread by its
+    first column, so that one task only reads it and all cores cleanse it.
+    """
+    path = input_path(folder, table)
+    rows = spark.read.schema(table.ddl).parquet(path)
+    tasks = min(spark.sparkContext.defaultParallelism, filesystem.file_size(spark, path) // _MIN_BYTES_PER_TASK)
+    if tasks >= _MIN_SPEEDUP and tasks >= _MIN_SPEEDUP * filesystem.row_groups(spark, path):
+        return rows.repartition(tasks, rows.columns[0])
+    return rows
 
 
 def stream_input(spark: SparkSession, folder: str, table: Table, files_per_trigger: int | None = None) -> DataFrame:
@@ -23,4 +36,4 @@ def stream_input(spark: SparkSession, folder: str, table: Table, files_per_trigg
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     # The file source refuses the path of a single file, but accepts a glob that matches only that path.
-    return reader.parquet(re.sub(r"t$", "[t]", input_path(folder, table)))
+    return reader.parquet(f"{folder.rstrip('/')}/{{{table.name}.parquet}}")

@@ -7,7 +7,7 @@ from fractions import Fraction
 
 import pytest
 
-from reelhouse.operators import similarity
+from reelhouse.operators import joins, similarity
 from reelhouse.operators.graphs import connected_components, page_rank
 from reelhouse.queries import audience
 from reelhouse.reports.audience import communities
@@ -78,7 +78,7 @@ def memberships(spark, sets):
 
 @pytest.mark.parametrize(("min_shared", "min_jaccard"), [(3, Fraction(1, 10)), (1, Fraction(1, 3))])
 def test_similar_sets(spark, monkeypatch, min_shared, min_jaccard):
-    monkeypatch.setattr(similarity, "BLOCK_SIZE", 7)
+    monkeypatch.setattr(joins, "BLOCK_SIZE", 7)
     rng = random.Random(4)
     sets = {key: {str(int(rng.paretovariate(0.3)) % 400) for _ in range(rng.choice([1, 4, 15, 90]))} for key in range(150)}
     expected = [

@@ -56,7 +56,8 @@ def parse_decimal(text: Column, data_type: DecimalType) -> Column:
     def within_reach(number: Column) -> Column:
         # Rescaling a decimal such as 1e-999999999 would stall or fail the task, so extremes are settled as doubles.
         magnitude = F.abs(number.cast("double"))
-        return F.when(magnitude < 10.0 ** -(data_type.scale + 1), "0").when(magnitude < 10.0**data_type.precision, number)
+        too_small, too_large = 10.0 ** -(data_type.scale + 1), 10.0**data_type.precision
+        return F.when(magnitude < too_small, "0").when(magnitude < too_large, number)
 
     number = F.when(text.rlike(r"^\d++\.?\d*+\z"), text).when(is_missing(text), "0")
     return number.otherwise(let(_matching(text, PLAIN_NUMBER), within_reach)).try_cast(data_type)

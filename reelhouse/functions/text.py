@@ -1,5 +1,7 @@
 """Standardizing scraped text."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -77,4 +79,9 @@ def is_missing(text: Column) -> Column:
 
 def null_if_token(text: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """Null if the whole value, unpadded and in that case, is one of ``tokens``."""
-    return F.when(~text.isin(*tokens), text)
+    return F.when(~text.isin(*_literals(tokens)), text)
+
+
+@cache
+def _literals(values: tuple[str, ...]) -> list[Column]:
+    return [F.lit(value) for value in values]

@@ -31,7 +31,8 @@ def predict_categories(videos: DataFrame) -> DataFrame:
     # A category that shares no word with a video scores its prior alone, so only the commonest of them can win.
     commonest = labels.agg(F.max_by("label", F.struct("videos", "label"))).scalar()
     by_prior = unseen.select("video_id", commonest.alias("label"), F.lit(0.0).alias("weight"))
-    scores = by_prior.unionByName(evidence.drop("word")).groupBy("video_id", "label").agg(F.sum("weight").alias("score"))
+    candidates = by_prior.unionByName(evidence.drop("word"))
+    scores = candidates.groupBy("video_id", "label").agg(F.sum("weight").alias("score"))
     best = (
         lookup(scores, labels, ["label"])
         .groupBy("video_id")

@@ -151,7 +151,7 @@ def current_attributes() -> dict[str, Column]:
 
 
 def video_catalog(facts: DataFrame, versions: DataFrame, videos: DataFrame) -> DataFrame:
-    """One row per video of a stored star: its latest snapshot, that snapshot's channel name and its current attributes."""
+    """One row per stored video: its latest snapshot with the channel's name, and its current attributes."""
     attributes = videos.select("video_id", *(value.alias(name) for name, value in current_attributes().items()))
     names = versions.selectExpr("channel_sk", "name as channel_name")
     return lookup(latest_snapshots(facts).join(attributes, "video_id"), names, ["channel_sk"])

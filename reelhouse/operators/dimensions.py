@@ -76,6 +76,11 @@ class OverwrittenDimension(Dimension):
         touched = merged_rows(members, newest, key, update=[*self.attributes, "updated_at"])
         return upsert(members, self._with_keys(touched, last_key), key)
 
+    def attach_keys(self, rows: DataFrame, members: DataFrame) -> DataFrame:
+        """Add each row's surrogate key; that of the unknown member if the dimension lacks its business key."""
+        keyed = rows.join(members.select(self.business_key, self.surrogate_key), self.business_key, "left")
+        return keyed.withColumn(self.surrogate_key, F.coalesce(self.surrogate_key, F.lit(UNKNOWN_KEY)))
+
 
 class VersionedDimension(Dimension):
     """Type 2: one row per version, valid from ``effective_start`` until just before ``effective_end``.

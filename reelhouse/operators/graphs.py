@@ -20,7 +20,8 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
     """
     size = max(nodes.count(), 1)
     sent = links.groupBy("source").agg(F.sum("weight").alias("sent"))
-    shares = materialize(lookup(links, sent, ["source"]).selectExpr("source as node", "target", "weight / sent as share"))
+    weighed = lookup(links, sent, ["source"])
+    shares = materialize(weighed.selectExpr("source as node", "target", "weight / sent as share"))
     received = nodes.selectExpr("node", "0d as received").limit(0)
     score = F.lit(1 / size)
     for _ in range(iterations):
@@ -39,7 +40,8 @@ def connected_components(nodes: DataFrame, ties: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014), so a long chain takes logarithmically many iterations.
     """
-    edges = materialize(ties.where("one != other").selectExpr("greatest(one, other) as high", "least(one, other) as low"))
+    oriented = ties.selectExpr("greatest(one, other) as high", "least(one, other) as low")
+    edges = materialize(oriented.where("high != low"))
     while True:
         outcome = Observation()
         edges = materialize(_small_star(_large_star(edges)).observe(outcome, F.count_if("moved").alias("moved")))

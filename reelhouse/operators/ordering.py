@@ -10,8 +10,8 @@ from reelhouse.session import checkpoint
 
 Order = Sequence[Column | str]
 
-# Up to this many rows are picked by a top-k, whose last step runs in one task.
-TOP_K_LIMIT = 100_000
+# How many sampled rows lie before the cut-off of a head.
+HEAD_SAMPLE = 60
 
 
 class Numbered(NamedTuple):
@@ -49,20 +49,36 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> Numbered:
     for index, first_tick, size in extents:
         shifts[index] = total + 1 - first_tick
         total += size
-    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_range")]
+    shift = F.expr(f"array({', '.join(map(str, shifts))})[_range]")
     return Numbered(ranged.withColumn(name, F.col("_tick") + shift).drop(*marks), total)
 
 
-def ordered_head(rows: DataFrame, order: Order, n: int | None, name: str) -> Numbered:
-    """The first ``n`` rows along ``order``, numbered from 1; all of them if ``n`` is None."""
+def ordered_head(rows: DataFrame, order: Sequence[str], n: int | None, name: str) -> Numbered:
+    """The first ``n`` rows by the ascending columns ``order``, numbered from 1; all of them if ``n`` is None.
+
+    A plain limit would send ``n`` rows of every partition to one task. Instead, a small sample gives a
+    cut-off with about three times ``n`` rows before it, and only those are sorted; if they should turn out
+    too few, all rows are.
+    """
     if n is None:
         return number_rows(rows, order, name)
-    if n <= TOP_K_LIMIT:
-        return number_rows(rows.orderBy(*order).limit(n), order, name)
+    key = F.struct(*order)
+    sample = rows.select(key.alias("key")).sample(min(1.0, HEAD_SAMPLE / (3 * n + 1)), seed=0)
+    lowest = sample.orderBy("key").limit(HEAD_SAMPLE)
+    cut_off = checkpoint(lowest.agg(F.count("*").alias("size"), F.max("key").alias("key")))
+    if cut_off.first()["size"] == HEAD_SAMPLE:
+        numbered = number_rows(rows.where(key <= cut_off.select("key").scalar()), order, name)
+        if numbered.size >= n:
+            return Numbered(numbered.rows.where(F.col(name) <= n), n)
     numbered = number_rows(rows, order, name)
     return Numbered(numbered.rows.where(F.col(name) <= n), min(numbered.size, n))
 
 
+def in_first_share(numbered: Numbered, name: str, share: float) -> Column:
+    """A split by position: whether a row is among the first ``share`` of them, the float product being truncated."""
+    return F.col(name) <= int(numbered.size * share)
+
+
 def running_totals(rows: DataFrame, group: Sequence[str], order: Order, measures: Mapping[str, Column]) -> DataFrame:
     """Add ``running_<name>`` and ``overall_<name>`` for each non-null measure, within each group.
 

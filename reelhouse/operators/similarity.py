@@ -84,7 +84,8 @@ def _ranked_entries(memberships: DataFrame) -> DataFrame:
 
 def _shared_in_tails(proposed: DataFrame, entries: DataFrame) -> DataFrame:
     """For each proposed pair, the common items that were too near the end of either set to propose it."""
-    directed = proposed.selectExpr("a", "b", "needed", "stack(2, a.set_id, b.set_id, b.set_id, a.set_id) as (set_id, other)")
-    tails = lookup(directed, entries.select("set_id", "item", "onward"), ["set_id"], condition=F.expr("onward < needed"))
+    both_ways = "stack(2, a.set_id, b.set_id, b.set_id, a.set_id) as (set_id, other)"
+    directed = proposed.selectExpr("a", "b", "needed", both_ways)
+    tails = lookup(directed, entries, ["set_id"], condition=F.expr("onward < needed"))
     shared = lookup(tails, entries.selectExpr("set_id as other", "item"), ["other", "item"], "left_semi")
     return shared.groupBy("a", "b", "needed").agg(F.count_distinct("item").alias("shared"))

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from reelhouse.model.batches import stamp_lineage
 from reelhouse.model.feeds import FEEDS, Feed
+from reelhouse.model.history import History
 from reelhouse.model.tables import FILE_RECORDS, REFUSED_FILES
+from reelhouse.operators.ordering import number_rows
 from reelhouse.operators.stacking import stack
-from reelhouse.session import checkpoint, run_concurrently
+from reelhouse.session import checkpoint, map_concurrently, run_concurrently
 from reelhouse.sources.csv_text import LOADED, explode_records, parse_files
-from reelhouse.sources.store import Draft
+from reelhouse.sources.store import Draft, Tables
 
 
 def judge_files(files: DataFrame) -> DataFrame:
@@ -36,6 +38,15 @@ def ingest_files(draft: Draft, files: DataFrame) -> None:
     )
 
 
+def ingested_history(tables: Tables) -> History:
+    """The ingested records as a raw log that the other layers can load, ordered by file and then record."""
+
+    def in_order(feed: Feed) -> DataFrame:
+        return number_rows(tables.read(FILE_RECORDS[feed]), ["batch_at", "file_id", "record_no"], "row_no").rows
+
+    return History(map_concurrently(tables.spark, in_order, FEEDS))
+
+
 def record_values(records: Mapping[Feed, DataFrame]) -> DataFrame:
     """The records of all feeds in one table, with one row per file, record and declared column."""
     return stack(

@@ -104,8 +104,8 @@ def seed_unknown_members(draft: Draft) -> None:
 def load_facts(draft: Draft, source: Validated) -> None:
     """Replace the facts of the source's batches. Both keys come from the dimensions or are the unknown members'."""
     videos = source.staged_videos.select("video_id", "batch_id", *star.SNAPSHOT_COLUMNS)
-    keyed = videos.join(draft.read(DIM_VIDEOS).select("video_id", "video_sk"), "video_id", "left")
-    snapshots = star.take_snapshots(keyed.fillna(UNKNOWN_KEY, "video_sk"), draft.read(DIM_CHANNELS), source.comment_counts)
+    keyed = star.VIDEO_DIMENSION.attach_keys(videos, draft.read(DIM_VIDEOS))
+    snapshots = star.take_snapshots(keyed, draft.read(DIM_CHANNELS), source.comment_counts)
     ids = batch_ids(source.batches)
     draft.write_parts(FACT_VIDEO_STATS, snapshots.withColumn("fact_key", _fact_key(draft, ids)), replacing=ids)
 

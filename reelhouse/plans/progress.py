@@ -36,6 +36,12 @@ def remaining_layers(tables: Tables, batch: Batch) -> list[Layer]:
     return [Layer(name) for name in tables.progress.get("remaining", {}).get(batch.id) or Layer]
 
 
+def check_not_overtaken(tables: Tables, batch: Batch) -> None:
+    """Raise :class:`LoadOrderError` if a later batch has been validated, so that this one could not follow."""
+    if later := [other for other in loaded_batches(tables, Layer.SILVER) if other > batch]:
+        raise LoadOrderError(f"{batch.id} is older than {batch_ids(later)}, which the warehouse already holds.")
+
+
 def claim(draft: Draft, layer: Layer, batches: Sequence[Batch]) -> None:
     """Note that the draft loads ``batches`` into ``layer``, or raise :class:`LoadOrderError`."""
     layers = list(Layer)

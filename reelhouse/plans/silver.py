@@ -69,13 +69,6 @@ def validated_after(tables: Tables, feed: Feed, batch: Batch) -> DataFrame:
     return feed.current(staged_rows(tables, feed, [earlier for earlier in loaded if earlier <= batch]))
 
 
-def write_checked(draft: Draft, feed: Feed, checked: DataFrame, replacing: Collection[str] = ()) -> int:
-    """Store checked rows by batch. Only the rejected ones keep their delivered text."""
-    rejected = F.col("reject_reason") != ""
-    delivered = {f"raw_{column}": F.when(rejected, F.col(f"raw_{column}")) for column in feed.columns}
-    return draft.write_parts(CHECKED[feed], checked.withColumns(delivered), replacing)
-
-
 def write_quarantine(
     draft: Draft, checked: Mapping[Feed, DataFrame], run_id: Column, replacing: Collection[str] = ()
 ) -> None:
@@ -100,19 +93,20 @@ def write_rule_results(
 
 
 def _check_feed(draft: Draft, ids: Sequence[str], feed: Feed) -> tuple[int, int]:
-    """Validate a feed's raw rows, and tell how many there were and how many failed."""
+    """Validate and store a feed's raw rows, and tell how many there were and how many failed."""
     outcome = Observation()
-    checked = feed.check(draft.read(BRONZE[feed], ids))
-    size = write_checked(draft, feed, checked.observe(outcome, F.expr("count_if(reject_reason != '') as rejected")), ids)
-    return size, outcome.get["rejected"]
+    checked = feed.check(draft.read(BRONZE[feed], ids)).observe(outcome, F.expr("count_if(reject_reason != '') as n"))
+    only_if_rejected = {f"raw_{name}": F.expr(f"if(reject_reason != '', raw_{name}, null)") for name in feed.columns}
+    return draft.write_parts(CHECKED[feed], checked.withColumns(only_if_rejected), replacing=ids), outcome.get["n"]
 
 
 def _upsert_feed(draft: Draft, batches: Sequence[Batch], feed: Feed) -> int:
     """Merge a feed's valid rows into its table, and tell how many keys were new."""
     if not draft.folders(CHECKED[feed], batch_ids(batches)):
         return 0
-    stored, staged = draft.read(SILVER[feed]), staged_rows(draft, feed, batches)
+    table, staged = SILVER[feed], staged_rows(draft, feed, batches)
     newest = staged if len(batches) == 1 else feed.current(staged)
-    write = partial(draft.replace, SILVER[feed], upsert(stored, newest, [feed.key]))
-    size_before, size_after = run_concurrently(draft.spark, stored.count, write)
-    return size_after - size_before
+    sizes = draft.progress.setdefault("sizes", {})
+    size_before = sizes.get(table.name, 0)
+    sizes[table.name] = draft.replace(table, upsert(draft.read(table), newest, [feed.key]))
+    return sizes[table.name] - size_before

@@ -7,7 +7,7 @@ from reelhouse.functions.parsing import parse_timestamp
 from reelhouse.functions.text import null_if_token
 from reelhouse.model.feeds import COMMENTS, FEEDS, VIDEOS
 from reelhouse.model.history import History
-from reelhouse.model.tables import FEED_FILES, FEED_LOG, FILE_RECORDS, LOAD_MARKS
+from reelhouse.model.tables import FEED_FILES, FILE_RECORDS, LOAD_MARKS
 from reelhouse.operators.stacking import stack_labeled
 from reelhouse.plans.bronze import load_bronze
 from reelhouse.plans.file_ingest import feed_records, ingest_files, judge_files, record_values
@@ -65,5 +65,8 @@ def dump_nullable_scan(spark: SparkSession, folder: str) -> DataFrame:
 def high_water_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Select the video and comment rows scraped after their feed's last-loaded mark."""
     marks, scraped = read_input(spark, folder, LOAD_MARKS), parse_timestamp(F.col("grabdate")).alias("grab_date")
-    feeds = {feed.name: read_input(spark, folder, FEED_LOG[feed]).select("row_no", scraped) for feed in (VIDEOS, COMMENTS)}
-    return stack_labeled({name: rows_after_mark(rows, "grab_date", marks, name) for name, rows in feeds.items()}, "feed")
+    fresh = {
+        feed.name: rows_after_mark(rows.select("row_no", scraped), "grab_date", marks, feed.name)
+        for feed, rows in History.read(spark, folder, VIDEOS, COMMENTS).raw.items()
+    }
+    return stack_labeled(fresh, "feed")

@@ -9,18 +9,29 @@ from reelhouse.model import marts, star
 from reelhouse.model.batches import INCREMENTAL, INITIAL, Batch, last_time
 from reelhouse.model.feeds import CHANNELS, VIDEOS
 from reelhouse.model.history import History
-from reelhouse.model.tables import CATEGORY_MART, CHANNEL_MART, DIM_CHANNELS, DIM_VIDEOS, FACT_VIDEO_STATS, KPI_MART
+from reelhouse.model.tables import (
+    CATEGORY_MART,
+    CHANNEL_MART,
+    DIM_CHANNELS,
+    DIM_VIDEOS,
+    FACT_VIDEO_STATS,
+    FEED_FILES,
+    KPI_MART,
+)
 from reelhouse.operators import dimensions
 from reelhouse.plans.bronze import load_bronze
 from reelhouse.plans.chain import Trigger, run_chain
+from reelhouse.plans.file_ingest import ingest_files, ingested_history
 from reelhouse.plans.gold import Validated, build_gold, load_gold, load_star
 from reelhouse.plans.publish import publish_gold, verify_published
 from reelhouse.plans.replay import merge_batches, refresh_by_diff
 from reelhouse.plans.silver import load_silver
+from reelhouse.plans.warehouse import run_backlog
 from reelhouse.reports.loads import export_volumes, star_sizes
 from reelhouse.reports.star_health import star_violations
 from reelhouse.session import materialize, scratch_folder
 from reelhouse.sources.jdbc import Database
+from reelhouse.sources.parquet import read_input
 from reelhouse.sources.store import Table, TableStore
 
 
@@ -155,6 +166,16 @@ def warehouse_scheduled_run(spark: SparkSession, folder: str) -> DataFrame:
     return TableStore(spark, warehouse).read(CATEGORY_MART).drop("updated_at")
 
 
+def warehouse_file_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the delivered files, whatever their headers, through all layers, and return the channel mart."""
+    store = TableStore.scratch(spark)
+    with store.publishing() as draft:
+        ingest_files(draft, read_input(spark, folder, FEED_FILES))
+    history = ingested_history(store)
+    run_backlog(store, history.raw, history.batches, csv_copies=False)
+    return store.read(CHANNEL_MART).drop("updated_at")
+
+
 def _stored_star(spark: SparkSession, folder: str) -> tuple[TableStore, Validated]:
     store, source = TableStore.scratch(spark), Validated.from_history(History.read(spark, folder))
     with store.publishing() as draft:

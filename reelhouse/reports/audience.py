@@ -13,8 +13,9 @@ from reelhouse.operators.similarity import similar_sets
 from reelhouse.session import materialize
 from reelhouse.sources.store import Table
 
-# HyperLogLog with 2^14 registers has a standard error of 0.8% and needs 8 kB at most; small sets take far less.
-SKETCH_PRECISION = 14
+# HyperLogLog takes at most one byte per register. With 2^12 its standard error is 1.6%, and with 2^14 half that.
+AUDIENCE_PRECISION = 12
+REACH_PRECISION = 14
 
 REACH_SKETCHES = Table("reach_sketches", "batch_id string, batch_at timestamp_ntz, comments bigint, authors binary")
 
@@ -107,7 +108,7 @@ def communities(visits: DataFrame) -> DataFrame:
 
 def estimated_audiences(visits: DataFrame) -> DataFrame:
     """Each channel's comments and, from a sketch of fixed size, about how many different authors wrote them."""
-    authors = F.hll_sketch_estimate(F.hll_sketch_agg("author_channel_id", SKETCH_PRECISION))
+    authors = F.hll_sketch_estimate(F.hll_sketch_agg("author_channel_id", AUDIENCE_PRECISION))
     return visits.groupBy("channel_id").agg(F.count("*").alias("comments"), authors.alias("audience_estimate"))
 
 
@@ -116,7 +117,7 @@ def reach_sketches(staged_comments: DataFrame) -> DataFrame:
     return (
         staged_comments.where("author_channel_id is not null")
         .groupBy("batch_id", "batch_at")
-        .agg(F.count("*").alias("comments"), F.hll_sketch_agg("author_channel_id", SKETCH_PRECISION).alias("authors"))
+        .agg(F.count("*").alias("comments"), F.hll_sketch_agg("author_channel_id", REACH_PRECISION).alias("authors"))
     )
 
 

@@ -63,7 +63,7 @@ def kpi_history(snapshots: DataFrame, versions: DataFrame, batch_times: DataFram
 
 
 def channel_rank_history(snapshots: DataFrame, batch_times: DataFrame) -> DataFrame:
-    """Every channel's rank by views after each batch, ties sharing one, and the places gained since the batch before."""
+    """Every channel's rank by views after each batch, ties sharing one, and the places gained since the last."""
     sign = F.col("sign")
     so_far = Window.partitionBy("channel_id").orderBy("batch_at")
     spans = (

@@ -59,9 +59,10 @@ def hot_keys(raw: Mapping[Feed, DataFrame], min_share: float = 0.01) -> DataFram
 
 def reject_reason_trend(checked: Mapping[Feed, DataFrame]) -> DataFrame:
     """How often each reject message occurs per feed and batch, and how often it is a row's only one."""
-    reasons = stack_labeled({feed.name: rows.select("batch_at", "reject_reason") for feed, rows in checked.items()}, "feed")
+    reasons = {feed.name: rows.select("batch_at", "reject_reason") for feed, rows in checked.items()}
     return (
-        reasons.groupBy("batch_at", "feed", "reject_reason")
+        stack_labeled(reasons, "feed")
+        .groupBy("batch_at", "feed", "reject_reason")
         .count()
         .withColumn("raw_rows", F.sum("count").over(Window.partitionBy("batch_at", "feed")))
         .withColumn("messages", F.array_remove(F.split("reject_reason", MESSAGE_END), ""))

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import drop_trailing_crs, strip
+from reelhouse.operators.ordering import running_totals
 from reelhouse.session import materialize
-from reelhouse.sources.csv_text import LOADED, bound_value, file_status, header_positions, split_fields
+from reelhouse.sources import csv_text
 
 # Spark's defaults escape with backslashes, trim what they write and rewrite line breaks inside quotes.
 _DIALECT = {
@@ -20,14 +21,15 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 READ_OPTIONS = {**_DIALECT, "multiLine": "true"}
-# A file with quoted line breaks is read by one task, so the files that we write stay moderate.
 WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": "1000000"}
 
-# The row numbers set aside for each file: more than Spark can count in one task.
-_ROWS_PER_FILE = 10**10
+# Spark reads a file that may hold quoted line breaks in one task. Larger files than this are split by lines instead.
+MAX_BYTES_PER_TASK = 512 * 1024 * 1024
 # One short row per file is broadcast up to this many files.
 _BROADCAST_FILES = 100_000
 
+_FILE_COLUMNS = ("_metadata.file_path as path", "_metadata.file_name as source_file")
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files, named in the order of the rows. Nulls become empty fields."""
@@ -42,75 +44,104 @@ def read_csv_text(spark: SparkSession, path: str, headers: Sequence[str]) -> Dat
     fields are empty text, and a column that a file lacks is null. An unknown or repeated header name,
     or a record wider than its header, fails the read and names the file.
     """
-    scan = _scan_records(spark, path, headers)
-    # Only this one pass is bound to a task per file; all later steps read splittable Parquet.
-    records = materialize(scan)
+    lines = spark.read.text(path, lineSep="\n")
+    scan = _records_of_small_files(spark, path, len(headers))
+    if not (large := lines.where(f"_metadata.file_size > {MAX_BYTES_PER_TASK}")).isEmpty():
+        scan = scan.unionByName(_records_of_large_files(large))
+    # Only a record that starts like a header gets names, so that finding the headers reads next to nothing.
+    names = F.transform(F.expr("sequence(0, width - 1)"), lambda index: strip(F.get("fields", index)))
+    records = materialize(scan.withColumn("names", F.when(strip(F.get("fields", 0)).isin(*headers), names)))
     layouts = _file_layouts(records, headers)
-    if len(scan.inputFiles()) <= _BROADCAST_FILES:
+    if len(lines.inputFiles()) <= _BROADCAST_FILES:
         layouts = F.broadcast(layouts)
-    values = F.transform("positions", lambda position: drop_trailing_crs(bound_value(F.col("fields"), position)))
+    values = F.transform("positions", lambda at: drop_trailing_crs(csv_text.bound_value(F.col("fields"), at)))
     return (
         records.join(layouts, "path")
         .where("tick > header_tick")
         .withColumn("values", values)
         .selectExpr(
-            f"file_no * {_ROWS_PER_FILE} + tick - header_tick as row_no",
+            "ticks_before + tick - header_tick as row_no",
             *(f"values[{index}] as `{header.lower()}`" for index, header in enumerate(headers)),
             "source_file",
         )
     )
 
 
-def _scan_records(spark: SparkSession, path: str, headers: Sequence[str]) -> DataFrame:
-    """The non-empty records with their ``fields``, true ``width`` and a ``tick`` that counts up within each file.
-
-    A record that starts like a header also gets its stripped ``names``.
-    """
-    fields = [f"_c{index}" for index in range(len(headers))]
-    scan = (
+def _records_of_small_files(spark: SparkSession, path: str, declared_width: int) -> DataFrame:
+    """The non-empty records, with their ``fields``, their true ``width`` and a ``tick`` that rises within each file."""
+    fields = [f"_c{index}" for index in range(declared_width)]
+    ragged = F.col("ragged")
+    width = F.when(ragged.isNull(), declared_width).when(ragged != "", F.size(csv_text.split_fields(ragged)))
+    return (
         spark.read.schema(", ".join(f"{name} string" for name in (*fields, "ragged")))
         .options(**READ_OPTIONS)
         .csv(path, header=False, columnNameOfCorruptRecord="ragged")
+        .where(f"_metadata.file_size <= {MAX_BYTES_PER_TASK}")
+        .withColumn("width", width)
         .selectExpr(
-            "_metadata.file_path as path",
-            "_metadata.file_name as source_file",
-            "monotonically_increasing_id() as tick",
-            f"array({', '.join(fields)}) as fields",
-            "ragged",
+            *_FILE_COLUMNS, "monotonically_increasing_id() as tick", f"array({', '.join(fields)}) as fields", "width"
         )
+        .where("width is not null")
+    )
+
+
+def _records_of_large_files(text: DataFrame) -> DataFrame:
+    """The same records from lines that many tasks read, which needs every quote to be in a quoted field.
+
+    A record that spans lines starts and ends on a line with an odd number of quotes, so a running count
+    of such lines tells which belong together.
+    """
+    # The low 33 bits count a task's lines, and a block has fewer lines than twice its bytes.
+    tick = "2 * _metadata.file_block_start + monotonically_increasing_id() % shiftleft(1L, 33) as tick"
+    is_odd = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 as odd"""
+    lines = text.selectExpr(*_FILE_COLUMNS, tick, is_odd, "value")
+    counted = running_totals(lines, ["path"], ["tick"], {"odd": F.col("odd")})
+
+    spans_lines = F.expr("odd = 1 or running_odd % 2 = 1")
+    opens_span = F.expr("odd = 1 and running_odd % 2 = 1")
+    is_broken = F.expr("overall_odd % 2 = 1") | (opens_span & ~csv_text.ends_inside_quotes(F.col("value")))
+    span = F.when(is_broken, _refusal(F.lit("bad_quoting"))).otherwise(F.expr("(running_odd + 1) div 2"))
+    rejoined = (
+        counted.where(spans_lines)
+        .groupBy("path", "source_file", span)
+        .agg(F.sort_array(F.collect_list(F.struct("tick", "value"))).alias("lines"))
+        .selectExpr("path", "source_file", "lines[0].tick as tick", r"array_join(lines.value, '\n') as value")
     )
-    ragged = F.col("ragged")
-    width = F.when(ragged.isNull(), len(fields)).when(ragged != "", F.size(split_fields(ragged)))
-    names = F.transform(F.expr("sequence(0, width - 1)"), lambda index: strip(F.get("fields", index)))
     return (
-        scan.withColumn("width", width)
-        .where("width is not null")
-        .withColumn("names", F.when(strip(F.get("fields", 0)).isin(*headers), names))
-        .drop("ragged")
+        rejoined.unionByName(counted.where(~spans_lines).select(*rejoined.columns))
+        .where(~F.col("value").isin("", "\r"))
+        .withColumn("fields", F.transform(csv_text.split_fields(F.col("value")), csv_text.field_value))
+        .selectExpr("path", "source_file", "tick", "fields", "size(fields) as width")
     )
 
 
 def _file_layouts(records: DataFrame, headers: Sequence[str]) -> DataFrame:
-    """One row per file: its number among the files, where its header is and the positions of the declared columns."""
+    """One row per file: where its header is, the ticks of the files before it, and where the declared columns are."""
     declared, header = F.lit(list(headers)), F.col("header")
-    status = file_status(header, F.col("widest"), declared)
-    refusal = F.raise_error(F.format_string("Refused %s: %s", "path", status))
+    status = csv_text.file_status(header, F.col("widest"), declared)
+    positions = F.when(status == csv_text.LOADED, csv_text.header_positions(header, declared))
+    files_so_far = Window.orderBy(_natural_order(F.col("path")), "path")
     return (
         records.groupBy("path")
         .agg(
             F.expr("coalesce(min_by(names, tick), array('')) as header"),
             F.expr("min(tick) as header_tick"),
+            F.expr("max(tick) - min(tick) as ticks"),
             F.expr("max(width) as widest"),
         )
         .select(
             "path",
             "header_tick",
-            (F.row_number().over(Window.orderBy(_natural_order(F.col("path")), "path")) - 1).alias("file_no"),
-            F.when(status == LOADED, header_positions(header, declared)).otherwise(refusal).alias("positions"),
+            (F.sum("ticks").over(files_so_far) - F.col("ticks")).alias("ticks_before"),
+            positions.otherwise(_refusal(status)).alias("positions"),
         )
     )
 
 
+def _refusal(status: Column) -> Column:
+    return F.raise_error(F.format_string("Refused %s: %s", "path", status))
+
+
 def _natural_order(name: Column) -> Column:
     """A sort key under which ``part-9`` comes before ``part-10``."""
     padded = F.regexp_replace(name, r"\d+", "0" * 12 + "$0")

@@ -66,7 +66,8 @@ def _apply_videos(draft: Draft, rows: DataFrame) -> None:
     earlier = draft.read(raw).withColumn(key, clean_and_cut(F.col("id")))
     arrived = draft.append(raw, rows).withColumn(key, clean_and_cut(F.col("id")))
     checked = materialize(VIDEOS.check(arrived.unionByName(children_of(earlier, key, arrived, key))))
-    current = replace_keys(draft.read(table), arrived.select(key).distinct(), VIDEOS.current(valid_rows(checked)), [key])
+    touched = arrived.select(key).distinct()
+    current = replace_keys(draft.read(table), touched, VIDEOS.current(valid_rows(checked)), [key])
     run_concurrently(draft.spark, partial(draft.replace, table, current), partial(_upsert_quarantine, draft, checked))
 
 

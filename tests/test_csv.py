@@ -11,11 +11,13 @@ from pyspark.errors import PySparkException
 
 from reelhouse.functions.text import NULL_TOKENS
 from reelhouse.model.feeds import FEEDS
-from reelhouse.queries import raw, streams
+from reelhouse.model.tables import FEED_LOG
+from reelhouse.queries import raw, star, streams
+from reelhouse.sources import csv_files
 from reelhouse.sources.csv_files import read_csv_text, write_csv
 from reelhouse.sources.csv_text import explode_records, parse_files
 from reelhouse.sources.store import Table
-from tests.support import assert_same_rows, table
+from tests.support import assert_as_defined, assert_same_rows, session_settings, table
 
 HEADERS = {feed.file_name: feed.headers for feed in FEEDS}
 
@@ -52,7 +54,8 @@ def delivered_values(folder):
 
 
 def test_awkward_files_have_every_status(awkward):
-    assert {status for _, status, _, _ in delivered(awkward)} == {"ignored", "empty", "bad_header", "bad_record", "loaded"}
+    statuses = {status for _, status, _, _ in delivered(awkward)}
+    assert statuses == {"ignored", "empty", "bad_header", "bad_record", "loaded"}
 
 
 def test_file_report(spark, inputs):
@@ -86,6 +89,19 @@ def test_streamed_file_ingest(spark, awkward):
     assert_same_rows(streams.stream_file_ingest(spark, awkward).collect(), expected_volumes(awkward))
 
 
+def test_files_reach_the_marts_as_their_records_would(spark, awkward, tmp_path):
+    for feed in FEEDS:
+        records = [
+            (file["batch_at"], *record)
+            for file, _, _, records in delivered(awkward)
+            for record in records or []
+            if file["file_name"] == feed.file_name
+        ]
+        log = table(spark, FEED_LOG[feed].ddl, [(number, *record) for number, record in enumerate(records)])
+        pq.write_table(log.toArrow(), tmp_path / f"{FEED_LOG[feed].name}.parquet")
+    assert_as_defined(star.warehouse_file_load(spark, awkward), tmp_path, "mart_channel_performance")
+
+
 def test_huge_fields_and_broken_quotes_stop_nothing(spark):
     long_value = 'a"\n,' * 200_000
     texts = ['A,B\n1,"' + long_value.replace('"', '""') + '"\n', 'A,B\n5" disk,x\n', 'A,B\n"open,1\n2,3\n', 'A,B\n"a"b",1']
@@ -95,6 +111,16 @@ def test_huge_fields_and_broken_quotes_stop_nothing(spark):
     assert sorted(records)[:2] == [(0, ["1", long_value]), (1, ['5" disk', "x"])]
 
 
+@pytest.fixture(params=["whole", "split"])
+def either_reader(spark, monkeypatch, request):
+    """Once as usual, and once as if all but the tiniest files were too large for one task."""
+    if request.param == "split":
+        monkeypatch.setattr(csv_files, "MAX_BYTES_PER_TASK", 4)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        yield
+
+
+@pytest.mark.usefixtures("either_reader")
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_files_on_disk_bind_by_their_own_headers_in_name_order(spark, inputs, tmp_path, feed):
     readable = [
@@ -115,20 +141,28 @@ def test_files_on_disk_bind_by_their_own_headers_in_name_order(spark, inputs, tm
     ("text", "status"),
     [("A,C\n1,2\n", "bad_header"), ("A,B,A\n1\n", "bad_header"), ("A,B\n1,2,\n", "bad_record"), ("A\n1,\n", "bad_record")],
 )
-def test_a_bad_file_on_disk_fails_the_read_by_name(spark, tmp_path, text, status):
+def test_a_bad_file_on_disk_fails_the_read_by_name(spark, either_reader, tmp_path, text, status):
     Path(tmp_path, "good.csv").write_text("A,B\n1,2\n")
     Path(tmp_path, "bad.csv").write_text(text)
     with pytest.raises(PySparkException, match=f"bad.csv: {status}"):
         read_csv_text(spark, str(tmp_path), ["A", "B"]).collect()
 
 
+@pytest.mark.parametrize("text", ['A,B\n5" disk,1\n3" disk,2\n', 'A,B\n"open,1\n2,3\n'])
+def test_a_split_file_with_stray_quotes_is_refused_rather_than_misread(spark, tmp_path, monkeypatch, text):
+    monkeypatch.setattr(csv_files, "MAX_BYTES_PER_TASK", 4)
+    Path(tmp_path, "bad.csv").write_text(text)
+    with pytest.raises(PySparkException, match="bad.csv: bad_quoting"):
+        read_csv_text(spark, str(tmp_path), ["A", "B"]).collect()
+
+
 @pytest.fixture(scope="module")
 def troublesome_texts():
     alphabet = ["a", ",", '"', "\\", "\r", "\n", " ", "#", "\ufeff", "😀"]
     return ["".join(letters) for size in (1, 2, 3, 4) for letters in itertools.product(alphabet, repeat=size)]
 
 
-def test_deliveries_lose_only_trailing_carriage_returns(spark, tmp_path, troublesome_texts):
+def test_deliveries_lose_only_trailing_carriage_returns(spark, either_reader, tmp_path, troublesome_texts):
     write_csv(table(spark, "A string, B string", zip(troublesome_texts, troublesome_texts, strict=True)), f"{tmp_path}/out")
     rows = read_csv_text(spark, f"{tmp_path}/out", ["A", "B"]).orderBy("row_no").select("a", "b")
     assert rows.collect() == [(text.rstrip("\r"),) * 2 for text in troublesome_texts]

@@ -37,7 +37,8 @@ def test_an_audience_far_larger_than_its_sketch(spark):
 
 def test_cumulative_reach(spark, inputs):
     seen, expected = set(), []
-    for at, names in sorted(grouped(defined_records(inputs, "stage_comments"), "batch_at", "author_channel_id").items()):
+    authors = grouped(defined_records(inputs, "stage_comments"), "batch_at", "author_channel_id")
+    for at, names in sorted(authors.items()):
         seen.update(names)
         expected.append((at, len(names), close_to(len(set(names))), close_to(len(seen))))
     assert sorted(map(tuple, audience.approx_cumulative_reach(spark, inputs).collect())) == expected

@@ -30,7 +30,15 @@ def test_white_space_is_what_python_strips():
 
 
 def test_clean(spark):
-    cases = {" a\u3000": "a", "\x1f\xa0": None, " nan ": None, "NaN": "NaN", "\u200ba": "\u200ba", "a  b": "a  b", None: None}
+    cases = {
+        " a\u3000": "a",
+        "\x1f\xa0": None,
+        " nan ": None,
+        "NaN": "NaN",
+        "\u200ba": "\u200ba",
+        "a  b": "a  b",
+        None: None,
+    }
     assert_maps(spark, text.clean, cases)
 
 
@@ -51,7 +59,15 @@ def test_null_tokens_must_be_the_whole_value(spark):
 
 
 def test_parse_count(spark, either_ansi_mode):
-    read = {"10K": 10_000, "2.7M": 2_700_000, "1b": 10**9, " 1.5 k ": 1_500, "1,234": 1_234, "3,5K": 35_000, "1e3": 1_000}
+    read = {
+        "10K": 10_000,
+        "2.7M": 2_700_000,
+        "1b": 10**9,
+        " 1.5 k ": 1_500,
+        "1,234": 1_234,
+        "3,5K": 35_000,
+        "1e3": 1_000,
+    }
     truncated = {"4.1M": 4_099_999, "32.3K": 32_299, "-0.5": 0, "-1000": -1_000, ".5": 0, "9.": 9}
     limits = {"9223372036854775807": None, "9223372036854774784": 2**63 - 1024, "-9223372036854775808": -(2**63)}
     absent = dict.fromkeys([None, "", " \r"], 0)
@@ -60,7 +76,13 @@ def test_parse_count(spark, either_ansi_mode):
 
 
 def test_parse_decimal(spark, either_ansi_mode):
-    read = {"150.5": "150.50", " +40.125 ": "40.13", "-2.675": "-2.68", "1.2e2": "120", "9999999999.994": "9999999999.99"}
+    read = {
+        "150.5": "150.50",
+        " +40.125 ": "40.13",
+        "-2.675": "-2.68",
+        "1.2e2": "120",
+        "9999999999.994": "9999999999.99",
+    }
     zero = dict.fromkeys([None, "", "\r", "0e99", "1e-999999999", "0.004999999999999999999"], "0")
     unreadable = dict.fromkeys([" ", "1K", "1,200", "9d", "9999999999.995", "1e999999999", "1e2147483647"])
     cases = {raw: Decimal(value) for raw, value in (read | zero).items()} | unreadable
@@ -92,7 +114,11 @@ def test_parse_flag(spark):
 
 
 def test_parse_age(spark, either_ansi_mode):
-    read = {"3 weeks ago": timedelta(weeks=3), "1 MONTH ago (Edited)": timedelta(30), "999 year ago": timedelta(364_635)}
+    read = {
+        "3 weeks ago": timedelta(weeks=3),
+        "1 MONTH ago (Edited)": timedelta(30),
+        "999 year ago": timedelta(364_635),
+    }
     unreadable = dict.fromkeys(["1000 days ago", "a day ago", "1 wee\u212a ago", "1 day ago\n", "1  day ago", None])
     assert_maps(spark, parsing.parse_age, read | unreadable)
 
@@ -112,11 +138,19 @@ def test_ratio_is_rounded_once(spark, pairs):
 def test_times_ignore_daylight_saving(spark):
     gap = datetime(2024, 3, 10, 2, 30, 0, 999_999)
     assert_maps(spark, times.format_seconds, {gap: "2024-03-10 02:30:00"}, "timestamp_ntz")
-    assert_maps(spark, times.week_start, {gap: date(2024, 3, 4), datetime(2024, 3, 11): date(2024, 3, 11)}, "timestamp_ntz")
+    assert_maps(
+        spark, times.week_start, {gap: date(2024, 3, 4), datetime(2024, 3, 11): date(2024, 3, 11)}, "timestamp_ntz"
+    )
     midnight = times.timestamp_literal(datetime(2024, 3, 10))
-    assert_maps(spark, lambda end: times.seconds_between(midnight, end), {datetime(2024, 3, 11): 86_400}, "timestamp_ntz")
+    assert_maps(
+        spark, lambda end: times.seconds_between(midnight, end), {datetime(2024, 3, 11): 86_400}, "timestamp_ntz"
+    )
 
 
 def test_batches_get_the_same_name_in_python_and_in_spark(spark):
-    moments = [datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 2, 30, 0, 250_000), datetime(2020, 10, 20, 0, 0, 0, 1)]
+    moments = [
+        datetime(2024, 3, 10, 2, 30),
+        datetime(2024, 3, 10, 2, 30, 0, 250_000),
+        datetime(2020, 10, 20, 0, 0, 0, 1),
+    ]
     assert_maps(spark, batch_id_from_time, {at: Batch.from_time(at).id for at in moments}, "timestamp_ntz")

@@ -112,7 +112,8 @@ def test_planted_communities_are_found_despite_a_bot(spark):
 def test_commenters_stay_in_their_communities_far_more_than_by_chance(spark, data_root):
     folder = data_root / "sf0.01"
     rows = audience.audience_communities(spark, str(folder)).collect()
-    assert sorted(row.channel_id for row in rows) == sorted({row["channel_id"] for row in defined_records(folder, "channel_visits")})
+    visited = {row["channel_id"] for row in defined_records(folder, "channel_visits")}
+    assert sorted(row.channel_id for row in rows) == sorted(visited)
     visits, volumes = sum(row.audience for row in rows), Counter()
     for row in rows:
         volumes[row.community_id] += row.audience

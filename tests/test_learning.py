@@ -68,7 +68,8 @@ def test_likes_beat_the_training_mean(spark, larger):
 )
 def test_held_out_answers_do_not_leak(awkward_videos, model, answer, altered):
     kept = F.when(before_newest_batch(awkward_videos), F.col(answer)).otherwise(F.expr(altered))
-    before, after = ([(row[0], row[-1]) for row in model(rows).collect()] for rows in (awkward_videos, awkward_videos.withColumn(answer, kept)))
+    variants = (awkward_videos, awkward_videos.withColumn(answer, kept))
+    before, after = ([(row[0], row[-1]) for row in model(rows).collect()] for rows in variants)
     assert before and all(prediction is not None for _, prediction in before)
     assert_same_rows(after, before)
 
@@ -87,7 +88,9 @@ def test_segments_are_compact_and_ordered(spark, larger):
     rows = audience.channel_segments(spark, larger).collect()
     mart = [row for row in defined_records(larger, "mart_channel_performance") if row["channel_id"] != "UNKNOWN"]
     measures = ("total_videos", "total_views", "total_likes", "total_comments")
-    assert_same_rows([row[:5] for row in rows], [(row["channel_id"], *(math.log1p(row[m]) for m in measures)) for row in mart])
+    assert_same_rows(
+        [row[:5] for row in rows], [(row["channel_id"], *(math.log1p(row[m]) for m in measures)) for row in mart]
+    )
 
     def center(members):
         return [fmean(row[axis] for row in members) for axis in range(1, 5)]
@@ -104,7 +107,9 @@ def test_segments_are_compact_and_ordered(spark, larger):
 @pytest.mark.parametrize(("views", "segments"), [([], 0), ([None, 0, 9, 5], 3), ([1] * 200 + [2, 3, 4, 5, 6], 5)])
 def test_segments_of_few_distinct_points(spark, views, segments):
     ddl = "channel_id string, total_videos int, total_views bigint, total_likes bigint, total_comments bigint"
-    rows = segment_channels(table(spark, ddl, [(str(key), 1, count, 0, 0) for key, count in enumerate(views)])).collect()
+    rows = segment_channels(
+        table(spark, ddl, [(str(key), 1, count, 0, 0) for key, count in enumerate(views)])
+    ).collect()
     by_views = [segment for _, segment in sorted({(row.log_views, row.segment) for row in rows})]
     assert len(by_views) == len({count or 0 for count in views})
     assert by_views == sorted(by_views) and set(by_views) == set(range(1, segments + 1))
@@ -141,7 +146,9 @@ def test_authors_who_have_been_nearly_everywhere_get_what_is_left(spark, awkward
     monkeypatch.setattr(recommendations, "STRAND_LENGTH", 3)
     checked_suggestions(spark, awkward)
     videos = table(spark, "video_id string, channel_id string", [(str(n), str(n)) for n in range(30)])
-    visits = [("29", str(n), datetime(2024, 1, 1)) for n in range(28)]
-    visits += [("other", "28", datetime(2024, 1, 1)), ("other", "29", datetime(2024, 1, 1)), (None, None, datetime(2024, 2, 1))]
+    earlier, newest = datetime(2024, 1, 1), datetime(2024, 2, 1)
+    visits = [("29", str(n), earlier) for n in range(28)]
+    visits += [("other", "28", earlier), ("other", "29", earlier), (None, None, newest)]
     comments = table(spark, "author_channel_id string, video_id string, batch_at timestamp_ntz", visits)
-    assert recommendations.recommend_channels(comments, videos).where("author_channel_id = '29'").collect() == [("29", 1, "28")]
+    suggested = recommendations.recommend_channels(comments, videos)
+    assert suggested.where("author_channel_id = '29'").collect() == [("29", 1, "28")]

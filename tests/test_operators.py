@@ -1,7 +1,6 @@
 """Ordering, joins, merges, dimensions and rules, against brute force."""
 
 import random
-from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -41,12 +40,14 @@ def test_rows_are_numbered_across_partitions(spark, many_partitions, lopsided):
     assert numbered.rows.collect() == [(*row, number) for number, row in enumerate(in_order, 1)]
 
 
-@pytest.mark.parametrize("limit", [5, 1_000])
-@pytest.mark.parametrize("n", [0, 40, 500, None])
-def test_head_is_the_same_by_top_k_and_by_ranking(spark, many_partitions, monkeypatch, limit, n):
-    monkeypatch.setattr(ordering, "TOP_K_LIMIT", limit)
-    head = ordering.ordered_head(spark.range(100), [F.desc("id")], n, "n")
-    expected = [(99 - index, index + 1) for index in range(100)][:n]
+@pytest.mark.parametrize("unlucky_sample", [False, True])
+@pytest.mark.parametrize("n", [0, 100, 900, 5_000, None])
+def test_head_is_exact_whatever_the_sample(spark, many_partitions, monkeypatch, unlucky_sample, n):
+    rows = spark.range(999, -1, -1)
+    if unlucky_sample:
+        monkeypatch.setattr(type(rows), "sample", lambda self, fraction, seed: self)
+    head = ordering.ordered_head(rows, ["id"], n, "n")
+    expected = [(index, index + 1) for index in range(1_000)][:n]
     assert (head.rows.collect(), head.size) == (expected, len(expected))
 
 
@@ -156,7 +157,8 @@ def test_versions_are_seamless_however_batches_are_grouped(spark, deliveries):
     for key in {row.id for row in versions}:
         own = sorted((row for row in versions if row.id == key), key=lambda row: row.version)
         assert [row.version for row in own] == list(range(1, len(own) + 1))
-        assert [START_OF_TIME, *(row.effective_end for row in own)] == [*(row.effective_start for row in own), END_OF_TIME]
+        starts, ends = [row.effective_start for row in own], [row.effective_end for row in own]
+        assert [*starts, END_OF_TIME] == [START_OF_TIME, *ends]
         assert [row.is_current for row in own] == [False] * (len(own) - 1) + [True]
         assert all(before.name != after.name for before, after in zip(own, own[1:], strict=False))
 
@@ -190,6 +192,6 @@ def test_rules_of_any_table(spark):
     assert {row[:4]: row.reject_reason for row in checked.collect()} == expected
     assert rules.keep_valid(rows).collect() == valid_rows(checked).select(*rows.columns).collect()
     summary = rules.summarize(checked, table(spark, "day int", [(1,), (3,)]))
-    assert Counter(map(tuple, summary.drop("column_name").collect())) == Counter(
-        [(1, "required", 2, "failed"), (1, "unique", 1, "failed"), (3, "required", 0, "passed"), (3, "unique", 0, "passed")]
-    )
+    with_data = [(1, "required", 2, "failed"), (1, "unique", 1, "failed")]
+    without_data = [(3, "required", 0, "passed"), (3, "unique", 0, "passed")]
+    assert_same_rows(summary.drop("column_name").collect(), with_data + without_data)

@@ -57,7 +57,8 @@ def feed_in_pieces(spark, awkward, store, tmp_path, monkeypatch):
 
     def feed(job, cut, *inputs):
         def run():
-            job(*(stream_input(spark, str(tmp_path), table) for table in inputs), TableStore(spark, store.root)).awaitTermination()
+            streams = (stream_input(spark, str(tmp_path), table, files_per_trigger=1) for table in inputs)
+            job(*streams, TableStore(spark, store.root)).awaitTermination()
 
         for index in range(CUTS):
             for table in inputs:

@@ -287,7 +287,8 @@ def test_scheduled_run_gives_the_mart_of_the_two_seeded_batches(spark, awkward,
     times = {INITIAL: BATCH_TIMES[0], INCREMENTAL: BATCH_TIMES[-1] + timedelta(days=1)}
     for feed in FEEDS:
         rows = [
-            {"row_no": place["seed_position"], "batch_at": times[place["batch_type"]]} | dict(zip(feed.sources, values, strict=True))
+            {"row_no": place["seed_position"], "batch_at": times[place["batch_type"]]}
+            | dict(zip(feed.sources, values, strict=True))
             for place, values in seeded_rows(awkward, feed)
         ]
         pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{tables.FEED_LOG[feed].name}.parquet")
@@ -306,5 +307,6 @@ def test_quarantine_holds_each_rejected_row_as_delivered(spark, awkward):
         log = feed_log(awkward, feed)
         for record in (record for record in records if record.source_table == feed.audit_name):
             payload, row = json.loads(record.raw_row_data), log[record.row_no]
-            assert [payload[name] for name in feed.sources] == [row[name] and row[name].rstrip("\r") for name in feed.sources]
-            assert (payload["source_file"], payload["batch_id"]) == (feed.file_name, Batch.from_time(record.batch_at).id)
+            assert all(payload[name] == (row[name] and row[name].rstrip("\r")) for name in feed.sources)
+            assert payload["source_file"] == feed.file_name
+            assert payload["batch_id"] == Batch.from_time(record.batch_at).id

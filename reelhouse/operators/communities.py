@@ -19,10 +19,9 @@ def bipartite_communities(memberships: DataFrame, min_gain: float = 0.01) -> Dat
     Members of a single node say nothing about which nodes belong together and carry no weight. The
     search ends with the first pass that raises the modularity by less than ``min_gain``.
     """
-    shared = memberships.groupBy("member").count().where("count > 1")
-    links = materialize(lookup(memberships, shared, ["member"], "left_semi"))
+    links = materialize(_with_degree(_with_degree(memberships, "member").where("member_degree > 1"), "node"))
     size = max(links.count(), 1)
-    nodes = links.groupBy("node").agg(F.count("*").alias("degree")).withColumn("community", F.col("node"))
+    nodes = links.selectExpr("node", "node_degree as degree", "node as community").distinct()
     best, best_modularity = nodes, -1.0
     while True:
         members = materialize(_best_moves(links, "member", nodes, "node", size))
@@ -35,15 +34,19 @@ def bipartite_communities(memberships: DataFrame, min_gain: float = 0.01) -> Dat
         nodes = materialize(merged.selectExpr("node", "degree", "coalesce(merged, community) as community"))
 
 
+def _with_degree(links: DataFrame, side: str) -> DataFrame:
+    return lookup(links, links.groupBy(side).agg(F.count("*").alias(f"{side}_degree")), [side])
+
+
 def _volumes(side: DataFrame, name: str) -> DataFrame:
     return side.groupBy("community").agg(F.sum("degree").cast("double").alias(name))
 
 
 def _best_moves(links: DataFrame, mover: str, settled: DataFrame, settled_key: str, size: int) -> DataFrame:
     """For each mover, the community that it has the most links to beyond chance, and that ``gain``."""
-    ties = lookup(links, settled.select(settled_key, "community"), [settled_key]).groupBy(mover, "community").count()
-    degrees = links.groupBy(mover).agg(F.count("*").alias("degree"))
-    options = lookup(lookup(ties, degrees, [mover]), _volumes(settled, "volume"), ["community"])
+    labeled = lookup(links, settled.select(settled_key, "community"), [settled_key])
+    ties = labeled.groupBy(mover, F.col(f"{mover}_degree").alias("degree"), "community").count()
+    options = lookup(ties, _volumes(settled, "volume"), ["community"])
     gain = (F.col("count") - F.col("degree") * F.col("volume") / size).alias("gain")
     return (
         options.groupBy(mover, "degree")

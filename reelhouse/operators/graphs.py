@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelhouse.operators.joins import lookup
-from reelhouse.session import checkpoint, materialize
+from reelhouse.session import checkpoint, materialize, spread
+
+LINKS_PER_BLOCK = 100_000
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -19,21 +21,46 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
     what each node received and observes the total.
     """
     size = max(nodes.count(), 1)
-    sent = links.groupBy("source").agg(F.sum("weight").alias("sent"))
-    weighed = lookup(links, sent, ["source"])
-    shares = materialize(weighed.selectExpr("source as node", "target", "weight / sent as share"))
-    received = nodes.selectExpr("node", "0d as received").limit(0)
+    shares = _partitioned_shares(links).persist()
+    received = nodes.selectExpr("node", "1 as blocks", "0d as received").limit(0)
     score = F.lit(1 / size)
-    for _ in range(iterations):
-        handed_on = lookup(shares, received, ["node"], "left").groupBy(F.col("target").alias("node"))
-        total = Observation()
-        arriving = handed_on.agg(F.sum(score * F.col("share")).alias("received"))
-        received = checkpoint(arriving.observe(total, F.sum("received").alias("value")))
-        even_part = (1 - damping * (total.get["value"] or 0)) / size
-        score = F.coalesce("received", F.lit(0)) * damping + even_part
+    try:
+        for _ in range(iterations):
+            senders = received.selectExpr("node", "explode(sequence(0, blocks - 1)) as block", "received")
+            arriving = (
+                shares.join(senders, ["node", "block"], "left")
+                .groupBy(F.col("target").alias("node"), F.col("target_blocks").alias("blocks"))
+                .agg(F.sum(score * F.col("share")).alias("received"))
+            )
+            total = Observation()
+            received = checkpoint(arriving.observe(total, F.sum("received").alias("value")))
+            even_part = (1 - damping * (total.get["value"] or 0)) / size
+            score = F.coalesce("received", F.lit(0)) * damping + even_part
+    finally:
+        shares.unpersist()
     return nodes.join(received, "node", "left").select(*nodes.columns, score.alias("score"))
 
 
+def _partitioned_shares(links: DataFrame) -> DataFrame:
+    """Each link's share of its source's score, laid out once so that iterations shuffle only scores.
+
+    The links of a hub are dealt into blocks. Every link knows how many its target has, which tells the
+    next iteration where that target's score must be copied.
+    """
+    senders = links.groupBy("source").agg(
+        F.sum("weight").alias("sent"), F.ceil(F.count("*") / LINKS_PER_BLOCK).cast("int").alias("blocks")
+    )
+    targets = senders.selectExpr("source as target", "blocks as target_blocks")
+    shares = lookup(lookup(links, senders, ["source"]), targets, ["target"], "left").selectExpr(
+        "source as node",
+        "pmod(hash(target), blocks) as block",
+        "target",
+        "coalesce(target_blocks, 1) as target_blocks",
+        "weight / sent as share",
+    )
+    return spread(shares, "node", "block").sortWithinPartitions("node", "block")
+
+
 def connected_components(nodes: DataFrame, ties: DataFrame) -> DataFrame:
     """Add to each ``node`` its ``component``: the least node that ``ties`` (``one``, ``other``) connect it to.
 

@@ -122,7 +122,7 @@ def _fact_key(tables: Tables, ids: Sequence[str]) -> Column:
     """
     block_size = tables.last_key(DIM_VIDEOS) - UNKNOWN_KEY + 1
     block = F.array_position(F.lit(list(ids)).cast("array<string>"), F.col("batch_id")) - 1
-    return block * block_size + F.col("video_sk") + (tables.last_key(FACT_VIDEO_STATS) - UNKNOWN_KEY + 1)
+    return block * block_size + F.col("video_sk") + (tables.last_key(FACT_VIDEO_STATS, without=ids) - UNKNOWN_KEY + 1)
 
 
 def _rebuild_marts(draft: Draft, source: Validated, csv_copies: bool) -> None:

@@ -75,7 +75,7 @@ def write_quarantine(
     """Add the rejected rows of all feeds to the quarantine table, under new ids."""
     rejected = stack(feed.quarantine(rows) for feed, rows in checked.items()).withColumn("run_id", run_id)
     order = ["batch_at", "source_table", "row_no"]
-    numbered = assign_surrogate_keys(rejected, "rejected_id", order, draft.last_key(QUARANTINE))
+    numbered = assign_surrogate_keys(rejected, "rejected_id", order, draft.last_key(QUARANTINE, without=replacing))
     draft.write_parts(QUARANTINE, numbered, replacing)
 
 

@@ -94,20 +94,18 @@ def latest_video_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_channel_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Each channel's videos, views, reactions, revenue and mean engagement."""
-    history = History.read(spark, folder)
-    return _stored_mart(CHANNEL_MART, marts.channel_performance(history.catalog), history)
+    return _stored_mart(CHANNEL_MART, marts.channel_performance(History.read(spark, folder).catalog))
 
 
 def mart_category_insights(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's videos, views, likes, mean length and most viewed title."""
-    history = History.read(spark, folder, VIDEOS)
-    return _stored_mart(CATEGORY_MART, marts.category_insights(history.latest_counts), history)
+    return _stored_mart(CATEGORY_MART, marts.category_insights(History.read(spark, folder, VIDEOS).latest_counts))
 
 
 def mart_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The one-row summary of channels, videos, views, likes, comments, revenue and engagement."""
     history = History.read(spark, folder)
-    return _stored_mart(KPI_MART, marts.kpi_summary(history.catalog, history.channel_versions), history)
+    return _stored_mart(KPI_MART, marts.kpi_summary(history.catalog, history.channel_versions))
 
 
 def channel_mart_delta(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,6 +188,6 @@ def _stored_gold(spark: SparkSession, folder: str, csv_copies: bool) -> TableSto
     return store
 
 
-def _stored_mart(table: Table, rows: DataFrame, history: History) -> DataFrame:
-    stamped = rows.withColumn("updated_at", history.batch_times.agg(F.max("batch_at")).scalar())
+def _stored_mart(table: Table, rows: DataFrame) -> DataFrame:
+    stamped = rows.withColumn("updated_at", F.localtimestamp())
     return TableStore.scratch(rows.sparkSession).save(table, stamped).drop("updated_at")

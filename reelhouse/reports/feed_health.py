@@ -53,7 +53,9 @@ def column_profile(raw: Mapping[Feed, DataFrame]) -> DataFrame:
 
 def hot_keys(raw: Mapping[Feed, DataFrame], min_share: float = 0.01) -> DataFrame:
     """The videos, authors and channels that dominate the raw feeds."""
-    hitters = {name: heavy_hitters(raw[feed], clean_and_cut(F.col(name)), min_share) for name, feed in SHUFFLE_KEYS.items()}
+    hitters = {
+        name: heavy_hitters(raw[feed], clean_and_cut(F.col(name)), min_share) for name, feed in SHUFFLE_KEYS.items()
+    }
     return stack_labeled(hitters, "column_name")
 
 
@@ -138,4 +140,6 @@ def daily_run_health(ledger: DataFrame) -> DataFrame:
         share(rejected, processed).alias("reject_rate"),
     )
     median = ((F.col("low") + F.col("high")) / 2).cast("double").alias("median_seconds")
-    return outcomes.join(medians, day, "left").select(*day, "runs", "succeeded", "failed", "running", median, "reject_rate")
+    return outcomes.join(medians, day, "left").select(
+        *day, "runs", "succeeded", "failed", "running", median, "reject_rate"
+    )

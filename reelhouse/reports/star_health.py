@@ -39,7 +39,9 @@ def reconcile_layers(videos: DataFrame, comments: DataFrame, catalog: DataFrame,
 def late_channel_repairs(staged_videos: DataFrame, versions: DataFrame) -> DataFrame:
     """Why each fact fell to the unknown channel and, where its channel came later, the version that it should have."""
     wanted = F.col("wanted_channel_id")
-    facts = staged_videos.selectExpr("video_id", "batch_at", "grab_date", "channel_id", "channel_id as wanted_channel_id")
+    facts = staged_videos.selectExpr(
+        "video_id", "batch_at", "grab_date", "channel_id", "channel_id as wanted_channel_id"
+    )
     orphans = with_channel_version(facts, versions).where(F.col("channel_id") == UNKNOWN_ID).select(*facts.columns)
     retried = with_channel_version(orphans.withColumn("channel_id", wanted), versions, as_loaded=False)
     found = F.col("channel_id") != UNKNOWN_ID
@@ -97,7 +99,9 @@ def star_violations(versions: DataFrame, dim_videos: DataFrame, facts: DataFrame
             key_violations(facts, "video_sk", ["batch_at"], constraint_type="unique"),
             foreign_key_violations(facts, "video_sk", dim_videos, "video_sk"),
             foreign_key_violations(facts, "channel_sk", versions, "channel_sk"),
-            row_violations(facts, {(key, "not_null"): F.col(key).isNull() for key in ("fact_key", "video_sk", "channel_sk")}),
+            row_violations(
+                facts, {(key, "not_null"): F.col(key).isNull() for key in ("fact_key", "video_sk", "channel_sk")}
+            ),
         ],
     }
     return stack_labeled({table: stack(outcomes) for table, outcomes in checks.items()}, "table_name")

@@ -94,7 +94,9 @@ def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> lis
     return [future.result() for future in futures]
 
 
-def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]) -> dict[Item, Result]:
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]
+) -> dict[Item, Result]:
     """Run one Spark action per item, side by side, and give each item's result."""
     return dict(zip(items, run_concurrently(spark, *(partial(action, item) for item in items)), strict=True))
 

@@ -13,9 +13,9 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,10 +63,16 @@ class _Release:
     number: int = 0
     generation: int = 0
     folders: dict[str, dict[str, list[str]]] = field(default_factory=dict)
-    last_keys: dict[str, int] = field(default_factory=dict)
+    last_keys: dict[str, dict[str, int]] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
 
+class _Written(NamedTuple):
+    folder: str
+    size: int
+    last_key: int
+
+
 class Tables:
     """Read access to the tables of one release."""
 
@@ -95,9 +101,10 @@ class Tables:
         """The table as it is now, whatever is published later; empty if it was never written."""
         return self._load(table, self.folders(table, parts))
 
-    def last_key(self, table: Table) -> int:
-        """The greatest generated key that the table has ever held, or 0."""
-        return self._release.last_keys.get(table.name, 0)
+    def last_key(self, table: Table, without: Collection[str] = ()) -> int:
+        """A number, at least 0, above which no generated key is in use outside the parts ``without``."""
+        bounds = self._release.last_keys.get(table.name, {})
+        return max((bound for part, bound in bounds.items() if part not in without), default=0)
 
     def _load(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
@@ -111,44 +118,49 @@ class Draft(Tables):
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, and tell how many they are."""
-        folder, size = self._write(table, rows, in_parts=False)
-        self._release.folders[table.name] = {_WHOLE_TABLE: [folder]}
-        return size
+        written = self._write(table, rows)
+        self._release.folders.pop(table.name, None)
+        self._enlist(table, _WHOLE_TABLE, written.folder, written.last_key)
+        return written.size
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return them as stored."""
-        folder, _ = self._write(table, rows, in_parts=False)
-        self._release.folders.setdefault(table.name, {}).setdefault(_WHOLE_TABLE, []).append(folder)
-        return self._load(table, [f"{self._tables}/{folder}"])
+        written = self._write(table, rows)
+        self._enlist(table, _WHOLE_TABLE, written.folder, written.last_key)
+        return self._load(table, [f"{self._tables}/{written.folder}"])
 
     def write_parts(self, table: Table, rows: DataFrame, replacing: Collection[str] = ()) -> int:
         """Add ``rows`` in one folder per part, and tell how many they are.
 
-        The parts in ``replacing`` lose their old rows, also if they get no new ones.
+        With ``replacing``, all rows must belong to those parts. They lose their old rows even if they get no new ones.
         """
-        folder, size = self._write(table, rows, in_parts=True)
-        parts = self._release.folders.setdefault(table.name, {})
+        # Spark sorts the rows by their part unless it can see that there is only one.
+        part_name = F.lit(*replacing) if len(replacing) == 1 else F.expr(table.part)
+        written = self._write(table, rows, part_name)
         for part in replacing:
-            parts.pop(part, None)
-        for name in filesystem.list_names(self.spark, f"{self._tables}/{folder}", f"{_PART_FOLDER}=*"):
-            parts.setdefault(name.partition("=")[2], []).append(f"{folder}/{name}")
-        return size
+            self._release.folders.get(table.name, {}).pop(part, None)
+        for name in filesystem.list_names(self.spark, f"{self._tables}/{written.folder}", f"{_PART_FOLDER}=*"):
+            self._enlist(table, name.partition("=")[2], f"{written.folder}/{name}", written.last_key)
+        return written.size
 
-    def _write(self, table: Table, rows: DataFrame, in_parts: bool) -> tuple[str, int]:
+    def _write(self, table: Table, rows: DataFrame, part_name: Column | None = None) -> _Written:
         folder = f"{table.name}/{self._release.number:06d}-{uuid.uuid4().hex[:12]}"
-        written = Observation()
-        last_key = F.max(table.serial or F.lit(0))
-        rows = table.conform(rows).observe(written, F.count("*").alias("size"), last_key.alias("last_key"))
-        if in_parts:
-            writer = rows.withColumn(_PART_FOLDER, F.expr(table.part)).write.partitionBy(_PART_FOLDER)
-        else:
+        measured = Observation()
+        metrics = F.expr("count(*) as size"), F.expr(f"greatest(max({table.serial or 0}), 0) as last_key")
+        rows = table.conform(rows).observe(measured, *metrics)
+        if part_name is None:
             writer = rows.write
+        else:
+            writer = rows.withColumn(_PART_FOLDER, part_name).write.partitionBy(_PART_FOLDER)
         options = csv_files.WRITE_OPTIONS if table.file_format == "csv" else {}
         writer.save(f"{self._tables}/{folder}", table.file_format, **options)
-        measured = written.get
+        return _Written(folder, **measured.get)
+
+    def _enlist(self, table: Table, part: str, folder: str, last_key: int) -> None:
+        self._release.folders.setdefault(table.name, {}).setdefault(part, []).append(folder)
         if table.serial:
-            self._release.last_keys[table.name] = max(self.last_key(table), measured["last_key"] or 0)
-        return folder, measured["size"]
+            bounds = self._release.last_keys.setdefault(table.name, {})
+            bounds[part] = max(bounds.get(part, 0), last_key)
 
 
 class TableStore(Tables):

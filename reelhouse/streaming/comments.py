@@ -35,7 +35,9 @@ DAILY_COUNTS = Table(
     "video_id string, window_start timestamp_ntz, deliveries bigint, max_likes bigint",
     part=_week_of("window_start"),
 )
-SCRAPES = Table("scrapes", "side string, row_no bigint, video_id string, grab_date timestamp_ntz", part=_week_of("grab_date"))
+SCRAPES = Table(
+    "scrapes", "side string, row_no bigint, video_id string, grab_date timestamp_ntz", part=_week_of("grab_date")
+)
 SCRAPE_PAIRS = Table(
     "comment_video_pairs",
     """comment_row_no bigint, video_row_no bigint, video_id string,
@@ -108,7 +110,9 @@ def monitor_quality(comments: DataFrame, store: TableStore, interval: str | None
             .agg(*(F.sum(name).alias(name) for name in counters))
             .withColumn("reject_rate", share(F.col("rejected_rows"), F.col("raw_rows")))
         )
-        run_concurrently(draft.spark, partial(draft.replace, QUALITY, totals), partial(draft.write_parts, SEEN_KEYS, verdicts))
+        run_concurrently(
+            draft.spark, partial(draft.replace, QUALITY, totals), partial(draft.write_parts, SEEN_KEYS, verdicts)
+        )
 
     return maintain(stamp_lineage(comments, F.lit(COMMENTS.file_name)), store, "quality", add_to_counters, interval)
 
@@ -126,7 +130,9 @@ def pair_with_video_scrapes(
         around = arrived.selectExpr("stack(2, grab_date - interval 1 day, grab_date + interval 1 day) as grab_date")
         earlier = draft.read(SCRAPES, SCRAPES.parts_of(around))
         pairs = _within_a_day(arrived, arrived.unionByName(earlier)).unionByName(_within_a_day(earlier, arrived))
-        run_concurrently(draft.spark, partial(draft.append, SCRAPE_PAIRS, pairs), partial(draft.write_parts, SCRAPES, arrived))
+        run_concurrently(
+            draft.spark, partial(draft.append, SCRAPE_PAIRS, pairs), partial(draft.write_parts, SCRAPES, arrived)
+        )
 
     sides = {
         "comment": comments.select("row_no", _key("videoid", "video_id"), _scrape_time()),

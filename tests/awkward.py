@@ -19,7 +19,20 @@ BATCH_TIMES = [
 ]
 
 ABSENT = [None, "", " ", "nan", " nan\u3000", "\r", "\r\r"]
-TEXTS = ["a", "A", " a ", "NA", "None", "\\N", 'say "hi", \\', "two\r\nlines\r", "#hash", "\uffff", "😀", "é" * 254 + " xy"]
+TEXTS = [
+    "a",
+    "A",
+    " a ",
+    "NA",
+    "None",
+    "\\N",
+    'say "hi", \\',
+    "two\r\nlines\r",
+    "#hash",
+    "\uffff",
+    "😀",
+    "é" * 254 + " xy",
+]
 GOOD_COUNTS = ["0", "7", "32", "1,234", "4.1M", " 2.5 k ", "1e3", "-0.4", "9.", "", None, "4B", "3\r"]
 BAD_COUNTS = ["-5", "7d", "1e30", "2_500", "M", "nan", "9223372036854775808"]
 GOOD_DATES = [

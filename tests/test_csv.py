@@ -34,7 +34,9 @@ def parse_locally(name, text):
         return "bad_header", None, None
     if any(len(line) > len(header) for line in lines):
         return "bad_record", None, None
-    bound = [dict(itertools.zip_longest(header, (value.rstrip("\r") for value in line), fillvalue="")) for line in lines[1:]]
+    bound = [
+        dict(itertools.zip_longest(header, (value.rstrip("\r") for value in line), fillvalue="")) for line in lines[1:]
+    ]
     absent = ",".join(column for column in HEADERS[name] if column not in header)
     return "loaded", absent, [[record.get(column) for column in HEADERS[name]] for record in bound]
 
@@ -104,8 +106,15 @@ def test_files_reach_the_marts_as_their_records_would(spark, awkward, tmp_path):
 
 def test_huge_fields_and_broken_quotes_stop_nothing(spark):
     long_value = 'a"\n,' * 200_000
-    texts = ['A,B\n1,"' + long_value.replace('"', '""') + '"\n', 'A,B\n5" disk,x\n', 'A,B\n"open,1\n2,3\n', 'A,B\n"a"b",1']
-    files = table(spark, "file_id int, file_name string, csv_text string", [(i, "f", text) for i, text in enumerate(texts)])
+    texts = [
+        'A,B\n1,"' + long_value.replace('"', '""') + '"\n',
+        'A,B\n5" disk,x\n',
+        'A,B\n"open,1\n2,3\n',
+        'A,B\n"a"b",1',
+    ]
+    files = table(
+        spark, "file_id int, file_name string, csv_text string", [(i, "f", text) for i, text in enumerate(texts)]
+    )
     records = explode_records(parse_files(files, {"f": ["A", "B"]})).select("file_id", "values").collect()
     assert {file_id for file_id, _ in records} == {0, 1, 2, 3}
     assert sorted(records)[:2] == [(0, ["1", long_value]), (1, ['5" disk', "x"])]
@@ -139,7 +148,12 @@ def test_files_on_disk_bind_by_their_own_headers_in_name_order(spark, inputs, tm
 
 @pytest.mark.parametrize(
     ("text", "status"),
-    [("A,C\n1,2\n", "bad_header"), ("A,B,A\n1\n", "bad_header"), ("A,B\n1,2,\n", "bad_record"), ("A\n1,\n", "bad_record")],
+    [
+        ("A,C\n1,2\n", "bad_header"),
+        ("A,B,A\n1\n", "bad_header"),
+        ("A,B\n1,2,\n", "bad_record"),
+        ("A\n1,\n", "bad_record"),
+    ],
 )
 def test_a_bad_file_on_disk_fails_the_read_by_name(spark, either_reader, tmp_path, text, status):
     Path(tmp_path, "good.csv").write_text("A,B\n1,2\n")
@@ -163,7 +177,9 @@ def troublesome_texts():
 
 
 def test_deliveries_lose_only_trailing_carriage_returns(spark, either_reader, tmp_path, troublesome_texts):
-    write_csv(table(spark, "A string, B string", zip(troublesome_texts, troublesome_texts, strict=True)), f"{tmp_path}/out")
+    write_csv(
+        table(spark, "A string, B string", zip(troublesome_texts, troublesome_texts, strict=True)), f"{tmp_path}/out"
+    )
     rows = read_csv_text(spark, f"{tmp_path}/out", ["A", "B"]).orderBy("row_no").select("a", "b")
     assert rows.collect() == [(text.rstrip("\r"),) * 2 for text in troublesome_texts]
 

@@ -7,7 +7,7 @@ from fractions import Fraction
 
 import pytest
 
-from reelhouse.operators import joins, similarity
+from reelhouse.operators import graphs, joins, similarity
 from reelhouse.operators.graphs import connected_components, page_rank
 from reelhouse.queries import audience
 from reelhouse.reports.audience import communities
@@ -41,7 +41,8 @@ def channel_graph(folder):
     return owners, Counter((a, b) for a, b in visits if a != b and a in owners and b in owners)
 
 
-def test_influence_rank(spark, awkward):
+def test_influence_rank(spark, awkward, monkeypatch):
+    monkeypatch.setattr(graphs, "LINKS_PER_BLOCK", 2)
     owners, links = channel_graph(awkward)
     inbound = Counter(target for _, target in links)
     expected = [(node, score, inbound[node]) for node, score in local_page_rank(owners, links).items()]
@@ -69,7 +70,9 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(2).sample(range(300), 300)
     ties = [*itertools.pairwise(chain), *((399, leaf) for leaf in range(300, 399)), (400, 400), (401, 402), (402, 401)]
     found = connected_components(spark.range(404).toDF("node"), table(spark, "one bigint, other bigint", ties))
-    assert_same_rows(found.collect(), [(node, min(group)) for node, group in local_components(range(404), ties).items()])
+    assert_same_rows(
+        found.collect(), [(node, min(group)) for node, group in local_components(range(404), ties).items()]
+    )
 
 
 def memberships(spark, sets):
@@ -80,7 +83,9 @@ def memberships(spark, sets):
 def test_similar_sets(spark, monkeypatch, min_shared, min_jaccard):
     monkeypatch.setattr(joins, "BLOCK_SIZE", 7)
     rng = random.Random(4)
-    sets = {key: {str(int(rng.paretovariate(0.3)) % 400) for _ in range(rng.choice([1, 4, 15, 90]))} for key in range(150)}
+    sets = {
+        key: {str(int(rng.paretovariate(0.3)) % 400) for _ in range(rng.choice([1, 4, 15, 90]))} for key in range(150)
+    }
     expected = [
         (a, b, len(sets[a] & sets[b]), len(sets[a]), len(sets[b]))
         for a, b in itertools.combinations(sets, 2)

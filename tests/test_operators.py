@@ -30,7 +30,9 @@ def many_partitions(spark):
 def lopsided():
     """Rows of group, id and value, most of them in one group and with many equal values."""
     rng = random.Random(3)
-    return [(rng.choice(["big"] * 8 + ["small", None]), number, rng.randrange(12)) for number in rng.sample(range(999), 300)]
+    return [
+        (rng.choice(["big"] * 8 + ["small", None]), number, rng.randrange(12)) for number in rng.sample(range(999), 300)
+    ]
 
 
 def test_rows_are_numbered_across_partitions(spark, many_partitions, lopsided):
@@ -52,7 +54,9 @@ def test_head_is_exact_whatever_the_sample(spark, many_partitions, monkeypatch,
 
 
 def test_running_totals(spark, many_partitions, lopsided):
-    totals = ordering.running_totals(table(spark, "g string, id int, v int", lopsided), ["g"], ["id"], {"v": F.col("v")})
+    totals = ordering.running_totals(
+        table(spark, "g string, id int, v int", lopsided), ["g"], ["id"], {"v": F.col("v")}
+    )
     expected = [
         (group, key, value, *(sum(v for g, k, v in lopsided if g == group and k <= bound) for bound in (key, 999)))
         for group, key, value in lopsided
@@ -62,7 +66,9 @@ def test_running_totals(spark, many_partitions, lopsided):
 
 def test_order_statistics(spark, many_partitions, lopsided):
     rows = table(spark, "g string, id int, v int", [*lopsided, ("big", -1, None)])
-    found = ordering.order_statistics(rows, ["g"], "v", {"third": lambda size: F.ceil(size / 3), "last": lambda size: size})
+    found = ordering.order_statistics(
+        rows, ["g"], "v", {"third": lambda size: F.ceil(size / 3), "last": lambda size: size}
+    )
     values = {group: sorted(v for g, _, v in lopsided if g == group) for group in ("big", "small", None)}
     assert_same_rows(found.collect(), [(group, v[(len(v) + 2) // 3 - 1], v[-1]) for group, v in values.items()])
 
@@ -73,7 +79,9 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
 
 
 def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark):
-    rows = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 500) as k", "sha(string(id)) as v")
+    rows = spark.range(0, 90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id % 500) as k", "sha(string(id)) as v"
+    )
     grouped = spark.range(5_000).groupBy((F.col("id") % 500).alias("k")).count()
     as_if_huge = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -133,13 +141,17 @@ def test_surrogate_keys_go_on_from_the_last_and_spare_known_rows(spark, many_par
 
 
 DELIVERIES = st.dictionaries(
-    st.tuples(st.sampled_from(["a", "b", "UNKNOWN"]), st.sampled_from([JAN, FEB, MAR])), st.sampled_from(["x", "X", None])
+    st.tuples(st.sampled_from(["a", "b", "UNKNOWN"]), st.sampled_from([JAN, FEB, MAR])), st.sampled_from(
+        ["x", "X", None]
+    )
 )
 
 
 def merged_both_ways(spark, dimension, deliveries):
     """The dimension after one merge of all batches, having checked it against one merge per batch and a repeat."""
-    rows = table(spark, "id string, batch_at timestamp_ntz, name string", [(*key, name) for key, name in deliveries.items()])
+    rows = table(
+        spark, "id string, batch_at timestamp_ntz, name string", [(*key, name) for key, name in deliveries.items()]
+    )
     stepwise = empty = dimension.unknown_member(spark).limit(0)
     for month in (1, 2, 3, 3):
         last_key = max([0, *(row.sk for row in stepwise.collect())])
@@ -151,7 +163,9 @@ def merged_both_ways(spark, dimension, deliveries):
 
 
 @given(DELIVERIES)
-@example({("a", JAN): "x", ("a", FEB): None, ("a", MAR): "x", ("UNKNOWN", FEB): "x", ("b", JAN): None, ("b", MAR): None})
+@example(
+    {("a", JAN): "x", ("a", FEB): None, ("a", MAR): "x", ("UNKNOWN", FEB): "x", ("b", JAN): None, ("b", MAR): None}
+)
 def test_versions_are_seamless_however_batches_are_grouped(spark, deliveries):
     versions = merged_both_ways(spark, VersionedDimension("sk", "id", {"name": "?"}), deliveries)
     for key in {row.id for row in versions}:

@@ -81,7 +81,9 @@ def test_values_survive_the_database_and_a_second_publish(spark):
     ]
     database = Database.embedded(spark)
     for _ in range(2):
-        database.replace("sample", table(spark, "id bigint, text string, sum decimal(15,2), at timestamp_ntz, on boolean", rows))
+        database.replace(
+            "sample", table(spark, "id bigint, text string, sum decimal(15,2), at timestamp_ntz, on boolean", rows)
+        )
     read_back = database.read(spark, "sample", key="id", last_key=100)
     assert read_back.rdd.getNumPartitions() == database.connections
     assert_same_rows(read_back.collect(), rows)

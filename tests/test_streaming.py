@@ -130,7 +130,9 @@ def test_comment_streams(awkward, feed_in_pieces, job, cut, output, definition):
 
 
 def test_pairs_are_found_whichever_side_comes_first(awkward, feed_in_pieces):
-    store = feed_in_pieces(comments.pair_with_video_scrapes, in_any_order, tables.FEED_LOG[COMMENTS], tables.FEED_LOG[VIDEOS])
+    store = feed_in_pieces(
+        comments.pair_with_video_scrapes, in_any_order, tables.FEED_LOG[COMMENTS], tables.FEED_LOG[VIDEOS]
+    )
     assert_as_defined(store.read(comments.SCRAPE_PAIRS), awkward, "stream_comment_video_join")
 
 

@@ -103,7 +103,9 @@ def test_a_retry_does_not_repeat_finished_layers(retried):
 
 def test_runs_and_errors_are_recorded(loaded):
     records = run_records(loaded).drop("job_name", "start_time", "end_time", "duration_seconds")
-    assert_same_rows(records.collect(), [("b1", INITIAL, "success", 7, 7, 0, 0), ("b2", INCREMENTAL, "success", 10, 5, 2, 5)])
+    assert_same_rows(
+        records.collect(), [("b1", INITIAL, "success", 7, 7, 0, 0), ("b2", INCREMENTAL, "success", 10, 5, 2, 5)]
+    )
     (error,) = run_errors(loaded).collect()
     assert (error.run_id, error.error_message) == ("b2", "division by zero")
     assert "load_gold" in error.stack_trace
@@ -117,7 +119,9 @@ def test_dimensions_and_facts(loaded):
     )
     facts = loaded.read(tables.FACT_VIDEO_STATS)
     assert_same_rows(
-        facts.select("batch_id", "video_id", "channel_sk", "comments_count", "engagement_rate", "virtual_revenue").collect(),
+        facts.select(
+            "batch_id", "video_id", "channel_sk", "comments_count", "engagement_rate", "virtual_revenue"
+        ).collect(),
         [
             ("b1", "v1", 1, 2, Decimal("0.1120"), Decimal("2.00")),
             ("b1", "v2", 1, 0, None, Decimal("0.00")),
@@ -133,7 +137,10 @@ def test_marts(loaded):
             ("A", "Zeta", 2, 2000, 155, 10, 3, Decimal("4.00"), Decimal("0.0815")),
             ("UNKNOWN", "Unknown Channel", 1, 32, 1, 0, 0, Decimal("0.06"), Decimal("0.0313")),
         ],
-        tables.CATEGORY_MART: [("Music", 2, 2000, 155, Decimal(50), "One HD"), ("UNKNOWN", 1, 32, 1, Decimal(30), "N/A")],
+        tables.CATEGORY_MART: [
+            ("Music", 2, 2000, 155, Decimal(50), "One HD"),
+            ("UNKNOWN", 1, 32, 1, Decimal(30), "N/A"),
+        ],
         tables.KPI_MART: [(1, 3, 3, 2032, 156, 3, Decimal("4.06"), Decimal("0.0832"))],
     }
     for table, rows in expected.items():
@@ -188,8 +195,8 @@ def test_the_star_of_awkward_feeds_is_sound(spark, awkward):
 
 def test_repeating_each_task_changes_nothing_and_a_reset_clears_all(spark, deliveries, store, tmp_path, capsys):
     def contents():
-        reopened = TableStore(spark, store.root)
-        return [sorted(map(str, reopened.read(table).drop("fact_key", "rejected_id").collect())) for table in tables.WAREHOUSE]
+        stored = map(TableStore(spark, store.root).read, tables.WAREHOUSE)
+        return [sorted(map(str, rows.collect())) for rows in stored]
 
     chain = ["chain", "--warehouse", store.root, "--dumps", f"{deliveries}/b2", "--full", "--batch-id", "b", "--task"]
     for task in ("seed", "bronze", "silver", "gold"):
@@ -202,7 +209,9 @@ def test_repeating_each_task_changes_nothing_and_a_reset_clears_all(spark, deliv
 
     cli.main(["load", "--warehouse", store.root, "--delivery", str(tmp_path), "--reset"])
     reopened = TableStore(spark, store.root)
-    sizes = dict(row_counts({table.name: reopened.read(table) for table in tables.WAREHOUSE}).where("row_count > 0").collect())
+    sizes = dict(
+        row_counts({table.name: reopened.read(table) for table in tables.WAREHOUSE}).where("row_count > 0").collect()
+    )
     assert sizes == {"dim_channels": 1, "dim_videos": 1, "mart_kpi_summary": 1, "dq_rule_summary": 13}
     cli.main(["status", "--warehouse", store.root])
     assert capsys.readouterr().out.count("success") == 1
@@ -212,8 +221,9 @@ def test_a_backlog_split_anywhere_ends_as_defined(spark, awkward, store):
     history = History.read(spark, awkward)
     for known in (1, 3, 4, 4):
         run_backlog(store, history.raw, history.batches[:known], csv_copies=False)
+    checked_below = ["fact_key", "effective_start", "effective_end"]
     for table in (*tables.SILVER.values(), *tables.GOLD, tables.RULE_RESULTS):
-        assert_as_defined(store.read(table), awkward, table.name, ignore=["fact_key", "effective_start", "effective_end"])
+        assert_as_defined(store.read(table), awkward, table.name, ignore=checked_below)
     assert_as_defined(store.read(tables.DIM_CHANNELS), awkward, "channel_versions", ignore=["loaded_at"])
     assert_as_defined(History.from_store(store).snapshots, awkward, "video_snapshots", ignore=["channel_sk"])
     keys = [row.fact_key for row in store.read(tables.FACT_VIDEO_STATS).collect()]

@@ -122,11 +122,11 @@ class Feed:
         delivered = (f"raw_{field.name} as {field.source}" for field in self.fields)
         return self.normalize(rejected_rows(checked).selectExpr(*delivered, *LINEAGE, "reject_reason"))
 
-    def quarantine(self, checked: DataFrame) -> DataFrame:
-        """The rejected rows in a shape that all feeds share, each serialized as JSON with its lineage."""
+    def quarantine(self, rejects: DataFrame) -> DataFrame:
+        """The rows of :meth:`rejects` in a shape that all feeds share, each serialized as JSON with its lineage."""
         payload = F.struct(*self.sources, "row_no", "batch_id", "source_file", "loaded_at")
         as_json = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-        return self.rejects(checked).select(
+        return rejects.select(
             F.lit(self.audit_name).alias("source_table"),
             "row_no",
             "batch_at",

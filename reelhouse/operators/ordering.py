@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from reelhouse.session import checkpoint
@@ -43,9 +43,13 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> Numbered:
     numbers its own rows and is shifted by the sizes of those before it; only the sizes are collected.
     """
     marks = {"_range": F.spark_partition_id(), "_tick": F.monotonically_increasing_id()}
-    ranged = checkpoint(rows.orderBy(*order).withColumns(marks))
-    extents = sorted(ranged.groupBy("_range").agg(F.min("_tick"), F.count("*")).collect())
-    shifts, total = [0] * (extents[-1][0] + 1 if extents else 1), 0
+    extent = [F.expr("coalesce(min(_tick), 0) as first_tick"), F.expr("count(*) as size")]
+    whole = Observation()
+    in_order = rows.orderBy(*order).withColumns(marks)
+    ranged = checkpoint(in_order.observe(whole, F.expr("coalesce(max(_range), 0) as last_range"), *extent))
+    overall = tuple(whole.get.values())
+    extents = [overall] if overall[0] == 0 else sorted(ranged.groupBy("_range").agg(*extent).collect())
+    shifts, total = [0] * (overall[0] + 1), 0
     for index, first_tick, size in extents:
         shifts[index] = total + 1 - first_tick
         total += size

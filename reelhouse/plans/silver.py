@@ -29,21 +29,25 @@ class RunCounters(NamedTuple):
 
 
 def load_silver(store: TableStore, batches: Sequence[Batch], run_id: str, csv_copies: bool = True) -> RunCounters:
-    """Take ``batches`` from the raw to the validated layer. Failed rules are logged and never stop the load."""
+    """Take ``batches`` from the raw to the validated layer. Failed rules are logged and never stop the load.
+
+    With ``csv_copies``, each feed's clean and rejected rows are also written as CSV, for the batches that have any.
+    """
     spark, ids = store.spark, batch_ids(batches)
     with store.publishing() as draft:
         claim(draft, Layer.SILVER, batches)
         sizes = map_concurrently(spark, partial(_check_feed, draft, ids), FEEDS)
         checked = {feed: draft.read(CHECKED[feed], ids) for feed in FEEDS}
+        rejects = {feed: feed.rejects(rows) for feed, rows in checked.items()}
         merges = [partial(_upsert_feed, draft, batches, feed) for feed in FEEDS]
         records = [
-            partial(write_quarantine, draft, checked, F.lit(run_id), ids),
+            partial(write_quarantine, draft, rejects, F.lit(run_id), ids),
             partial(write_rule_results, draft, checked, batch_table(spark, batches), F.lit(run_id), ids),
         ]
         if csv_copies:
             for feed, rows in checked.items():
                 records.append(partial(draft.write_parts, CLEAN_CSV[feed], valid_rows(rows), ids))
-                records.append(partial(write_rejects_csv, draft, feed, rows, ids))
+                records.append(partial(draft.write_parts, REJECTS_CSV[feed], rejects[feed], ids))
         new_keys = sum(run_concurrently(spark, *merges, *records)[: len(merges)])
         processed, rejected = map(sum, zip(*sizes.values(), strict=True))
         counters = RunCounters(processed, processed - rejected, processed - rejected - new_keys, rejected)
@@ -70,20 +74,15 @@ def validated_after(tables: Tables, feed: Feed, batch: Batch) -> DataFrame:
 
 
 def write_quarantine(
-    draft: Draft, checked: Mapping[Feed, DataFrame], run_id: Column, replacing: Collection[str] = ()
+    draft: Draft, rejects: Mapping[Feed, DataFrame], run_id: Column, replacing: Collection[str] = ()
 ) -> None:
     """Add the rejected rows of all feeds to the quarantine table, under new ids."""
-    rejected = stack(feed.quarantine(rows) for feed, rows in checked.items()).withColumn("run_id", run_id)
+    rejected = stack(feed.quarantine(rows) for feed, rows in rejects.items()).withColumn("run_id", run_id)
     order = ["batch_at", "source_table", "row_no"]
     numbered = assign_surrogate_keys(rejected, "rejected_id", order, draft.last_key(QUARANTINE, without=replacing))
     draft.write_parts(QUARANTINE, numbered, replacing)
 
 
-def write_rejects_csv(draft: Draft, feed: Feed, checked: DataFrame, replacing: Collection[str] = ()) -> None:
-    """Write a feed's rejected rows with their reasons as CSV; a batch without any gets no file."""
-    draft.write_parts(REJECTS_CSV[feed], feed.rejects(checked), replacing)
-
-
 def write_rule_results(
     draft: Draft, checked: Mapping[Feed, DataFrame], batches: DataFrame, run_id: Column, replacing: Collection[str] = ()
 ) -> None:

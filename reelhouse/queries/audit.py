@@ -9,10 +9,9 @@ from reelhouse.model import runs, star
 from reelhouse.model.batches import batch_id_from_time
 from reelhouse.model.feeds import CHANNELS, COMMENTS, FEEDS, VIDEOS, Feed
 from reelhouse.model.history import History
-from reelhouse.model.tables import ERROR_LOG, QUARANTINE, RULE_RESULTS, RUN_EVENTS, RUN_LEDGER
-from reelhouse.operators.quality import rejected_rows
+from reelhouse.model.tables import ERROR_LOG, QUARANTINE, REJECTS_CSV, RULE_RESULTS, RUN_EVENTS, RUN_LEDGER
 from reelhouse.operators.stacking import stack
-from reelhouse.plans.silver import write_quarantine, write_rejects_csv, write_rule_results
+from reelhouse.plans.silver import write_quarantine, write_rule_results
 from reelhouse.reports import feed_health, star_health
 from reelhouse.session import checkpoint, map_concurrently, run_concurrently
 from reelhouse.sources.parquet import read_input
@@ -22,12 +21,12 @@ from reelhouse.sources.store import TableStore
 def quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
     """Store every rejected raw row, as JSON with its lineage and reasons and as CSV per feed and batch."""
     history, store = History.read(spark, folder), TableStore.scratch(spark)
-    rejected = map_concurrently(spark, lambda feed: checkpoint(rejected_rows(history.checked(feed))), FEEDS)
+    rejects = map_concurrently(spark, lambda feed: checkpoint(feed.rejects(history.checked(feed))), FEEDS)
     with store.publishing() as draft:
         run_concurrently(
             spark,
-            partial(write_quarantine, draft, rejected, run_id=F.col("batch_id")),
-            *(partial(write_rejects_csv, draft, feed, rows) for feed, rows in rejected.items()),
+            partial(write_quarantine, draft, rejects, run_id=F.col("batch_id")),
+            *(partial(draft.write_parts, REJECTS_CSV[feed], rows) for feed, rows in rejects.items()),
         )
     return store.read(QUARANTINE).drop("batch_id", "run_id")
 

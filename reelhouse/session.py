@@ -16,8 +16,9 @@ Result = TypeVar("Result")
 
 _MAX_CONCURRENT_ACTIONS = 12
 
-# The jobs give the same results without these settings; they only make them faster.
+# The jobs give the same results without these settings; they only save time and space.
 RECOMMENDED_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

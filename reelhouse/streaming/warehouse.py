@@ -74,7 +74,8 @@ def _apply_videos(draft: Draft, rows: DataFrame) -> None:
 def _upsert_quarantine(draft: Draft, checked: DataFrame) -> None:
     """A rejected row stays rejected and keeps its id, but may turn out to be a duplicate as well."""
     stored, key = draft.read(QUARANTINE), ["source_table", "batch_at", "row_no"]
-    rejected = VIDEOS.quarantine(checked).withColumns({"run_id": F.col("batch_id"), "rejected_id": F.lit(None)})
+    unnumbered = {"run_id": F.col("batch_id"), "rejected_id": F.lit(None)}
+    rejected = VIDEOS.quarantine(VIDEOS.rejects(checked)).withColumns(unnumbered)
     touched = merged_rows(stored, QUARANTINE.conform(rejected), key, update=["failure_reason"])
     numbered = assign_surrogate_keys(touched, "rejected_id", key, draft.last_key(QUARANTINE))
     draft.replace(QUARANTINE, upsert(stored, numbered, key))

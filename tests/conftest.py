@@ -15,12 +15,11 @@ settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     """A zone with daylight saving time exposes any result that depends on the session's zone."""
     session = build_session(
         "local[*]",
         {
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",

@@ -61,8 +61,10 @@ def test_a_second_writer_cannot_overwrite_a_release(spark, store):
         write(stale, [(2, "b")])
 
 
-def test_scratch_lies_in_the_configured_folder(spark):
-    assert session.scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
+def test_scratch_lies_in_the_configured_folder():
+    cluster = Mock(conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert session.scratch_folder(cluster, "rows").startswith("hdfs:///shared/rows-")
+    cluster.sparkContext.setCheckpointDir.assert_not_called()
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

@@ -21,8 +21,9 @@ from reelhouse.plans import gold
 from reelhouse.plans.chain import Trigger, run_chain, seed_task
 from reelhouse.plans.progress import Layer, LoadOrderError, claim
 from reelhouse.plans.run_log import run_errors, run_records
-from reelhouse.plans.warehouse import run_backlog, run_load
+from reelhouse.plans.warehouse import reload_batch, run_backlog, run_load
 from reelhouse.queries import audit, star
+from reelhouse.reports.loads import channel_footprints, compare_fact_loads, load_outcomes
 from reelhouse.reports.star_health import star_violations
 from reelhouse.sources.store import TableStore
 from tests.awkward import BATCH_TIMES
@@ -111,6 +112,40 @@ def test_runs_and_errors_are_recorded(loaded):
     assert "load_gold" in error.stack_trace
 
 
+def test_an_old_batch_is_refused_before_anything_is_written(spark, store, deliveries):
+    with store.publishing() as draft:
+        for layer in (Layer.BRONZE, Layer.SILVER):
+            claim(draft, layer, [SECOND])
+    with pytest.raises(LoadOrderError):
+        run_load(store, f"{deliveries}/b1", FIRST, INCREMENTAL)
+    assert store.parts(tables.BRONZE[VIDEOS]) == []
+
+
+def test_reloading_the_newest_batch_counts_its_late_comments_and_spares_earlier_facts(spark, awkward, store):
+    history = History.read(spark, awkward)
+    last = history.batches[-1]
+    on_time = history.raw[COMMENTS].where(f"batch_id != '{last.id}'")
+    run_backlog(store, {**history.raw, COMMENTS: on_time}, history.batches, csv_copies=False)
+    before = store.pinned()
+    reload_batch(store, history.raw, last, csv_copies=False)
+    facts = tables.FACT_VIDEO_STATS
+    assert_as_defined(store.read(facts), awkward, "fact_video_stats", ignore=["fact_key"])
+    assert store.read(facts).select("fact_key").distinct().count() == store.read(facts).count()
+    earlier = before.parts(facts)[:-1]
+    assert store.folders(facts, earlier) == before.folders(facts, earlier)
+    changed = compare_fact_loads(before.read(facts), store.read(facts)).where("comments_before != comments_after")
+    assert [row.batch_at for row in changed.collect()] == [last.at]
+
+
+def test_load_reports(retried):
+    before, _, _, after = retried
+    outcomes = load_outcomes(run_records(after), {FIRST: before, SECOND: after})
+    figures = outcomes.select("run_id", "records_processed", "total_views", "total_comments")
+    assert_same_rows(figures.collect(), [("b1", 7, 1032, 2), ("b2", 10, 2032, 3)])
+    footprints = channel_footprints(after).select("channel_id", "versions", "fact_rows")
+    assert_same_rows(footprints.collect(), [("A", 2, 3), ("UNKNOWN", 1, 1)])
+
+
 def test_dimensions_and_facts(loaded):
     versions = loaded.read(tables.DIM_CHANNELS).select("channel_sk", "channel_id", "version", "is_current")
     assert_same_rows(

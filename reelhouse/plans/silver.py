@@ -11,10 +11,10 @@ from reelhouse.model.batches import Batch, batch_ids, batch_table
 from reelhouse.model.feeds import FEEDS, Feed
 from reelhouse.model.tables import BRONZE, CHECKED, CLEAN_CSV, QUARANTINE, REJECTS_CSV, RULE_RESULTS, SILVER
 from reelhouse.operators.dimensions import assign_surrogate_keys
-from reelhouse.operators.merge import upsert
 from reelhouse.operators.quality import valid_rows
 from reelhouse.operators.stacking import stack, stack_labeled
 from reelhouse.plans.progress import Layer, claim, loaded_batches
+from reelhouse.plans.upserts import upsert_stored
 from reelhouse.session import map_concurrently, run_concurrently
 from reelhouse.sources.store import Draft, Tables, TableStore
 
@@ -103,9 +103,8 @@ def _upsert_feed(draft: Draft, batches: Sequence[Batch], feed: Feed) -> int:
     """Merge a feed's valid rows into its table, and tell how many keys were new."""
     if not draft.folders(CHECKED[feed], batch_ids(batches)):
         return 0
-    table, staged = SILVER[feed], staged_rows(draft, feed, batches)
+    staged, keys = staged_rows(draft, feed, batches), Observation()
     newest = staged if len(batches) == 1 else feed.current(staged)
-    sizes = draft.progress.setdefault("sizes", {})
-    size_before = sizes.get(table.name, 0)
-    sizes[table.name] = draft.replace(table, upsert(draft.read(table), newest, [feed.key]))
-    return sizes[table.name] - size_before
+    counted = newest.observe(keys, F.count("*").alias("n"))
+    known = upsert_stored(draft, SILVER[feed], counted, [feed.key], touched=staged)
+    return keys.get["n"] - known

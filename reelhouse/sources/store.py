@@ -137,12 +137,16 @@ class Draft(Tables):
         # Spark sorts the rows by their part unless it can see that there is only one.
         part_name = F.lit(*replacing) if len(replacing) == 1 else F.expr(table.part)
         written = self._write(table, rows, part_name)
-        for part in replacing:
-            self._release.folders.get(table.name, {}).pop(part, None)
+        self.drop_parts(table, replacing)
         for name in filesystem.list_names(self.spark, f"{self._tables}/{written.folder}", f"{_PART_FOLDER}=*"):
             self._enlist(table, name.partition("=")[2], f"{written.folder}/{name}", written.last_key)
         return written.size
 
+    def drop_parts(self, table: Table, parts: Collection[str]) -> None:
+        """Leave these parts out of the table from this release on."""
+        for part in parts:
+            self._release.folders.get(table.name, {}).pop(part, None)
+
     def _write(self, table: Table, rows: DataFrame, part_name: Column | None = None) -> _Written:
         folder = f"{table.name}/{self._release.number:06d}-{uuid.uuid4().hex[:12]}"
         measured = Observation()
@@ -224,6 +228,11 @@ class TableStore(Tables):
         self._release = release
 
 
+def week_of(column: str) -> str:
+    """The ``part`` of a table that is stored by the week of a time column."""
+    return f"string(date_sub(date({column}), weekday(date({column}))))"
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)

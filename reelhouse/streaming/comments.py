@@ -19,24 +19,19 @@ from reelhouse.operators.joins import lookup
 from reelhouse.operators.merge import upsert
 from reelhouse.operators.stacking import stack, stack_labeled
 from reelhouse.session import materialize, run_concurrently
-from reelhouse.sources.store import Draft, Table, TableStore
+from reelhouse.sources.store import Draft, Table, TableStore, week_of
 from reelhouse.streaming.runner import maintain
 
-
-def _week_of(column: str) -> str:
-    return f"string(date_sub(date({column}), weekday(date({column}))))"
-
-
 OBSERVATIONS = Table(
-    "comment_observations", "comment_id string, video_id string, grab_date timestamp_ntz", part=_week_of("grab_date")
+    "comment_observations", "comment_id string, video_id string, grab_date timestamp_ntz", part=week_of("grab_date")
 )
 DAILY_COUNTS = Table(
     "comment_daily_counts",
     "video_id string, window_start timestamp_ntz, deliveries bigint, max_likes bigint",
-    part=_week_of("window_start"),
+    part=week_of("window_start"),
 )
 SCRAPES = Table(
-    "scrapes", "side string, row_no bigint, video_id string, grab_date timestamp_ntz", part=_week_of("grab_date")
+    "scrapes", "side string, row_no bigint, video_id string, grab_date timestamp_ntz", part=week_of("grab_date")
 )
 SCRAPE_PAIRS = Table(
     "comment_video_pairs",

@@ -5,14 +5,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.model.runs import run_board
 from reelhouse.operators.joins import children_of
-from reelhouse.operators.merge import upsert
-from reelhouse.sources.store import Draft, Table, TableStore
+from reelhouse.plans.upserts import upsert_stored
+from reelhouse.sources.store import Draft, Table, TableStore, week_of
 from reelhouse.streaming.runner import maintain
 
 SEEN_EVENTS = Table("run_events_seen", "event_id bigint, run_id string, event_type string, event_at timestamp_ntz")
 RUN_BOARD = Table(
     "run_board",
     "run_id string, status string, start_time timestamp_ntz, end_time timestamp_ntz, attempts bigint, failures bigint",
+    part=week_of("start_time"),
 )
 
 
@@ -26,4 +27,4 @@ def _apply_events(draft: Draft, rows: DataFrame) -> None:
     earlier = draft.read(SEEN_EVENTS)
     arrived = draft.append(SEEN_EVENTS, rows)
     board = run_board(arrived.unionByName(children_of(earlier, "run_id", arrived, "run_id")))
-    draft.replace(RUN_BOARD, upsert(draft.read(RUN_BOARD), board, ["run_id"]))
+    upsert_stored(draft, RUN_BOARD, board, ["run_id"], touched=arrived.select("run_id").distinct())

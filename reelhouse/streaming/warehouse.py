@@ -14,12 +14,13 @@ from reelhouse.model.history import History
 from reelhouse.model.tables import BRONZE, DIM_CHANNELS, QUARANTINE, SILVER
 from reelhouse.operators.dimensions import assign_surrogate_keys
 from reelhouse.operators.joins import children_of
-from reelhouse.operators.merge import merged_rows, replace_keys, upsert
+from reelhouse.operators.merge import merged_rows
 from reelhouse.operators.quality import valid_rows
 from reelhouse.operators.stacking import stack_labeled
 from reelhouse.plans.file_ingest import ingest_files
 from reelhouse.plans.gold import merge_dimension
 from reelhouse.plans.progress import LoadOrderError
+from reelhouse.plans.upserts import upsert_stored
 from reelhouse.plans.warehouse import run_backlog
 from reelhouse.session import materialize, run_concurrently
 from reelhouse.sources.store import Draft, TableStore
@@ -66,9 +67,12 @@ def _apply_videos(draft: Draft, rows: DataFrame) -> None:
     earlier = draft.read(raw).withColumn(key, clean_and_cut(F.col("id")))
     arrived = draft.append(raw, rows).withColumn(key, clean_and_cut(F.col("id")))
     checked = materialize(VIDEOS.check(arrived.unionByName(children_of(earlier, key, arrived, key))))
-    touched = arrived.select(key).distinct()
-    current = replace_keys(draft.read(table), touched, VIDEOS.current(valid_rows(checked)), [key])
-    run_concurrently(draft.spark, partial(draft.replace, table, current), partial(_upsert_quarantine, draft, checked))
+    current, touched = VIDEOS.current(valid_rows(checked)), arrived.select(key).distinct()
+    run_concurrently(
+        draft.spark,
+        partial(upsert_stored, draft, table, current, [key], touched=touched),
+        partial(_upsert_quarantine, draft, checked),
+    )
 
 
 def _upsert_quarantine(draft: Draft, checked: DataFrame) -> None:
@@ -78,7 +82,7 @@ def _upsert_quarantine(draft: Draft, checked: DataFrame) -> None:
     rejected = VIDEOS.quarantine(VIDEOS.rejects(checked)).withColumns(unnumbered)
     touched = merged_rows(stored, QUARANTINE.conform(rejected), key, update=["failure_reason"])
     numbered = assign_surrogate_keys(touched, "rejected_id", key, draft.last_key(QUARANTINE))
-    draft.replace(QUARANTINE, upsert(stored, numbered, key))
+    upsert_stored(draft, QUARANTINE, numbered, key)
 
 
 def _apply_channels(draft: Draft, rows: DataFrame) -> None:
@@ -88,6 +92,6 @@ def _apply_channels(draft: Draft, rows: DataFrame) -> None:
     fresh = materialize(CHANNELS.stage(rows).join(stored, [key, "batch_at"], "left_anti"), draft.spark)
     run_concurrently(
         draft.spark,
-        partial(draft.replace, table, upsert(stored, CHANNELS.current(fresh), [key])),
+        partial(upsert_stored, draft, table, CHANNELS.current(fresh), [key]),
         partial(merge_dimension, draft, DIM_CHANNELS, fresh),
     )

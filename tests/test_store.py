@@ -9,6 +9,7 @@ import pytest
 
 from reelhouse import session
 from reelhouse.functions.times import END_OF_TIME, START_OF_TIME
+from reelhouse.plans.upserts import upsert_stored
 from reelhouse.sources.jdbc import Database
 from reelhouse.sources.store import Table, TableStore
 from tests.support import assert_same_rows, table
@@ -32,6 +33,17 @@ def test_a_part_is_replaced_alone_even_by_nothing(spark, store):
     assert reopened.last_key(ITEMS) == 9
 
 
+def test_an_upsert_rewrites_only_the_parts_that_hold_its_keys(spark, store):
+    write(store, [(1, "a"), (2, "b"), (3, "b"), (4, "c")])
+    untouched = store.folders(ITEMS, ["a"])
+    batch, touched = table(spark, ITEMS.ddl, [(2, "d"), (5, "d")]), table(spark, "id bigint", [(2,), (4,), (5,)])
+    for _ in range(2):
+        with store.publishing() as draft:
+            assert upsert_stored(draft, ITEMS, batch, ["id"], touched=touched) == 2
+        assert_same_rows(store.read(ITEMS).collect(), [(1, "a"), (2, "d"), (3, "b"), (5, "d")])
+        assert (store.parts(ITEMS), store.folders(ITEMS, ["a"])) == (["a", "b", "d"], untouched)
+
+
 def test_a_failed_release_is_invisible(spark, store):
     write(store, [(1, "a")])
     with pytest.raises(ZeroDivisionError), store.publishing() as draft:

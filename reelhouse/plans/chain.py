@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from reelhouse.model.batches import INITIAL, Batch
 from reelhouse.plans.progress import Layer
-from reelhouse.plans.seeding import SUBSET_SIZE, seed_sources
+from reelhouse.plans.seeding import SUBSET_SIZE, dumps_fingerprint, seed_sources
 from reelhouse.plans.warehouse import run_load
 from reelhouse.sources.store import TableStore
 
@@ -39,9 +39,15 @@ Task = Callable[[SparkSession, Trigger], None]
 
 
 def seed_task(spark: SparkSession, trigger: Trigger) -> None:
-    """Cut the dumps into deliveries. They are kept beside the warehouse's tables and outlast its resets."""
-    with _seeds(spark, trigger).publishing() as draft:
-        draft.progress["folder"] = uuid.uuid4().hex
+    """Cut the dumps into deliveries, unless that was done for the same files and size.
+
+    The deliveries are kept beside the warehouse's tables and outlast its resets.
+    """
+    seeds, origin = _seeds(spark, trigger), [dumps_fingerprint(spark, trigger.dumps_folder), trigger.size]
+    if seeds.progress.get("origin") == origin:
+        return
+    with seeds.publishing() as draft:
+        draft.progress.update(origin=origin, folder=uuid.uuid4().hex)
         seed_sources(spark, trigger.dumps_folder, f"{draft.root}/{draft.progress['folder']}", trigger.size)
 
 

@@ -65,7 +65,7 @@ def _apply_videos(draft: Draft, rows: DataFrame) -> None:
     """Judge the touched videos anew from all their raw rows: a late row can take a key from one already accepted."""
     raw, table, key = BRONZE[VIDEOS], SILVER[VIDEOS], VIDEOS.key
     earlier = draft.read(raw).withColumn(key, clean_and_cut(F.col("id")))
-    arrived = draft.append(raw, rows).withColumn(key, clean_and_cut(F.col("id")))
+    arrived = draft.append(raw, VIDEOS.normalize(rows)).withColumn(key, clean_and_cut(F.col("id")))
     checked = materialize(VIDEOS.check(arrived.unionByName(children_of(earlier, key, arrived, key))))
     current, touched = VIDEOS.current(valid_rows(checked)), arrived.select(key).distinct()
     run_concurrently(
@@ -88,8 +88,7 @@ def _upsert_quarantine(draft: Draft, checked: DataFrame) -> None:
 def _apply_channels(draft: Draft, rows: DataFrame) -> None:
     """The validated table knows each channel's last batch, which exposes duplicates across micro-batches."""
     table, key = SILVER[CHANNELS], CHANNELS.key
-    stored = draft.read(table)
-    fresh = materialize(CHANNELS.stage(rows).join(stored, [key, "batch_at"], "left_anti"), draft.spark)
+    fresh = materialize(CHANNELS.stage(rows), draft.spark).join(draft.read(table), [key, "batch_at"], "left_anti")
     run_concurrently(
         draft.spark,
         partial(upsert_stored, draft, table, CHANNELS.current(fresh), [key]),

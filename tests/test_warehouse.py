@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reelhouse import cli
 from reelhouse.functions.text import NULL_TOKENS
@@ -21,6 +22,7 @@ from reelhouse.plans import gold
 from reelhouse.plans.chain import Trigger, run_chain, seed_task
 from reelhouse.plans.progress import Layer, LoadOrderError, claim
 from reelhouse.plans.run_log import run_errors, run_records
+from reelhouse.plans.seeding import Dump, select_seeds
 from reelhouse.plans.warehouse import reload_batch, run_backlog, run_load
 from reelhouse.queries import audit, star
 from reelhouse.reports.loads import channel_footprints, compare_fact_loads, load_outcomes
@@ -306,6 +308,42 @@ def test_seeding_stops_if_a_dump_is_missing(spark, store, tmp_path):
         seed_task(spark, Trigger(str(tmp_path), store.root, FIRST))
 
 
+def test_dumps_are_seeded_again_only_when_they_change(spark, store, tmp_path):
+    def seeded_folder():
+        seed_task(spark, Trigger(str(tmp_path), store.root, FIRST, size=None))
+        return TableStore(spark, f"{store.root}/seeds").progress["folder"]
+
+    for feed in FEEDS:
+        (tmp_path / feed.file_name).write_text("Id\nA\n")
+    first = seeded_folder()
+    assert seeded_folder() == first
+    (tmp_path / "channels.csv").write_text("Id\nA\nB\n")
+    assert seeded_folder() != first
+
+
+def test_seeding_caps_each_feed_after_dropping_orphans(spark):
+    def dump(feed, size, **values):
+        columns = (f"string({values.get(name, 'null')}) as {name}" for name in feed.sources)
+        return Dump(spark.range(size).toDF("n").selectExpr("n", *columns), ["n"])
+
+    dumps = {
+        CHANNELS: dump(CHANNELS, 30_000, id="n"),
+        VIDEOS: dump(VIDEOS, 1_000, id="n", channelid="20009 - n"),
+        COMMENTS: dump(COMMENTS, 1_000, id="n", videoid="n * 2"),
+    }
+    seeds = select_seeds(dumps, size=90)
+    found = {
+        feed: sorted(rows.groupBy("batch_type").agg(F.min("n"), F.max("n")).collect(), reverse=True)
+        for feed, rows in seeds.items()
+    }
+    # As a binary float, 90 * 0.7 falls just short of 63.
+    assert found == {
+        CHANNELS: [(INITIAL, 0, 13_999), (INCREMENTAL, 14_000, 19_999)],
+        VIDEOS: [(INITIAL, 10, 71), (INCREMENTAL, 72, 99)],
+        COMMENTS: [(INITIAL, 5, 35), (INCREMENTAL, 36, 49)],
+    }
+
+
 def feed_log(folder, feed):
     return {row["row_no"]: row for row in pq.read_table(f"{folder}/{tables.FEED_LOG[feed].name}.parquet").to_pylist()}
 

@@ -13,7 +13,6 @@ names end in ``.txt``, and why they are committed safely on any file system even
 """
 
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 from pyspark import TaskContext
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from reelhouse.llm.addressable_codes import encode, from_sections
 from reelhouse.llm.corpus import IDENTITY, identity, original_id, text_or_empty
 from reelhouse.llm.tasks import SLICE_BYTES, Columns, Slices, map_rows, map_slices, run_heads, split_bytes, tuples
-from reelhouse.llm.tokenizing import ID_BYTES, Encoder
+from reelhouse.llm.tokenizing import ID_BYTES, shared_encoder
 from reelhouse.operators.joins import lookup
 from reelhouse.operators.ordering import running_totals
 
@@ -69,13 +68,12 @@ def write_token_files(
     and rows that share an id are ordered by a hash of their text. An empty corpus gives an empty index.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(vocabulary).read_text(encoding="utf-8"))
+    encoder = shared_encoder(spark, vocabulary, end_id)
 
     def build_files(batches: Slices) -> Iterator[Columns]:
-        encoder, parts, rank = None, [], TaskContext.get().partitionId() << 32
+        parts, rank = [], TaskContext.get().partitionId() << 32
         for batch in batches:
-            encoder = encoder or Encoder(definition.value, end_id)
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = encoder().encode(batch["text"])
             parts.append((batch["id"].to_numpy(), np.diff(bounds), ids))
             if sum(len(part[2]) for part in parts) >= tokens_per_file:
                 yield [[_file_content(rank, parts)]]

@@ -5,12 +5,14 @@ Ids are kept in a binary column, as little-endian unsigned 32-bit integers.
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from reelhouse.llm.corpus import texts
@@ -18,8 +20,8 @@ from reelhouse.llm.tasks import Columns, Slices, joined_bytes, map_slices, split
 
 ID_BYTES = 4
 
-_CACHED_WORDS = 600_000
-_WORDS_PER_CALL = 10_000
+_CACHE_BYTES = 48 << 20
+_WORDS_PER_CALL = 500
 # In UTF-8, every white space character outside ASCII begins with one of these bytes.
 _SPACE_LEAD_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
 _PROBE = "It's  a\ttest of the\n\n word cuts:\nÉté 12 345 , ΣΑΣ 漢字 ́x   y\r\n  end \n"
@@ -44,31 +46,41 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._known: dict[bytes, bytes] = {}
         probe = np.frombuffer(_PROBE.encode(), np.uint8)
-        words = split_bytes(probe, _word_bounds(probe, np.array([0, len(probe)]))).to_pylist()
-        self._by_word = b"".join(self._ask(words)) == b"".join(self._ask([probe.tobytes()]))
+        ends = np.array([0, len(probe)])
+        self._known, whole = (self._entries(split_bytes(probe, cuts)) for cuts in (_word_bounds(probe, ends), ends))
+        self._by_word = b"".join(self._known["ids"].to_pylist()) == whole["ids"][0].as_py()
 
     def encode(self, documents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, each followed by the end id, and the bounds between them."""
         data, bounds = joined_bytes(documents)
         cuts = _word_bounds(data, bounds) if self._by_word else bounds
         words = split_bytes(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        if len(self._known) > _CACHED_WORDS or not self._by_word:
-            self._known.clear()
-        unknown = [word for word in distinct if word not in self._known]
-        self._known.update(zip(unknown, self._ask(unknown), strict=True))
-        encoded = pa.array([self._known[word] for word in distinct], pa.large_binary())
-        id_bytes, word_bounds = joined_bytes(encoded.take(words.indices))
+        places = self._look_up(words.dictionary)
+        id_bytes, word_bounds = joined_bytes(self._known["ids"].take(places).take(words.indices))
         id_bounds = word_bounds[np.searchsorted(cuts, bounds)] // ID_BYTES
         return np.insert(id_bytes.view("<u4"), id_bounds[1:], self._end_id), id_bounds + np.arange(len(bounds))
 
-    def _ask(self, words: list[bytes]) -> Iterator[bytes]:
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode(errors="replace") for word in words[first : first + _WORDS_PER_CALL]]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+    def _look_up(self, distinct: pa.Array) -> np.ndarray:
+        """The row of each word in the cache, to which unknown words are added. A full cache keeps its older half."""
+        if self._known.nbytes > _CACHE_BYTES:
+            self._known = self._known[: len(self._known) // 2]
+        asked = pc.index_in(self._known["word"], distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        unknown = distinct.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(unknown))
+        self._known = pa.concat_batches([self._known, self._entries(unknown)])
+        return places
+
+    def _entries(self, words: pa.Array) -> pa.RecordBatch:
+        ids = []
+        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+            encodings = self._tokenizer.encode_batch_fast(
+                [word.decode(errors="replace") for word in some], add_special_tokens=False
+            )
+            ids += [array("I", encoding.ids).tobytes() for encoding in encodings]
+        return pa.record_batch({"word": words, "ids": pa.array(ids, pa.binary())})
 
 
 def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -82,18 +94,28 @@ def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
-def tokenize(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
-    """One row per input row: ``doc_id`` and its ``ids``, which end with ``end_id``; a null text has only that.
+def shared_encoder(spark: SparkSession, vocabulary: str, end_id: int) -> Callable[[], Encoder]:
+    """A function that gives a task its worker's encoder. The vocabulary file is read here and broadcast.
 
-    The vocabulary file is read where the application runs and broadcast; its size is fixed.
+    A worker keeps its copy of a broadcast from task to task, and with it the encoder and the words that it knows.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(vocabulary).read_text(encoding="utf-8"))
+    shared = spark.sparkContext.broadcast({"definition": Path(vocabulary).read_text(encoding="utf-8")})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"], end_id)
+        return shared.value["encoder"]
+
+    return encoder
+
+
+def tokenize(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
+    """One row per input row: ``doc_id`` and its ``ids``, which end with ``end_id``; a null text has only that."""
+    encoder = shared_encoder(docs.sparkSession, vocabulary, end_id)
 
     def encode(batches: Slices) -> Iterator[Columns]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(definition.value, end_id)
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = encoder().encode(batch["text"])
             yield [batch["doc_id"], split_bytes(ids, bounds * ID_BYTES)]
 
     return map_slices(texts(docs), encode, "doc_id long, ids binary")

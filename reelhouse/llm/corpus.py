@@ -4,10 +4,12 @@ A corpus is a table with an integer ``doc_id`` and a string ``text``. A null tex
 columns are never read, whatever their names, and operators that filter a corpus hand them on unchanged.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.session import default_setting, materialize
+from reelhouse.session import condense, default_setting
 
 IDENTITY = ["id", "variant"]
 # Stands for a null doc_id, which thus sorts before all others.
@@ -53,5 +55,10 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Store ``rows`` in the shared folder, and let Spark drop the shuffle files that led to them."""
-    with default_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        return materialize(rows)
+    return distill(rows.sparkSession, lambda: rows)
+
+
+def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Settle the result of ``build``, and free the tables that it settled on the way."""
+    with default_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        return condense(spark, build)

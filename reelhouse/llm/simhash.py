@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from reelhouse.llm.bit_slices import bits_of, near_pairs, words_of
 from reelhouse.llm.components import connected_components, least_reachable
-from reelhouse.llm.corpus import IDENTITY, NO_ID, identity, original_id, settle, text_or_empty
+from reelhouse.llm.corpus import IDENTITY, NO_ID, distill, identity, original_id, settle, text_or_empty
 from reelhouse.llm.tasks import Columns, Slices, map_rows, map_slices, run_heads
 from reelhouse.operators.joins import lookup
 from reelhouse.operators.ordering import first_per_group
@@ -81,8 +81,12 @@ def _with_leaders(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame
         )
     )
     distinct = settle(prints.groupBy("fingerprint").agg(F.min(F.struct(*IDENTITY)).alias("first")))
-    components = connected_components(link_fingerprints(distinct, radius)).withColumnRenamed("node", "fingerprint")
-    linked = settle(distinct.join(components, "fingerprint"))
+
+    def with_components() -> DataFrame:
+        components = connected_components(link_fingerprints(distinct, radius))
+        return distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
+
+    linked = distill(docs.sparkSession, with_components)
     least = linked.groupBy("component").agg(F.min("first").alias("least"))
     led = distinct.join(lookup(linked.drop("first"), least, ["component"]), "fingerprint", "left")
     return lookup(prints, led.select("fingerprint", F.coalesce("least", "first").alias("leader")), ["fingerprint"])

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.burrows_wheeler import repeated_starts
-from reelhouse.llm.corpus import IDENTITY, identity, original_id, settle, text_or_empty
+from reelhouse.llm.corpus import IDENTITY, distill, identity, original_id, settle, text_or_empty
 from reelhouse.llm.tasks import Columns, Slices, joined_bytes, map_rows, map_slices, run_heads, true_runs, tuples
 from reelhouse.operators.joins import lookup
 from reelhouse.session import spread
@@ -51,7 +51,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, crowd: int = 32) -> D
     whole = docs.select(*identity(), F.lit(0).alias("offset"), text_or_empty().cast("binary").alias("bytes"))
     passages, homed, votes = whole, [], []
     for anchor_length, weight in ((max(1, 2 * min_length // 5), 2), (min_length, 3)):
-        routed = _route(passages, min_length, anchor_length, crowd)
+        routed = distill(docs.sparkSession, partial(_route, passages, min_length, anchor_length, crowd))
         homed.append(routed.where(F.col("home").isNotNull()))
         crowded = routed.where(F.col("home").isNull())
         earliest = crowded.groupBy("bytes").agg(F.min(F.struct(*_PLACE)).alias("place"))

@@ -50,9 +50,10 @@ class Tagger(NamedTuple):
         cell = hidden if cell is None else cell
         # A sigmoid is a shifted tanh of half its argument, so one call serves all four gates.
         scaled = self.gates * np.repeat([0.5, 0.5, 0.5, 1], size).astype(hidden.dtype)[:, None]
+        by_symbol = np.ascontiguousarray(self.embeddings.T)
         for both in np.stack([symbols, symbols[::-1]], axis=1):
             inputs = np.empty((2, width + size, symbols.shape[1]), hidden.dtype)
-            inputs[:, :width], inputs[:, width:] = self.embeddings.take(both, axis=1).swapaxes(0, 1), hidden
+            inputs[:, :width], inputs[:, width:] = by_symbol.take(both, axis=0).swapaxes(1, 2), hidden
             gates = scaled @ inputs
             np.tanh(gates, out=gates)
             gates[:, : 3 * size] += 1

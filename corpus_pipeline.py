@@ -3,10 +3,12 @@
 Every stage takes the session, the documents that the stage before kept, and the folder of the input tables.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.corpus import read_table, settle
+from reelhouse.llm.corpus import distill, read_table
 from reelhouse.llm.decontamination import drop_contaminated
 from reelhouse.llm.packing import pack_documents
 from reelhouse.llm.pii import fit_pii_tagger, redact_pii
@@ -58,5 +60,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        docs = distill(spark, partial(stage, spark, docs, sf_dir))
     return docs

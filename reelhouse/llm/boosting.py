@@ -46,9 +46,10 @@ def fit_boosted_trees(
         errors, curvatures = labels - predicted, predicted * (1 - predicted)
         chances = np.minimum(1, np.abs(errors) * examples_per_tree / max(np.abs(errors).sum(), 1e-9))
         drawn = np.flatnonzero(random.random(len(labels)) < chances)
-        tests = _choose_tests(columns[:, drawn], errors[drawn] / chances[drawn], curvatures[drawn] / chances[drawn], depth)
+        tests = _choose_tests(columns[:, drawn], *np.array([errors, curvatures])[:, drawn] / chances[drawn], depth)
         leaf = _leaf_numbers(columns, *tests)
-        values = learning_rate * np.bincount(leaf, errors, 2**depth) / (np.bincount(leaf, curvatures, 2**depth) + _RIDGE)
+        error, curvature = (np.bincount(leaf, terms, 2**depth) for terms in (errors, curvatures))
+        values = learning_rate * error / (curvature + _RIDGE)
         fitted.append((*tests, np.clip(values, -2, 2).astype(np.float32)))
         scores += fitted[-1][2][leaf]
     return BoostedTrees(*map(np.array, zip(*fitted, strict=True)))

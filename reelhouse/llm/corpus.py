@@ -35,7 +35,8 @@ def texts(docs: DataFrame) -> DataFrame:
 
 def identity() -> list[Column]:
     """The non-null columns :data:`IDENTITY`: the id, and a hash that tells apart the texts under one id."""
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.hash(text_or_empty()).alias("variant")]
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    return [doc_id.alias("id"), F.hash(text_or_empty()).alias("variant")]
 
 
 def original_id() -> Column:

@@ -120,7 +120,8 @@ def _overlaps(
         hits, item_words = _with_seeds(corpus, rule).join(F.broadcast(index), "seed"), F.broadcast(item_words)
     else:
         matched = lookup(_with_seeds(corpus, rule).drop("words"), index, ["seed"])
-        listed = matched.groupBy(*IDENTITY).agg(F.collect_set(F.struct("position", "item", "item_position")).alias("at"))
+        places = F.collect_set(F.struct("position", "item", "item_position"))
+        listed = matched.groupBy(*IDENTITY).agg(places.alias("at"))
         hits = lookup(corpus, listed, IDENTITY).select(*IDENTITY, "words", F.inline("at"))
 
     # A window that holds the whole seed starts at most this many words before it.

@@ -66,7 +66,8 @@ def weak_examples(docs: DataFrame, max_documents: int = 1_000, excerpts_per_docu
         found = list(shaped_spans(text))
         for number in range(excerpts_per_document if text else 0):
             on_match = number < min(len(found), excerpts_per_document // 4)
-            excerpt, spans = _excerpt(text, found, random.choice(found).start if on_match else random.randrange(len(text)))
+            middle = random.choice(found).start if on_match else random.randrange(len(text))
+            excerpt, spans = _excerpt(text, found, middle)
             if not spans and random.random() < 0.85:
                 excerpt, spans = _with_values(excerpt, words, random)
             yield excerpt, spans

@@ -93,7 +93,8 @@ def _repeat_words(words: Column) -> Column:
     starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
     hashes = F.transform(starts, lambda at: F.xxhash64(*(words[at + step] for step in range(REPEAT_WINDOW))))
     windows = F.transform(
-        starts, lambda at: F.struct(F.array_join(F.slice(words, at + 1, REPEAT_WINDOW), " ").alias("text"), at.alias("at"))
+        starts,
+        lambda at: F.struct(F.array_join(F.slice(words, at + 1, REPEAT_WINDOW), " ").alias("text"), at.alias("at")),
     )
 
     def repeated_starts(ordered: Column) -> Column:

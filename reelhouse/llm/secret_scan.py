@@ -81,7 +81,7 @@ def find_secrets(
             lambda found: F.struct(
                 found["start"].alias("start"),
                 F.lit(rank).alias("rank"),
-                F.struct(F.lit(kind).alias("kind"), *(found[edge].alias(edge) for edge in ("start", "end"))).alias("span"),
+                F.struct(F.lit(kind).alias("kind"), found.start.alias("start"), found.end.alias("end")).alias("span"),
             ),
         )
 

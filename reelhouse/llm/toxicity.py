@@ -68,7 +68,8 @@ def fit_toxicity(
     labelled = settle(texts(docs).join(F.broadcast(sample), "doc_id"))
     examples = settle(_without_copies(labelled).select("text", "toxic", F.pmod(F.hash("text"), F.lit(FOLDS))))
     tokens, counts, totals = _count_candidates(examples, max_tokens)
-    lexicons = [_lexicon(tokens, counts.sum(1) - counts[:, fold], totals.sum(0) - totals[fold]) for fold in range(FOLDS)]
+    all_counts, all_totals = counts.sum(1), totals.sum(0)
+    lexicons = [_lexicon(tokens, all_counts - counts[:, fold], all_totals - totals[fold]) for fold in range(FOLDS)]
     without_fold = docs.sparkSession.sparkContext.broadcast([tuple(lexicon) for lexicon in lexicons])
 
     def trial(text: str, toxic: bool, fold: int) -> Iterator[tuple]:
@@ -80,7 +81,7 @@ def fit_toxicity(
     law = fit_law([score for row in clean for score in row.scores], sum(row.size for row in clean), MIN_LOG_ODDS)
     surprises = np.log1p([law.surprise(row.scores, row.size) for row in trials])
     curve = _fit_logistic(surprises, np.array([row.toxic for row in trials], float))
-    return ToxicityModel(_lexicon(tokens, counts.sum(1), totals.sum(0)), law, *curve)
+    return ToxicityModel(_lexicon(tokens, all_counts, all_totals), law, *curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float = 0.01) -> DataFrame:

@@ -10,7 +10,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from reelhouse.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps, flag_contaminated
 from tests.llm.support import ODD_ROWS, bag, corpus, prose
 
-ITEMS = [(1, prose("a", 13)), (2, prose("b", 40)), (3, prose("c", 9)), (4, prose("d", 7)), (5, None), (None, prose("e", 20))]
+ITEMS = [(1, prose("a", 13)), (2, prose("b", 40)), (3, prose("c", 9)), (4, prose("d", 7))]
+ITEMS += [(5, None), (None, prose("e", 20))]
 
 
 def replaced(text, places):
@@ -41,7 +42,7 @@ def brute_force():
                 differing = (sliding_window_view(ours, width)[:, None] != sliding_window_view(theirs, width)).sum(2)
                 for start, item_start in np.argwhere(differing <= 2 * (width == 13)).tolist():
                     starts.setdefault((doc_id, item_id, start - item_start, width), []).append(start)
-    return bag((doc, item, min(at), max(at) + width, min(at) - shift) for (doc, item, shift, width), at in starts.items())
+    return bag((doc, item, min(at), max(at) + n, min(at) - shift) for (doc, item, shift, n), at in starts.items())
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +58,8 @@ def test_all_overlaps_are_found_with_and_without_a_broadcast(spark, items, max_b
 def test_flags_and_the_filter_agree(spark, items):
     clean = [(1, prose(1, 50)), (2, None), (None, ""), (3, ITEMS[3][1]), (3, ITEMS[3][1])]
     docs = corpus(spark, [*clean, (1, f"{ITEMS[0][1]} {ITEMS[1][1]}")])
-    assert bag(flag_contaminated(docs, items)) == bag([*((doc_id, False, 0, 0) for doc_id, _ in clean), (1, True, 2, 40)])
+    flags = [*((doc_id, False, 0, 0) for doc_id, _ in clean), (1, True, 2, 40)]
+    assert bag(flag_contaminated(docs, items)) == bag(flags)
     assert bag(drop_contaminated(docs, items)) == bag(corpus(spark, clean))
 
 

@@ -50,7 +50,8 @@ def test_the_article_is_found_in_unseen_layouts(model, number):
 
 
 def test_markup_references_and_white_space(model):
-    html = f"<article><h1> A &amp; B&#33; </h1><p><b>un</b>cut\n\t<a href=x>link</a><br>{ONE}<ul><li>x y<li>z w</ul></article>"
+    html = f"<article><h1> A &amp; B&#33; </h1><p><b>un</b>cut\n\t<a href=x>link</a><br>{ONE}"
+    html += "<ul><li>x y<li>z w</ul></article>"
     assert main_texts([html], model) == [f"A & B! uncut link {ONE} x y z w"]
 
 
@@ -67,7 +68,8 @@ def test_an_empty_table(spark):
 
 
 def test_annotations_decide_what_is_learned(spark):
-    rows = [(n, None, f'<article>{prose(n, n)}</article><aside data-main="1">{prose(n, 40 - n)}</aside>') for n in range(1, 40)]
+    form = '<article>{}</article><aside data-main="1">{}</aside>'
+    rows = [(n, None, form.format(prose(n, n), prose(n, 40 - n))) for n in range(1, 40)]
     model = fit_extractor(annotated_nodes(pages(spark, rows)))
     assert main_texts([f"<article>{NOISE}</article><aside>{TWO}</aside>"], model) == [TWO]
 

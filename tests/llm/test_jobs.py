@@ -17,7 +17,8 @@ from tests.llm.support import ODD_ROWS, bag, corpus, prose
 
 def write_tables(spark, folder, rows):
     corpus(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame([(1, prose("item", 30))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    items = spark.createDataFrame([(1, prose("item", 30))], "item_id long, text string")
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -65,7 +66,8 @@ def test_toxicity_on_held_out_sample_documents(spark, data_root):
 
 def test_sample_pages_give_their_articles(spark, data_root):
     folder = str(data_root / "sf0.1")
-    for row in queries.page_main_texts(spark, folder).join(spark.read.parquet(f"{folder}/pages.parquet"), "page_id").collect():
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    for row in queries.page_main_texts(spark, folder).join(pages, "page_id").collect():
         article = re.sub("<[^>]*>", " ", re.search("<article>(.*)</article>", row.html, re.S)[1])
         assert row.text == " ".join(html.unescape(article).split()) and row.n_chars == len(row.text)
 

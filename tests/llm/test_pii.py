@@ -14,6 +14,8 @@ from reelhouse.llm.pii_patterns import Span, verified_spans
 from reelhouse.llm.tagger import PADDING, Tagger, loss_and_gradients, new_tagger, viterbi
 from tests.llm.support import ODD_ROWS, bag, corpus, prose
 
+FRAGMENTS = [*"a@.+- (é7", "1.2", ".0255", ".256", "@b.c", "4111 1111", "1111", "+49"]
+
 
 def plain_spans(text):
     def digits(value):
@@ -28,7 +30,7 @@ def plain_spans(text):
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda value: 16 <= len(digits(value)) <= 19 and luhn(value)),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (pattern, good) in kinds.items() for m in re.finditer(pattern, text) if good(m[0])]
+    return [(kind, *m.span()) for kind, (form, good) in kinds.items() for m in re.finditer(form, text) if good(m[0])]
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +39,7 @@ def tagger(spark):
 
 
 @settings(max_examples=500)
-@given(st.lists(st.sampled_from([*"a@.+- (é7", "1.2", ".0255", ".256", "@b.c", "4111 1111", "1111", "+49"]), max_size=20))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=20))
 def test_patterns_match_their_plain_form(fragments):
     assert verified_spans("".join(fragments)) == plain_spans("".join(fragments))
 
@@ -49,7 +51,8 @@ def test_huge_runs_take_linear_time():
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     small = Tagger(*(weights + random.normal(0, 0.3, weights.shape) for weights in new_tagger(2, random, 3, 2)))
-    batch = random.integers(4, size=(5, 2)), np.array([[0, 4], [1, 0], [2, 3], [2, 4], [0, 1]]), random.normal(size=(2, 3, 2))
+    tags = np.array([[0, 4], [1, 0], [2, 3], [2, 4], [0, 1]])
+    batch = random.integers(4, size=(5, 2)), tags, random.normal(size=(2, 3, 2))
     loss, gradients, _ = loss_and_gradients(small, *batch)
     for name, weights, gradient in zip(Tagger._fields, small, gradients, strict=True):
         step = random.normal(0, 1e-7, weights.shape)

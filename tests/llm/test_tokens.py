@@ -66,9 +66,11 @@ def test_packing_loses_nothing_and_wastes_little(spark):
     for piece in pieces.orderBy("offset").collect():
         assert piece.offset == filled[piece.sequence_id] and piece.ids_crc32 == zlib.crc32(piece.ids)
         filled[piece.sequence_id] += piece.length
-        found.append((piece.doc_id, piece.start, piece.doc_tokens, sequences[piece.sequence_id][piece.offset :][: piece.length]))
+        placed = sequences[piece.sequence_id][piece.offset :][: piece.length]
+        found.append((piece.doc_id, piece.start, piece.doc_tokens, placed))
     documents = expected_ids(BYTES, 1)
-    assert bag(found) == bag((doc, at, len(ids), ids[at : at + 128]) for doc, ids in documents for at in range(0, len(ids), 128))
+    windows = [(doc, at, len(ids), ids[at : at + 128]) for doc, ids in documents for at in range(0, len(ids), 128)]
+    assert bag(found) == bag(windows)
     assert all(ids[filled[number] :] == [60_000] * (128 - filled[number]) for number, ids in sequences.items())
     assert len(sequences) <= sum(filled.values()) / 128 + 12
     again = pack_documents(corpus(spark, ROWS[::-1], 1), BYTES, 1, 128, keep_ids=False, documents_per_shard=100)

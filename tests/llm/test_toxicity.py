@@ -38,7 +38,8 @@ def model(spark):
     near_copies = [(1000 + n, f"{insulting('copied')} {n}") for n in range(100)]
     labels = [*((n, int(n % 5 == 0)) for n in range(400)), *((n, 1) for n, _ in near_copies)]
     odd_labels = [(None, 1), (901, 1), (902, None), (905, 0), (905, 0), (906, 0), (5555, 1)]
-    return fit_toxicity(corpus(spark, rows + near_copies + ODD_ROWS), spark.createDataFrame(labels + odd_labels, LABELS))
+    docs = corpus(spark, rows + near_copies + ODD_ROWS)
+    return fit_toxicity(docs, spark.createDataFrame(labels + odd_labels, LABELS))
 
 
 @settings(max_examples=300)

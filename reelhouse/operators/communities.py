@@ -6,11 +6,13 @@ and community detection in bipartite networks", 2007). Whole communities are the
 moves alone get stuck with many small ones.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.joins import lookup
-from reelhouse.session import materialize
+from reelhouse.session import condense, materialize
 
 
 def bipartite_communities(memberships: DataFrame, min_gain: float = 0.01) -> DataFrame:
@@ -19,6 +21,10 @@ def bipartite_communities(memberships: DataFrame, min_gain: float = 0.01) -> Dat
     Members of a single node say nothing about which nodes belong together and carry no weight. The
     search ends with the first pass that raises the modularity by less than ``min_gain``.
     """
+    return condense(memberships.sparkSession, partial(_search, memberships, min_gain))
+
+
+def _search(memberships: DataFrame, min_gain: float) -> DataFrame:
     links = materialize(_with_degree(_with_degree(memberships, "member").where("member_degree > 1"), "node"))
     size = max(links.count(), 1)
     nodes = links.selectExpr("node", "node_degree as degree", "node as community").distinct()

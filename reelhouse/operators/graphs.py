@@ -4,11 +4,13 @@ No step gathers a node's neighbours, so hubs cost no more than their edges. Ever
 to shared storage, so a lost executor repeats one iteration at most.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelhouse.operators.joins import lookup
-from reelhouse.session import checkpoint, materialize, spread
+from reelhouse.session import checkpoint, condense, materialize, spread
 
 LINKS_PER_BLOCK = 100_000
 
@@ -67,15 +69,18 @@ def connected_components(nodes: DataFrame, ties: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014), so a long chain takes logarithmically many iterations.
     """
+    roots = condense(ties.sparkSession, partial(_roots, ties))
+    return nodes.join(roots, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _roots(ties: DataFrame) -> DataFrame:
     oriented = ties.selectExpr("greatest(one, other) as high", "least(one, other) as low")
     edges = materialize(oriented.where("high != low"))
     while True:
         outcome = Observation()
         edges = materialize(_small_star(_large_star(edges)).observe(outcome, F.count_if("moved").alias("moved")))
         if outcome.get["moved"] == 0:
-            break
-    roots = edges.selectExpr("high as node", "low as component")
-    return nodes.join(roots, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            return edges.selectExpr("high as node", "low as component")
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

@@ -1,20 +1,23 @@
 """Sessions, shared scratch storage and concurrent Spark actions."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.sources import filesystem
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MAX_CONCURRENT_ACTIONS = 12
+_working_folders: ContextVar[list[str]] = ContextVar("working_folders")
 
 # The jobs give the same results without these settings; they only save time and space.
 RECOMMENDED_SETTINGS = {
@@ -59,7 +62,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = filesystem.new_folder(shared_folder(spark), purpose)
+    _working_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def working_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that are made inside the block when it ends. No result may still need them."""
+    folders: list[str] = []
+    outer = _working_folders.set(folders)
+    try:
+        yield
+    finally:
+        _working_folders.reset(outer)
+        for folder in folders:
+            filesystem.remove_own(spark, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -80,6 +98,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def condense(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``build``, and free the scratch tables that it needed on the way."""
+    folder = scratch_folder(spark, "rows")
+    with working_copies(spark):
+        rows = build()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows over all shuffle partitions, before a step that multiplies them.
 
@@ -91,7 +118,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions side by side; wait for all, then raise the first failure."""
     with ThreadPoolExecutor(max_workers=_MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 

@@ -1,10 +1,15 @@
-"""Small metadata operations on any file system that Spark can reach."""
+"""Small metadata operations on any file system that Spark can reach.
+
+Nothing is ever removed that this process did not make itself.
+"""
 
 import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_made_here: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -17,21 +22,47 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The bytes in the file at ``path``; 0 for a folder."""
+def most_splits(spark: SparkSession, path: str) -> int:
+    """An upper bound on the number of stretches into which Spark splits the files at ``path``."""
     system, location = _locate(spark, path)
-    status = system.getFileStatus(location)
-    return status.getLen() if status.isFile() else 0
+    summaries = [system.getContentSummary(status.getPath()) for status in system.globStatus(location)]
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    splits = sum(summary.getFileCount() + summary.getLength() // split_bytes for summary in summaries)
+    return splits + spark.sparkContext.defaultParallelism
+
 
+def new_folder(parent: str, label: str) -> str:
+    """The path of a folder in ``parent`` that nobody else can know, and that this process may therefore remove."""
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    _made_here.add(path)
+    return path
 
-def row_groups(spark: SparkSession, path: str) -> int:
-    """How many row groups the footer of a Parquet file lists."""
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove a file or folder if this process made it, or the folder that it is in; tell whether it did."""
+    if path not in _made_here and path.rpartition("/")[0] not in _made_here:
+        return False
     system, location = _locate(spark, path)
-    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(system.getConf(), location)
-    try:
-        return reader.getRowGroups().size()
-    finally:
-        reader.close()
+    system.delete(location, True)
+    _made_here.difference_update([path, *own_paths(path)])
+    return True
+
+
+def own_paths(folder: str) -> list[str]:
+    """The files and folders anywhere below ``folder`` that this process made."""
+    return [path for path in _made_here.copy() if path.startswith(f"{folder}/")]
+
+
+def put_file(spark: SparkSession, finished: str, path: str) -> None:
+    """Make a file that was written aside the new content of ``path``, so that readers never see half of it."""
+    (system, source), (_, target) = _locate(spark, finished), _locate(spark, path)
+    if not system.exists(target):
+        system.mkdirs(target.getParent())
+        _made_here.add(path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(source, target, options)
 
 
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -64,3 +95,4 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         stream.close()
     if system.exists(target) or not system.rename(hidden, target):
         raise FileExistsError(f"{folder}/{name}")
+    _made_here.add(f"{folder}/{name}")

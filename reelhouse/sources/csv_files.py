@@ -5,10 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.text import drop_trailing_crs, strip
-from reelhouse.operators.ordering import running_totals
-from reelhouse.session import materialize
-from reelhouse.sources import csv_text
+from reelhouse.functions.text import strip
+from reelhouse.sources import csv_text, filesystem
 
 # Spark's defaults escape with backslashes, trim what they write and rewrite line breaks inside quotes.
 _DIALECT = {
@@ -20,15 +18,15 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-READ_OPTIONS = {**_DIALECT, "multiLine": "true"}
+# Unless it is told otherwise, the reader takes a NUL before a quote for an escape.
+READ_OPTIONS = {**_DIALECT, "multiLine": "true", "charToEscapeQuoteEscaping": '"'}
 WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": "1000000"}
 
-# Spark reads a file that may hold quoted line breaks in one task. Larger files than this are split by lines instead.
-MAX_BYTES_PER_TASK = 512 * 1024 * 1024
-# One short row per file is broadcast up to this many files.
-_BROADCAST_FILES = 100_000
-
-_FILE_COLUMNS = ("_metadata.file_path as path", "_metadata.file_name as source_file")
+# What identifies the stretch of a file that one task reads.
+_BLOCK = ["path", "block_start", "block_length"]
+# One short row per block is broadcast up to this many blocks.
+_BROADCAST_BLOCKS = 200_000
+_EMPTY_LINES = ("", "\r")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -37,104 +35,133 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 
 def read_csv_text(spark: SparkSession, path: str, headers: Sequence[str]) -> DataFrame:
-    """Read a CSV file, or a folder of them, as text, binding each file's columns by its own header.
+    """Read a CSV file, or a folder of them, as text, binding each file's columns by its own header line.
+
+    The result has the ``headers`` in lower case, ``source_file``, and as ``row_no`` the line on which the record
+    starts, counted through all files in the order of their names. A quote opens a field only at its start, and
+    text after the closing quote belongs to the value. Values lose trailing carriage returns and nothing else.
+    Empty fields are empty text, and a column that a file lacks is null. An unknown or repeated header name, a
+    record wider than its header or a quote that is never closed fails the read and names the file.
 
-    The result has the ``headers`` in lower case, ``source_file``, and a ``row_no`` that follows the
-    file names and then the records. Values lose trailing carriage returns and nothing else. Empty
-    fields are empty text, and a column that a file lacks is null. An unknown or repeated header name,
-    or a record wider than its header, fails the read and names the file.
+    Files of any size are split by lines. A first pass reduces each block to one row, from which every block
+    learns whether it begins within a quoted field; the result does not depend on where the splits fall.
     """
-    lines = spark.read.text(path, lineSep="\n")
-    scan = _records_of_small_files(spark, path, len(headers))
-    if not (large := lines.where(f"_metadata.file_size > {MAX_BYTES_PER_TASK}")).isEmpty():
-        scan = scan.unionByName(_records_of_large_files(large))
-    # Only a record that starts like a header gets names, so that finding the headers reads next to nothing.
-    names = F.transform(F.expr("sequence(0, width - 1)"), lambda index: strip(F.get("fields", index)))
-    records = materialize(scan.withColumn("names", F.when(strip(F.get("fields", 0)).isin(*headers), names)))
-    layouts = _file_layouts(records, headers)
-    if len(lines.inputFiles()) <= _BROADCAST_FILES:
-        layouts = F.broadcast(layouts)
-    values = F.transform("positions", lambda at: drop_trailing_crs(csv_text.bound_value(F.col("fields"), at)))
-    return (
-        records.join(layouts, "path")
-        .where("tick > header_tick")
-        .withColumn("values", values)
-        .selectExpr(
-            "ticks_before + tick - header_tick as row_no",
-            *(f"values[{index}] as `{header.lower()}`" for index, header in enumerate(headers)),
-            "source_file",
-        )
+    value = F.col("value")
+    quoted = value.contains('"')
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        *(f"_metadata.file_{name} as {name}" for name in _BLOCK),
+        "_metadata.file_name as source_file",
+        "monotonically_increasing_id() as tick",
+        "value",
     )
+    # Whether a line ends within a quoted field: if it begins outside one, and if it begins within one.
+    lines = lines.withColumns(
+        {
+            "opens": quoted & csv_text.ends_inside_quotes(value),
+            "stays": ~quoted | csv_text.ends_inside_quotes(F.concat(F.lit('"'), value)),
+        }
+    )
+    blocks = _summarize_blocks(lines, headers)
+    if filesystem.most_splits(spark, path) <= _BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
+    records = _records(lines.join(blocks, _BLOCK, "left"))
+
+    def bind(fields: Column) -> Column:
+        values = F.transform("layout.positions", lambda at: csv_text.field_value(csv_text.bound_value(fields, at)))
+        return F.when(F.size(fields) <= F.col("layout.width"), values).otherwise(_refusal(F.lit("bad_record")))
+
+    bound = records.withColumn("values", F.explode(F.transform(F.array(csv_text.split_fields(value)), bind)))
+    columns = (f"values[{index}] as `{header.lower()}`" for index, header in enumerate(headers))
+    return bound.selectExpr("row_no", *columns, "source_file")
+
+
+def _summarize_blocks(lines: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """Per block: where its lines lie, its file's ``layout``, and the first lines of the records open at its ends."""
+
+    def open_after_lines(at_entry: Column) -> Column:
+        """Within a block, lines count from 1, and 0 stands for whichever line was open at its entry."""
+        return F.aggregate(
+            "turns",
+            at_entry.cast("bigint"),
+            lambda since, line: F.when(since.isNull() & line["opens"], line["tick"] - F.col("first_tick") + 1).when(
+                line["stays"], since
+            ),
+        )
 
-
-def _records_of_small_files(spark: SparkSession, path: str, declared_width: int) -> DataFrame:
-    """The non-empty records, with their ``fields``, their true ``width`` and a ``tick`` that rises within each file."""
-    fields = [f"_c{index}" for index in range(declared_width)]
-    ragged = F.col("ragged")
-    width = F.when(ragged.isNull(), declared_width).when(ragged != "", F.size(csv_text.split_fields(ragged)))
-    return (
-        spark.read.schema(", ".join(f"{name} string" for name in (*fields, "ragged")))
-        .options(**READ_OPTIONS)
-        .csv(path, header=False, columnNameOfCorruptRecord="ragged")
-        .where(f"_metadata.file_size <= {MAX_BYTES_PER_TASK}")
-        .withColumn("width", width)
-        .selectExpr(
-            *_FILE_COLUMNS, "monotonically_increasing_id() as tick", f"array({', '.join(fields)}) as fields", "width"
+    def open_after_block(since: Column, block: Column) -> Column:
+        local = F.when(since.isNull(), block["if_closed"]).otherwise(block["if_open"])
+        return F.when(local == 0, since).otherwise(block["lines_before"] + local)
+
+    turn = F.when(F.col("opens") | ~F.col("stays"), F.struct("tick", "opens", "stays"))
+    all_so_far = Window.orderBy(_natural_order(F.col("path")), "path", "block_start")
+    own_file = Window.partitionBy("path").orderBy("block_start")
+    earlier = own_file.rowsBetween(Window.unboundedPreceding, -1)
+    effect = F.struct("lines_before", "if_closed", "if_open")
+    first_line = F.struct(F.expr("lines_before + first.tick - first_tick + 1 as number"), "first.value")
+    blocks = (
+        lines.groupBy(*_BLOCK)
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("tick").alias("first_tick"),
+            F.expr("coalesce(min(tick) filter (where not stays), max(tick)) as closing_tick"),
+            F.min(F.when(~F.col("value").isin(*_EMPTY_LINES), F.struct("tick", "value"))).alias("first"),
+            F.sort_array(F.collect_list(turn)).alias("turns"),
+        )
+        .select(
+            *(*_BLOCK, "lines", "first_tick", "closing_tick", "first"),
+            open_after_lines(F.lit(None)).alias("if_closed"),
+            open_after_lines(F.lit(0)).alias("if_open"),
         )
-        .where("width is not null")
+        .withColumn("lines_before", F.sum("lines").over(all_so_far) - F.col("lines"))
+        .withColumns(
+            {
+                "effects": F.collect_list(effect).over(earlier),
+                "header": F.min(F.when(F.col("first").isNotNull(), first_line)).over(own_file),
+            }
+        )
+        .withColumn("open_at_entry", F.aggregate("effects", F.lit(None).cast("bigint"), open_after_block))
+        .withColumn("open_at_exit", open_after_block(F.col("open_at_entry"), effect))
+    )
+    declared = F.lit(list(headers))
+    names = F.transform(csv_text.split_fields(F.col("header.value")), lambda name: strip(csv_text.field_value(name)))
+    never_closed = F.lead("path").over(own_file).isNull() & F.col("open_at_exit").isNotNull()
+    status = F.when(never_closed, "bad_quoting").otherwise(csv_text.file_status(names, F.lit(0), declared))
+    layout = F.struct(
+        F.col("header.number").alias("header_line"),
+        F.size(names).alias("width"),
+        csv_text.header_positions(names, declared).alias("positions"),
     )
+    accepted = F.when(status.isin(csv_text.LOADED, "empty"), layout).otherwise(_refusal(status))
+    places = ("lines_before", "lines", "first_tick", "closing_tick", "open_at_entry", "open_at_exit")
+    return blocks.select(*_BLOCK, *places, accepted.alias("layout"))
 
 
-def _records_of_large_files(text: DataFrame) -> DataFrame:
-    """The same records from lines that many tasks read, which needs every quote to be in a quoted field.
+def _records(lines: DataFrame) -> DataFrame:
+    """The text and ``row_no`` of each record after the header, from lines joined with their block's summary.
 
-    A record that spans lines starts and ends on a line with an odd number of quotes, so a running count
-    of such lines tells which belong together.
+    The lines are shuffled once, into *stretches* of whole records: one per block, and one per record that spans
+    blocks. A line either keeps the state of being within quotes, flips it, or settles it whatever it was. The state
+    before a line is thus that after the last settling line, flipped as often as lines have flipped it since.
     """
-    # The low 33 bits count a task's lines, and a block has fewer lines than twice its bytes.
-    tick = "2 * _metadata.file_block_start + monotonically_increasing_id() % shiftleft(1L, 33) as tick"
-    is_odd = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 as odd"""
-    lines = text.selectExpr(*_FILE_COLUMNS, tick, is_odd, "value")
-    counted = running_totals(lines, ["path"], ["tick"], {"odd": F.col("odd")})
-
-    spans_lines = F.expr("odd = 1 or running_odd % 2 = 1")
-    opens_span = F.expr("odd = 1 and running_odd % 2 = 1")
-    is_broken = F.expr("overall_odd % 2 = 1") | (opens_span & ~csv_text.ends_inside_quotes(F.col("value")))
-    span = F.when(is_broken, _refusal(F.lit("bad_quoting"))).otherwise(F.expr("(running_odd + 1) div 2"))
-    rejoined = (
-        counted.where(spans_lines)
-        .groupBy("path", "source_file", span)
-        .agg(F.sort_array(F.collect_list(F.struct("tick", "value"))).alias("lines"))
-        .selectExpr("path", "source_file", "lines[0].tick as tick", r"array_join(lines.value, '\n') as value")
+    in_block = F.col("tick") - F.col("first_tick") + 1
+    line = F.when(in_block.between(1, F.col("lines")), F.col("lines_before") + in_block)
+    stretch = F.expr(
+        """case when open_at_entry is not null and tick <= closing_tick then open_at_entry
+        when line >= open_at_exit then open_at_exit else -lines_before end"""
     )
+    so_far = Window.partitionBy("stretch").orderBy("line")
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    opens, stays, flipped = map(F.col, ("opens", "stays", "flipped"))
+    settled = F.last(F.when(opens == stays, opens != flipped), ignorenulls=True).over(earlier)
     return (
-        rejoined.unionByName(counted.where(~spans_lines).select(*rejoined.columns))
-        .where(~F.col("value").isin("", "\r"))
-        .withColumn("fields", F.transform(csv_text.split_fields(F.col("value")), csv_text.field_value))
-        .selectExpr("path", "source_file", "tick", "fields", "size(fields) as width")
-    )
-
-
-def _file_layouts(records: DataFrame, headers: Sequence[str]) -> DataFrame:
-    """One row per file: where its header is, the ticks of the files before it, and where the declared columns are."""
-    declared, header = F.lit(list(headers)), F.col("header")
-    status = csv_text.file_status(header, F.col("widest"), declared)
-    positions = F.when(status == csv_text.LOADED, csv_text.header_positions(header, declared))
-    files_so_far = Window.orderBy(_natural_order(F.col("path")), "path")
-    return (
-        records.groupBy("path")
-        .agg(
-            F.expr("coalesce(min_by(names, tick), array('')) as header"),
-            F.expr("min(tick) as header_tick"),
-            F.expr("max(tick) - min(tick) as ticks"),
-            F.expr("max(width) as widest"),
-        )
-        .select(
-            "path",
-            "header_tick",
-            (F.sum("ticks").over(files_so_far) - F.col("ticks")).alias("ticks_before"),
-            positions.otherwise(_refusal(status)).alias("positions"),
-        )
+        lines.withColumn("line", line.otherwise(_refusal(F.lit("it was split differently when read again"))))
+        .withColumn("stretch", stretch)
+        .withColumn("flipped", F.count_if(opens & ~stays).over(earlier) % 2 == 1)
+        .withColumn("start", F.when(F.coalesce(settled, F.lit(False)) == flipped, F.col("line")))
+        .withColumn("row_no", F.max("start").over(so_far))
+        .groupBy("stretch", "row_no", "path", "source_file", "layout")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line", "value")))["value"], "\n").alias("value"))
+        .where(F.when(~F.col("value").isin(*_EMPTY_LINES), F.col("row_no") > F.col("layout.header_line")))
     )
 
 

@@ -4,6 +4,7 @@ import csv
 import io
 import itertools
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,10 +14,9 @@ from reelhouse.functions.text import NULL_TOKENS
 from reelhouse.model.feeds import FEEDS
 from reelhouse.model.tables import FEED_LOG
 from reelhouse.queries import raw, star, streams
-from reelhouse.sources import csv_files
 from reelhouse.sources.csv_files import read_csv_text, write_csv
 from reelhouse.sources.csv_text import explode_records, parse_files
-from reelhouse.sources.store import Table
+from reelhouse.sources.exports import exporting, read_export
 from tests.support import assert_as_defined, assert_same_rows, session_settings, table
 
 HEADERS = {feed.file_name: feed.headers for feed in FEEDS}
@@ -120,16 +120,14 @@ def test_huge_fields_and_broken_quotes_stop_nothing(spark):
     assert sorted(records)[:2] == [(0, ["1", long_value]), (1, ['5" disk', "x"])]
 
 
-@pytest.fixture(params=["whole", "split"])
-def either_reader(spark, monkeypatch, request):
-    """Once as usual, and once as if all but the tiniest files were too large for one task."""
-    if request.param == "split":
-        monkeypatch.setattr(csv_files, "MAX_BYTES_PER_TASK", 4)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+@pytest.fixture(params=["128m", "3000"])
+def either_split(spark, request):
+    """Once with whole files in a task, and once with all but the tiniest split among several."""
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
         yield
 
 
-@pytest.mark.usefixtures("either_reader")
+@pytest.mark.usefixtures("either_split")
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_files_on_disk_bind_by_their_own_headers_in_name_order(spark, inputs, tmp_path, feed):
     readable = [
@@ -153,30 +151,47 @@ def test_files_on_disk_bind_by_their_own_headers_in_name_order(spark, inputs, tm
         ("A,B,A\n1\n", "bad_header"),
         ("A,B\n1,2,\n", "bad_record"),
         ("A\n1,\n", "bad_record"),
+        ('A,B\n"open,1\n2,3\n', "bad_quoting"),
     ],
 )
-def test_a_bad_file_on_disk_fails_the_read_by_name(spark, either_reader, tmp_path, text, status):
+def test_a_bad_file_on_disk_fails_the_read_by_name(spark, either_split, tmp_path, text, status):
     Path(tmp_path, "good.csv").write_text("A,B\n1,2\n")
     Path(tmp_path, "bad.csv").write_text(text)
     with pytest.raises(PySparkException, match=f"bad.csv: {status}"):
         read_csv_text(spark, str(tmp_path), ["A", "B"]).collect()
 
 
-@pytest.mark.parametrize("text", ['A,B\n5" disk,1\n3" disk,2\n', 'A,B\n"open,1\n2,3\n'])
-def test_a_split_file_with_stray_quotes_is_refused_rather_than_misread(spark, tmp_path, monkeypatch, text):
-    monkeypatch.setattr(csv_files, "MAX_BYTES_PER_TASK", 4)
-    Path(tmp_path, "bad.csv").write_text(text)
-    with pytest.raises(PySparkException, match="bad.csv: bad_quoting"):
-        read_csv_text(spark, str(tmp_path), ["A", "B"]).collect()
+@pytest.mark.parametrize("split_bytes", [3, 7, 40, 2**27])
+def test_the_same_bytes_give_the_same_rows_wherever_a_file_is_split(spark, tmp_path, split_bytes):
+    text = '\n\r\nA,B\n5" disk,"a" \n"p\0""q",3" disk\n"one\n\n,""\ntwo","\n"\n\n",\n","x\n"y\nlast'
+    Path(tmp_path, "odd.csv").write_text(text, newline="")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        rows = read_csv_text(spark, str(tmp_path), ["A", "B"]).drop("source_file").collect()
+    assert sorted(rows) == [
+        (4, '5" disk', "a "),
+        (5, 'p\0"q', '3" disk'),
+        (6, 'one\n\n,"\ntwo', "\n"),
+        (12, ",\n", "x\ny"),
+        (15, "last", ""),
+    ]
+
+
+def test_random_quotes_are_read_as_python_reads_them(spark, either_split, tmp_path):
+    headers = [f"C{number}" for number in range(40)]
+    text = ",".join(headers) + "\n" + "".join(Random(0).choices('aa"",\n', k=20_000)) + 'x"\n'
+    Path(tmp_path, "noise.csv").write_text(text)
+    records = [record for record in csv.reader(io.StringIO(text)) if record][1:]
+    rows = read_csv_text(spark, str(tmp_path), headers).collect()
+    assert [list(row[1:-1]) for row in sorted(rows)] == [(record + [""] * 40)[:40] for record in records]
 
 
 @pytest.fixture(scope="module")
 def troublesome_texts():
-    alphabet = ["a", ",", '"', "\\", "\r", "\n", " ", "#", "\ufeff", "😀"]
+    alphabet = ["a", ",", '"', "\\", "\r", "\n", " ", "#", "\0", "\ufeff", "😀"]
     return ["".join(letters) for size in (1, 2, 3, 4) for letters in itertools.product(alphabet, repeat=size)]
 
 
-def test_deliveries_lose_only_trailing_carriage_returns(spark, either_reader, tmp_path, troublesome_texts):
+def test_deliveries_lose_only_trailing_carriage_returns(spark, either_split, tmp_path, troublesome_texts):
     write_csv(
         table(spark, "A string, B string", zip(troublesome_texts, troublesome_texts, strict=True)), f"{tmp_path}/out"
     )
@@ -184,7 +199,8 @@ def test_deliveries_lose_only_trailing_carriage_returns(spark, either_reader, tm
     assert rows.collect() == [(text.rstrip("\r"),) * 2 for text in troublesome_texts]
 
 
-def test_exports_read_back_unchanged(spark, store, troublesome_texts):
-    export = Table("texts", "a string, b string").csv_copy
-    rows = [*zip(troublesome_texts, troublesome_texts, strict=True), (None, None)]
-    assert_same_rows(store.save(export, table(spark, export.ddl, rows)).collect(), rows)
+def test_exports_read_back_unchanged(spark, tmp_path, troublesome_texts):
+    ddl, rows = "a string, b string", [*zip(troublesome_texts, troublesome_texts, strict=True), (None, None)]
+    with exporting(spark, str(tmp_path)) as exports:
+        exports.replace("texts", table(spark, ddl, rows))
+    assert_same_rows(read_export(spark, f"{tmp_path}/texts", ddl).collect(), rows)

@@ -1,96 +1,68 @@
-"""Suggesting channels to commenters with an item-based nearest-neighbour model.
+"""Suggesting channels to commenters with a mixture of audience communities.
 
-Two channels are neighbours if commenters go from one to the other. Only steps along each author's own
-sequence are counted, so the work grows with the visits and not with the pairs among them. Where the
-neighbours run out, the ranking goes on exactly with the most popular channels that are left.
+Channels are divided into communities by all training visits. An author's next visit goes to a community as often
+as their earlier ones did, and within it to a channel in proportion to its audience; a few imagined visits go to
+the whole site in the same way. Within a community all authors thus rank channels alike, so the exact best
+suggestions lie at the top of a few charts, and no author is ever scored against all channels.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.learning.holdout import before_newest_batch
-from reelhouse.operators.joins import lookup, salted_join
-from reelhouse.operators.ordering import number_rows, top_per_group
-from reelhouse.operators.stacking import stack
+from reelhouse.operators.communities import bipartite_communities
+from reelhouse.operators.joins import BLOCK_SIZE, lookup
+from reelhouse.operators.ordering import running_totals, top_per_group
 from reelhouse.reports.audience import channel_visits
 from reelhouse.session import materialize, spread
 
-# The size of a channel's neighbourhood, and how many steps apart two channels may be in an author's sequence.
-NEIGHBOURS = 20
-REACH = 2
-# A very active author's sequence is dealt into strands of about this many channels, which tasks take separately.
-STRAND_LENGTH = 1_000
-# The score of a channel that had all visits, on the scale on which each visited channel hands out at most 1.
-POPULARITY_WEIGHT = 0.3
+IMAGINED_VISITS = 0.5
 
 
 def recommend_channels(comments: DataFrame, videos: DataFrame, n: int = 5) -> DataFrame:
-    """Learn from all but the newest batch, and suggest ``n`` channels that each author neither visited nor owns.
-
-    A channel scores its popularity plus its nearness to each channel that the author has visited.
-    """
+    """Learn from all but the newest batch, and suggest ``n`` channels that each author neither visited nor owns."""
     comments = materialize(comments.select("author_channel_id", "video_id", "batch_at"))
-    visited = materialize(
-        channel_visits(comments.where(before_newest_batch(comments)), videos)
-        .groupBy(F.col("author_channel_id").alias("author"), "channel_id")
-        .agg(F.min("batch_at").alias("first_at"))
-    )
-    authors = visited.groupBy("author").agg(F.count("*").alias("channels"))
-    audiences = visited.groupBy("channel_id").agg(F.count("*").alias("audience"))
-    popularity = _points(F.col("audience") * (POPULARITY_WEIGHT / max(visited.count(), 1)))
-    chart = number_rows(audiences.withColumn("popularity", popularity), [F.desc("audience"), "channel_id"], "position")
-
-    origins = lookup(visited, audiences, ["channel_id"])
-    nearby = salted_join(origins, _neighbours(visited, authors, chart.rows), "channel_id", "audience", "author")
-    popular = lookup(_positions_needed(authors, n, chart.size), chart.rows, ["position"])
-    offers = [
-        nearby.selectExpr("author", "neighbour as channel_id", "nearness", "popularity"),
-        popular.selectExpr("author", "channel_id", "0 as nearness", "popularity"),
-        visited,
-    ]
-    scored = (
-        stack(offers)
-        .groupBy("author", "channel_id")
-        .agg(F.expr("sum(nearness) + max(popularity) as score"), F.count("first_at").alias("visits"))
-        .where("visits = 0 and author != channel_id")
-    )
-    best = top_per_group(scored, ["author"], [F.desc("score"), "channel_id"], n)
-    return best.selectExpr("author as author_channel_id", "place", "channel_id")
+    training = channel_visits(comments.where(before_newest_batch(comments)), videos)
+    visited = materialize(training.selectExpr("author_channel_id as author", "channel_id").distinct())
+    communities = bipartite_communities(visited.toDF("member", "node")).toDF("channel_id", "community")
+    return best_unvisited(visited, communities, n).selectExpr("author as author_channel_id", "place", "channel_id")
 
 
-def _points(score: Column) -> Column:
-    """A score in whole trillionths, whose sums do not depend on the order of adding."""
-    return (score * 1e12).cast("bigint")
+def best_unvisited(visited: DataFrame, communities: DataFrame, n: int) -> DataFrame:
+    """Each ``author``'s ``n`` likeliest new channels with their ``place``, ties going to the least id.
 
+    There is one chart per community, and one of the whole site, whose community is null.
+    """
+    whole_site = F.struct(F.lit(None).cast("string").alias("community"))
+    channels = visited.groupBy("channel_id").agg(F.count("*").alias("audience")).join(communities, "channel_id", "left")
+    listed = channels.withColumn("chart", F.explode(F.array_distinct(F.array(whole_site, F.struct("community")))))
+    measures = {"channels": F.lit(1), "visits": F.col("audience")}
+    charts = materialize(running_totals(listed, ["chart"], [F.desc("audience"), "channel_id"], measures))
+    site_visits = max(visited.count(), 1)
 
-def _neighbours(visited: DataFrame, authors: DataFrame, chart: DataFrame) -> DataFrame:
-    """Each channel's nearest neighbours, by the part of its audience that steps over to them."""
-    strand = F.pmod(F.hash("channel_id"), F.ceil(F.col("channels") / STRAND_LENGTH))
-    in_visiting_order = ("first_at", F.xxhash64("author", "channel_id"), "channel_id")
-    sequence = Window.partitionBy("author", strand).orderBy(*in_visiting_order)
-    following = F.array(*(F.lead("channel_id", distance).over(sequence) for distance in range(1, REACH + 1)))
-    steps = (
-        lookup(visited, authors.where("channels > 1"), ["author"])
-        .withColumn("following", following)
-        .select("channel_id", "channels", F.explode("following").alias("next"))
-        .where("next is not null")
-        .selectExpr("channels", "stack(2, channel_id, next, next, channel_id) as (channel_id, neighbour)")
-        .groupBy("channel_id", "neighbour")
-        .agg(F.sum((1 / (F.col("channels") - 1)).cast("decimal(8,7)")).cast("double").alias("steppers"))
+    tastes = (
+        lookup(visited, charts, ["channel_id"])
+        .groupBy("author", "chart", "overall_channels", "overall_visits")
+        .agg(F.count("*").alias("visits"))
     )
-    nearest = (
-        top_per_group(steps, ["channel_id"], [F.desc("steppers"), "neighbour"], NEIGHBOURS)
-        .join(chart, "channel_id")
-        .select("channel_id", "audience", "neighbour", _points(F.expr("steppers / audience")).alias("nearness"))
+    entries = charts.selectExpr("chart", "running_channels as position", "channel_id", "audience")
+    own_weight = F.when(F.col("chart.community").isNotNull(), F.col("visits") / F.col("overall_visits")).otherwise(0)
+    # The site's chart underrates channels of the author's communities, but their own charts offer all that can win.
+    scored = (
+        lookup(_positions_needed(tastes, n), entries, ["chart", "position"])
+        .where("author != channel_id")
+        .groupBy("author", "channel_id")
+        .agg(F.max(F.col("audience") * (own_weight + IMAGINED_VISITS / site_visits)).alias("score"))
+        .join(visited, ["author", "channel_id"], "left_anti")
     )
-    return lookup(nearest, chart.selectExpr("channel_id as neighbour", "popularity"), ["neighbour"])
+    return top_per_group(scored, ["author"], [F.desc("score"), "channel_id"], n)
 
 
-def _positions_needed(authors: DataFrame, n: int, chart_size: int) -> DataFrame:
-    """For each author, so many places at the top of the chart that ``n`` remain after the visited and their own."""
+def _positions_needed(tastes: DataFrame, n: int) -> DataFrame:
+    """So many places at the top of a chart that ``n`` remain after the author's visited channels and their own."""
     depth, start = F.col("depth"), F.col("start")
-    stretches = authors.withColumn("depth", F.least(F.col("channels") + (n + 1), F.lit(chart_size))).withColumn(
-        "start", F.explode(F.sequence(F.lit(1), depth, F.lit(STRAND_LENGTH)))
+    stretches = tastes.withColumn("depth", F.least(F.col("visits") + (n + 1), "overall_channels")).withColumn(
+        "start", F.explode(F.sequence(F.lit(1), depth, F.lit(BLOCK_SIZE)))
     )
-    position = F.explode(F.sequence(start, F.least(start + (STRAND_LENGTH - 1), depth)))
-    return spread(stretches, "author", "start").select("author", position.alias("position"))
+    position = F.explode(F.sequence(start, F.least(start + (BLOCK_SIZE - 1), depth)))
+    return spread(stretches, "author", "chart", "start").withColumn("position", position)

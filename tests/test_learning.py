@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import datetime
+from random import Random
 from statistics import fmean
 
 import pytest
@@ -142,8 +143,29 @@ def test_recommendations_beat_the_most_popular_channels(spark, larger):
     assert hits > 1.2 * popular_hits
 
 
+def test_suggestions_are_the_exact_best_of_all_channels(spark):
+    random = Random(0)
+    visits = {(str(random.randrange(40)), str(int(60 * random.random() ** 2))) for _ in range(300)}
+    community = {str(channel): str(channel % 4) for channel in range(50)}
+    audiences, volumes = Counter(c for _, c in visits), Counter(community.get(c) for _, c in visits)
+    expected = []
+    for author in {author for author, _ in visits}:
+        own = Counter(community[c] for a, c in visits if a == author and c in community)
+        imagined = recommendations.IMAGINED_VISITS / len(visits)
+        weights = {key: own[key] / volume + imagined for key, volume in volumes.items()}
+        eligible = [c for c in audiences if c != author and (author, c) not in visits]
+        ranked = sorted((-audiences[c] * weights[community.get(c)], c) for c in eligible)
+        expected += [(author, place, channel) for place, (_, channel) in enumerate(ranked[:3], 1)]
+    found = recommendations.best_unvisited(
+        table(spark, "author string, channel_id string", visits),
+        table(spark, "channel_id string, community string", community.items()),
+        n=3,
+    )
+    assert_same_rows(found.select("author", "place", "channel_id").collect(), expected)
+
+
 def test_authors_who_have_been_nearly_everywhere_get_what_is_left(spark, awkward, monkeypatch):
-    monkeypatch.setattr(recommendations, "STRAND_LENGTH", 3)
+    monkeypatch.setattr(recommendations, "BLOCK_SIZE", 3)
     checked_suggestions(spark, awkward)
     videos = table(spark, "video_id string, channel_id string", [(str(n), str(n)) for n in range(30)])
     earlier, newest = datetime(2024, 1, 1), datetime(2024, 2, 1)

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.session import spread
+from reelhouse.session import materialize, spread
 
 BLOCK_SIZE = 1_000
 
@@ -42,6 +42,25 @@ def salted_join(rows: DataFrame, partners: DataFrame, key: str, key_size: str, r
     return spread(dealt, key, "_block").join(spread(copied, key, "_block"), [key, "_block"]).drop("_block")
 
 
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
+    """An inner join in which a key may have very many rows on both sides. Each side is read twice.
+
+    The rows of each key are counted, and dealt by their ids into blocks of about :data:`BLOCK_SIZE`. Every two
+    blocks of opposite sides meet in a cell of their own, and the cells are spread over all tasks.
+    """
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    sizes = {"_rows": F.count_if(F.col("_is_left")), "_columns": F.count_if(~F.col("_is_left"))}
+    grids = sides.groupBy(*keys).agg(*(F.ceil(size / BLOCK_SIZE).alias(name) for name, size in sizes.items()))
+    grids = materialize(grids.where("_rows > 0 and _columns > 0"))
+
+    def in_cells(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        dealt = lookup(rows, grids, keys).withColumn(own, F.pmod(F.xxhash64(row_id), F.col(own)))
+        return spread(dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))), *keys, *sizes)
+
+    cells = in_cells(left, left_id, "_rows", "_columns"), in_cells(right, right_id, "_columns", "_rows")
+    return cells[0].join(cells[1], [*keys, *sizes]).drop(*sizes)
+
+
 def point_in_time_join(
     rows: DataFrame, versions: DataFrame, key: str, moment: Column, known_at: Column | None = None
 ) -> DataFrame:

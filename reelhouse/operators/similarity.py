@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.operators.joins import lookup, salted_join
+from reelhouse.operators.joins import grid_join, lookup, salted_join
 from reelhouse.session import materialize
 
 
@@ -18,7 +18,8 @@ def similar_sets(memberships: DataFrame, min_shared: int, min_jaccard: Fraction)
     This is prefix and positional filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
     Detection", 2008). Items are ordered from rare to popular. If two sets need ``t`` common items, the
     rarest of these has at least ``t`` items from it onward in both sets. Only such items propose pairs,
-    which leaves out every set's most popular ones; those are then looked up for the proposed pairs alone.
+    which leaves out every set's most popular ones. Those are looked up only for the pairs that they could
+    still lift to the threshold.
     """
 
     def needed(size: Column, other_size: Column) -> Column:
@@ -32,18 +33,20 @@ def similar_sets(memberships: DataFrame, min_shared: int, min_jaccard: Fraction)
         "item", "popularity", sized_set.alias("b"), onward.alias("other_onward")
     )
     pair_needs = needed(F.col("a.size"), F.col("b.size"))
-    proposed = materialize(
+    proposed = (
         salted_join(as_smaller, as_larger, "item", key_size="popularity", row_id="a")
         .where((F.col("a") < F.col("b")) & (F.least("onward", "other_onward") >= pair_needs))
         .groupBy("a", "b")
         .agg(F.count("*").alias("shared"))
         .withColumn("needed", pair_needs)
     )
-    counted = proposed.unionByName(_shared_in_tails(proposed, entries)).groupBy("a", "b", "needed")
+    hopeful = materialize(_with_tails(proposed, entries).where("shared + tail >= needed"))
+    counts = hopeful.select("a", "b", "needed", "shared").unionByName(_shared_in_tails(hopeful, entries))
     by_id = [F.struct(f"{side}.set_id", f"{side}.size") for side in "ab"]
     first, second = F.least(*by_id), F.greatest(*by_id)
     return (
-        counted.agg(F.sum("shared").alias("shared"))
+        counts.groupBy("a", "b", "needed")
+        .agg(F.sum("shared").alias("shared"))
         .where("shared >= needed")
         .select(
             first["set_id"].alias("set_a"),
@@ -82,10 +85,29 @@ def _ranked_entries(memberships: DataFrame) -> DataFrame:
     return lookup(entries.where("popularity > 1"), levels, ["set_id", "popularity"])
 
 
-def _shared_in_tails(proposed: DataFrame, entries: DataFrame) -> DataFrame:
-    """For each proposed pair, the common items that were too near the end of either set to propose it."""
-    both_ways = "stack(2, a.set_id, b.set_id, b.set_id, a.set_id) as (set_id, other)"
-    directed = proposed.selectExpr("a", "b", "needed", both_ways)
-    tails = lookup(directed, entries, ["set_id"], condition=F.expr("onward < needed"))
-    shared = lookup(tails, entries.selectExpr("set_id as other", "item"), ["other", "item"], "left_semi")
-    return shared.groupBy("a", "b", "needed").agg(F.count_distinct("item").alias("shared"))
+def _with_tails(proposed: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add the ``set_id`` whose ``tail`` of most popular items holds all that the pair has not counted yet.
+
+    Items too near the end of either set could not propose the pair. They are all at least as popular as the
+    rarest such item, and so lie in the tail of the set that has that one. A pair without a tail gets 0.
+    """
+    levels = entries.groupBy("set_id").agg(F.collect_set(F.struct("popularity", "onward", "set_id")).alias("levels"))
+    for side in "ab":
+        rarest = F.array_min(F.filter("levels", lambda level: level["onward"] < F.col("needed")))
+        known = lookup(proposed.withColumn("set_id", F.col(f"{side}.set_id")), levels, ["set_id"])
+        proposed = known.withColumn(f"tail_{side}", rarest).drop("set_id", "levels")
+    longer = F.least("tail_a", "tail_b")
+    tails = {"set_id": longer["set_id"], "tail": F.coalesce(longer["onward"], F.lit(0))}
+    return proposed.withColumns(tails).drop("tail_a", "tail_b")
+
+
+def _shared_in_tails(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """For each pair, the items of its tail that the other set has too."""
+    other = F.expr("if(set_id = a.set_id, b.set_id, a.set_id) as other")
+    probes = pairs.where("tail > 0").select("a", "b", "needed", "tail", "set_id", other)
+    longest = probes.groupBy("set_id").agg(F.max("tail").alias("longest"))
+    wanted = lookup(entries, longest, ["set_id"], "left_semi", F.expr("onward <= longest"))
+    tails = grid_join(probes, wanted.select("set_id", "item", "onward"), ["set_id"], "other", "item")
+    theirs = entries.selectExpr("set_id as other", "item")
+    shared = lookup(tails.where("onward <= tail"), theirs, ["other", "item"], "left_semi")
+    return shared.groupBy("a", "b", "needed").agg(F.count("*").alias("shared"))

@@ -79,11 +79,11 @@ def channel_rank_history(snapshots: DataFrame, batch_times: DataFrame) -> DataFr
         )
         .where("videos > 0")
     )
+    last_batch = F.coalesce(F.array_position("batches", F.col("until")) - 1, F.size("batches"))
     standings = materialize(
         spans.withColumn("batches", batch_times.agg(F.sort_array(F.collect_list("batch_at"))).scalar())
-        .select("*", F.posexplode("batches").alias("batch_no", "batch_at"))
-        .where("batch_at >= since and (until is null or batch_at < until)")
-        .select("channel_id", "batch_no", "batch_at", "views")
+        .withColumn("batch_no", F.explode(F.sequence(F.array_position("batches", F.col("since")), last_batch)))
+        .select("channel_id", "batch_no", F.expr("element_at(batches, int(batch_no)) as batch_at"), "views")
     )
     ranked = lookup(standings, value_ranks(standings, ["batch_at"], "views", descending=True), ["batch_at", "views"])
     ranked_just_before = F.col("previous.batch_no") == F.col("batch_no") - 1

@@ -15,7 +15,7 @@ from reelhouse.functions.parsing import parse_count, parse_timestamp
 from reelhouse.functions.text import clean_and_cut
 from reelhouse.model.batches import stamp_lineage
 from reelhouse.model.feeds import COMMENTS
-from reelhouse.operators.joins import lookup
+from reelhouse.operators.joins import grid_join
 from reelhouse.operators.merge import upsert
 from reelhouse.operators.stacking import stack, stack_labeled
 from reelhouse.session import materialize, run_concurrently
@@ -155,4 +155,4 @@ def _within_a_day(with_comments: DataFrame, with_videos: DataFrame) -> DataFrame
     comments = side(with_comments, "comment", F.floor(day / 2))
     videos = side(with_videos, "video", F.explode(F.array(F.floor((day - 1) / 2), F.floor((day + 1) / 2))))
     close = F.expr("abs(comment_grab_date - video_grab_date) <= interval 24 hours")
-    return lookup(comments, videos, ["video_id", "period"], condition=close)
+    return grid_join(comments, videos, ["video_id", "period"], "comment_row_no", "video_row_no").where(close)

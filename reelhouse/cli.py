@@ -11,14 +11,16 @@ from pyspark.sql import SparkSession
 
 from reelhouse.model.batches import BATCH_TYPES, INITIAL, Batch
 from reelhouse.model.history import History
-from reelhouse.model.tables import GOLD, WAREHOUSE
+from reelhouse.model.tables import GOLD, WAREHOUSE, export_folder
 from reelhouse.operators.stacking import row_counts
 from reelhouse.plans.chain import TASKS, Trigger, run_chain
+from reelhouse.plans.corrections import withdraw_batch
 from reelhouse.plans.progress import find_batch
 from reelhouse.plans.publish import publish_gold, verify_published
 from reelhouse.plans.run_log import run_errors, run_records
 from reelhouse.plans.seeding import SUBSET_SIZE, seed_sources
-from reelhouse.plans.warehouse import ALL_LAYERS, STEPS, run_backlog, run_load
+from reelhouse.plans.views import register_views
+from reelhouse.plans.warehouse import ALL_LAYERS, STEPS, leftovers, run_backlog, run_load
 from reelhouse.session import build_session
 from reelhouse.sources.jdbc import Database
 from reelhouse.sources.store import TableStore
@@ -57,6 +59,20 @@ def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     print(json.dumps(run_backlog(TableStore(spark, options.warehouse), history.raw, history.batches)._asdict()))
 
 
+def withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take a loaded batch out of the validated and star layers, correcting all later history."""
+    store = TableStore(spark, options.warehouse)
+    if (batch := find_batch(store, options.batch_id)) is None:
+        raise ValueError(f"The warehouse has no batch {options.batch_id}.")
+    withdraw_batch(store, batch)
+
+
+def sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a SQL statement on the warehouse's tables and show its first rows."""
+    register_views(TableStore(spark, options.warehouse))
+    spark.sql(options.statement).show(options.rows, truncate=False)
+
+
 def publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy the star and marts to a SQL database and read them back."""
     properties = json.loads(options.properties.read_text()) if options.properties else {}
@@ -72,12 +88,12 @@ def status(spark: SparkSession, options: argparse.Namespace) -> None:
     run_records(store).orderBy("start_time", ascending=False).show(truncate=False)
     run_errors(store).drop("stack_trace").orderBy("created_at", ascending=False).show(truncate=120)
     for table in GOLD:
-        print(table.name, *store.folders(table.csv_copy))
+        print(table.name, f"{store.root}/{export_folder(table)}")
 
 
 def retired(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders that the newest release no longer uses, for a retention job to remove."""
-    print(*TableStore(spark, options.warehouse).retired_folders(), sep="\n")
+    print(*leftovers(TableStore(spark, options.warehouse)), sep="\n")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -128,6 +144,10 @@ def _parser() -> argparse.ArgumentParser:
     publishing.add_argument("--url", required=True, help="the JDBC address")
     publishing.add_argument("--properties", type=Path, help="a JSON file of connection properties, such as the login")
     publishing.add_argument("--connections", type=int, default=Database.connections, help="connections per table")
+    add(withdraw, stored).add_argument("--batch-id", required=True)
+    querying = add(sql, stored)
+    querying.add_argument("statement")
+    querying.add_argument("--rows", type=int, default=50, help="how many rows to show")
     add(status, stored)
     add(retired, stored)
     return parser

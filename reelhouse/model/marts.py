@@ -71,14 +71,19 @@ def category_insights(catalog: DataFrame) -> DataFrame:
     )
 
 
-def kpi_summary(catalog: DataFrame, versions: DataFrame) -> DataFrame:
-    """The one row of headline figures. Channels count with or without videos; engagement is a ratio of sums."""
+def kpi_summary(catalog: DataFrame, versions: DataFrame, videos: DataFrame | None = None) -> DataFrame:
+    """The one row of headline figures. Channels and videos count with or without facts; engagement is a ratio of sums.
+
+    ``videos`` is the video dimension. It may be left out where every video has a snapshot, as in a raw log.
+    """
     is_member = F.col("is_current") & (F.col("channel_id") != UNKNOWN_ID)
     channels = versions.agg(F.lit(1).alias("kpi_id"), F.count_if(is_member).alias("total_channels"))
-    videos = catalog.agg(
-        F.count_if(F.col("video_id") != UNKNOWN_ID).alias("total_videos"),
+    video_count = F.count_if(F.col("video_id") != UNKNOWN_ID).alias("total_videos")
+    sums = [
         *totals("views", "likes", "comments"),
         total_revenue().alias("total_virtual_revenue"),
         rounded_ratio(F.sum(reactions()), F.sum(widen("views_count")), RATE).alias("overall_engagement_rate"),
-    )
-    return side_by_side(channels, videos)
+    ]
+    if videos is None:
+        return side_by_side(channels, catalog.agg(video_count, *sums))
+    return side_by_side(channels, videos.agg(video_count), catalog.agg(*sums))

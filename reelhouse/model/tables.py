@@ -1,5 +1,7 @@
 """The declared schema of every input table and stored table."""
 
+from collections.abc import Iterable
+
 from reelhouse.model.feeds import CHANNELS, COMMENTS, FEEDS, VIDEOS, Feed
 from reelhouse.sources.store import Table
 
@@ -49,20 +51,17 @@ REFUSED_FILES = Table("refused_files", f"file_id bigint, status string, {_LINEAG
 
 CHECKED = {feed: Table(f"checked_{feed.name}", _checked_columns(feed)) for feed in FEEDS}
 SILVER = {feed: Table(f"silver_{feed.name}", _clean_columns(feed)) for feed in FEEDS}
-CLEAN_CSV = {feed: Table(f"clean_{feed.name}_csv", _clean_columns(feed), file_format="csv") for feed in FEEDS}
-REJECTS_CSV = {
-    feed: Table(f"rejected_{feed.name}_csv", f"{BRONZE[feed].ddl}, reject_reason string", file_format="csv")
-    for feed in FEEDS
-}
 
 # The star and its marts.
 
+CLOSED_VERSIONS = "closed"
 DIM_CHANNELS = Table(
     "dim_channels",
     """channel_sk bigint, channel_id string, version int, name string, keywords string, tags string,
     effective_start timestamp_ntz, effective_end timestamp_ntz, is_current boolean,
     created_at timestamp_ntz, updated_at timestamp_ntz""",
     serial="channel_sk",
+    part=f"if(is_current, 'current', '{CLOSED_VERSIONS}')",
 )
 DIM_VIDEOS = Table(
     "dim_videos",
@@ -120,3 +119,22 @@ ERROR_LOG = Table(
 )
 
 WAREHOUSE = (*BRONZE.values(), *SILVER.values(), *GOLD, QUARANTINE, RULE_RESULTS)
+
+# Where each layer's CSV lies below the warehouse's root. The name is that of a feed or, for gold, of a table.
+
+CSV_FOLDERS = {
+    "bronze": "bronze/{name}/{batch}",
+    "silver": "silver/{name}/{batch}",
+    "rejected": "metadata/rejected/{batch}/{name}_rejected",
+    "gold": "gold/{name}",
+}
+
+
+def batch_folders(layer: str, feed: Feed, ids: Iterable[str]) -> dict[str, str]:
+    """The CSV folder of a feed in a layer, for each batch id."""
+    return {batch: CSV_FOLDERS[layer].format(name=feed.name, batch=batch) for batch in ids}
+
+
+def export_folder(table: Table) -> str:
+    """The CSV folder of a table of the star layer."""
+    return CSV_FOLDERS["gold"].format(name=table.name)

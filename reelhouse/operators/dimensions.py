@@ -1,7 +1,8 @@
 """Slowly changing dimensions and their surrogate keys.
 
 Deliveries have one row per business key and ``batch_at``. A merge takes any number of batches at once
-and gives what merging them one by one, oldest first, would give, surrogate keys included.
+and gives what merging them one by one, oldest first, would give, surrogate keys included. The members
+that it merges into must include the unknown member.
 """
 
 from collections.abc import Mapping
@@ -11,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.times import END_OF_TIME, START_OF_TIME, timestamp_literal
-from reelhouse.operators.merge import has_changed, merged_rows, upsert, with_previous
-from reelhouse.operators.ordering import Order, number_rows
+from reelhouse.operators.merge import has_changed, replace_keys, upsert, with_previous
+from reelhouse.operators.ordering import Numbered, Order, number_rows
 from reelhouse.operators.stacking import constant_rows
 
 # The keys of the member that stands in for whatever a fact cannot be tied to.
@@ -56,25 +57,32 @@ class Dimension:
             "updated_at": never,
         }
 
-    def _with_keys(self, members: DataFrame, last_key: int) -> DataFrame:
-        return assign_surrogate_keys(members, self.surrogate_key, ["created_at", self.business_key], last_key)
-
 
 class OverwrittenDimension(Dimension):
     """Type 1: one row per business key, holding its newest attributes."""
 
     def merge(self, members: DataFrame, deliveries: DataFrame, last_key: int) -> DataFrame:
-        """Overwrite the attributes and ``updated_at`` of known members, and add the new ones."""
-        key = [self.business_key]
-        members = self.ensure_unknown_member(members)
-        newest = deliveries.groupBy(*key).agg(
-            F.lit(None).cast("bigint").alias(self.surrogate_key),
-            *(F.max_by(name, "batch_at").alias(name) for name in self.attributes),
-            F.min("batch_at").alias("created_at"),
-            F.max("batch_at").alias("updated_at"),
+        """Overwrite the attributes and ``updated_at`` of known members, and add the new ones.
+
+        Only the new business keys are sorted and numbered; the attributes, which may be long texts, join them later.
+        """
+        key = self.business_key
+        arrivals = deliveries.join(members, key, "left_anti").groupBy(key).agg(F.min("batch_at").alias("created_at"))
+        numbered = assign_surrogate_keys(arrivals, self.surrogate_key, ["created_at", key], last_key)
+        return self._overwrite(members, numbered.unionByName(members.select(*numbered.columns)), deliveries)
+
+    def before(self, members: DataFrame, at: Column, earlier_deliveries: DataFrame) -> DataFrame:
+        """The dimension as it stood before the batch at ``at``, given the deliveries up to then."""
+        older = members.where(F.col("created_at") < at).unionByName(self.unknown_member(members.sparkSession))
+        return self._overwrite(older, older, earlier_deliveries)
+
+    def _overwrite(self, members: DataFrame, keys: DataFrame, deliveries: DataFrame) -> DataFrame:
+        key = self.business_key
+        newest = deliveries.groupBy(key).agg(
+            *(F.max_by(name, "batch_at").alias(name) for name in self.attributes), F.max("batch_at").alias("updated_at")
         )
-        touched = merged_rows(members, newest, key, update=[*self.attributes, "updated_at"])
-        return upsert(members, self._with_keys(touched, last_key), key)
+        keyed = newest.join(keys.select(key, self.surrogate_key, "created_at"), key)
+        return replace_keys(members, deliveries, keyed, [key])
 
     def attach_keys(self, rows: DataFrame, members: DataFrame) -> DataFrame:
         """Add each row's surrogate key; that of the unknown member if the dimension lacks its business key."""
@@ -115,12 +123,25 @@ class VersionedDimension(Dimension):
             F.coalesce(closed_at, "batch_at", "updated_at").alias("updated_at"),
         )
 
+    def changes(self, versions: DataFrame, deliveries: DataFrame, last_key: int) -> Numbered:
+        """The versions that the deliveries close, and those that they open, with new surrogate keys."""
+        key = F.col(self.surrogate_key)
+        current = versions.where("is_current").join(deliveries, self.business_key, "left_semi")
+        changed = self.extend(current, deliveries).where(key.isNull() | ~F.col("is_current"))
+        rows, size = number_rows(changed, [key.asc_nulls_first(), "created_at", self.business_key], "_position")
+        keyed = rows.withColumn(self.surrogate_key, F.coalesce(key, F.col("_position") + last_key))
+        return Numbered(keyed.drop("_position"), size)
+
     def merge(self, versions: DataFrame, deliveries: DataFrame, last_key: int) -> DataFrame:
         """Close the versions whose attributes changed, open their successors and add new members."""
-        versions = self.ensure_unknown_member(versions)
-        current = versions.where("is_current").join(deliveries, self.business_key, "left_semi")
-        touched = self._with_keys(self.extend(current, deliveries), last_key)
-        return upsert(versions, touched, [self.business_key, "version"])
+        return upsert(versions, self.changes(versions, deliveries, last_key).rows, [self.surrogate_key])
+
+    def before(self, versions: DataFrame, at: Column) -> DataFrame:
+        """The dimension as it stood before the batch at ``at``: later versions are gone, and their forerunners open."""
+        created, was_open = F.col("created_at"), F.col("effective_end") >= at
+        if_open = {"effective_end": timestamp_literal(END_OF_TIME), "is_current": True, "updated_at": created}
+        older = versions.where(created.isNull() | (created < at))
+        return older.withColumns({name: F.when(was_open, if_open[name]).otherwise(F.col(name)) for name in if_open})
 
     def _unknown_values(self) -> dict[str, Column]:
         return super()._unknown_values() | {

@@ -35,5 +35,7 @@ def side_by_side(*totals: DataFrame) -> DataFrame:
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: ``table_name`` and ``row_count``."""
-    counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}
-    return stack_labeled(counts, "table_name")
+    spark = next(iter(tables.values())).sparkSession
+    zeros = constant_rows(spark, *({"table_name": F.lit(name), "rows": F.lit(0)} for name in tables))
+    ones = (rows.select(F.lit(name), F.lit(1)) for name, rows in tables.items())
+    return reduce(DataFrame.union, ones, zeros).groupBy("table_name").agg(F.sum("rows").alias("row_count"))

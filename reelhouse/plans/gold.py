@@ -14,16 +14,20 @@ from reelhouse.model.history import History
 from reelhouse.model.tables import (
     CATEGORY_MART,
     CHANNEL_MART,
+    CLOSED_VERSIONS,
     DIM_CHANNELS,
     DIM_VIDEOS,
     FACT_VIDEO_STATS,
     KPI_MART,
     SILVER,
+    export_folder,
 )
 from reelhouse.operators.dimensions import UNKNOWN_KEY
+from reelhouse.operators.merge import upsert
 from reelhouse.plans.progress import Layer, claim, loaded_batches
 from reelhouse.plans.silver import staged_rows, validated_after
 from reelhouse.session import checkpoint, map_concurrently, materialize, run_concurrently
+from reelhouse.sources.exports import Exports, exporting
 from reelhouse.sources.store import Draft, Table, Tables, TableStore
 
 DIMENSIONS = {DIM_CHANNELS: star.CHANNEL_DIMENSION, DIM_VIDEOS: star.VIDEO_DIMENSION}
@@ -37,17 +41,20 @@ class Validated(NamedTuple):
     staged_videos: DataFrame
     comment_counts: DataFrame
     current_videos: DataFrame
+    as_of: Column
 
     @classmethod
     def from_store(cls, tables: Tables, batches: Sequence[Batch]) -> "Validated":
         """Read a stored validated layer. Only a load that lags behind it has to go through the comments' history."""
-        last, loaded = max(batches), loaded_batches(tables, Layer.SILVER)
+        loaded = loaded_batches(tables, Layer.SILVER)
+        so_far = [batch for batch in loaded if not batches or batch <= max(batches)]
         if list(batches) == loaded[-1:]:
             counts = star.current_comment_counts(tables.read(SILVER[COMMENTS]))
         else:
-            counts = star.comment_count_history(staged_rows(tables, COMMENTS, [b for b in loaded if b <= last]))
+            counts = star.comment_count_history(staged_rows(tables, COMMENTS, so_far))
         channels, videos = (staged_rows(tables, feed, batches) for feed in (CHANNELS, VIDEOS))
-        return cls(sorted(batches), channels, videos, counts, validated_after(tables, VIDEOS, last))
+        current_videos = validated_after(tables, VIDEOS, so_far)
+        return cls(sorted(batches), channels, videos, counts, current_videos, last_time(so_far))
 
     @classmethod
     def from_history(cls, history: History) -> "Validated":
@@ -56,24 +63,23 @@ class Validated(NamedTuple):
         batches, channels, videos, counts = run_concurrently(
             parts[0].sparkSession, lambda: history.batches, *(partial(materialize, rows) for rows in parts)
         )
-        return cls(batches, channels, videos, counts, VIDEOS.current(videos))
+        return cls(batches, channels, videos, counts, VIDEOS.current(videos), last_time(batches))
 
 
 def load_gold(store: TableStore, batches: Sequence[Batch], csv_copies: bool = True) -> None:
-    """Take ``batches`` from the validated to the star layer. Readers get all six tables and their exports or none."""
-    with store.publishing() as draft:
+    """Take ``batches`` from the validated to the star layer. A failure leaves the previous tables and exports."""
+    with exporting(store.spark, store.root, csv_copies) as exports, store.publishing() as draft:
         claim(draft, Layer.GOLD, batches)
-        build_gold(draft, Validated.from_store(draft, batches), csv_copies)
+        build_gold(draft, Validated.from_store(draft, batches), exports)
 
 
-def build_gold(draft: Draft, source: Validated, csv_copies: bool = True) -> None:
+def build_gold(draft: Draft, source: Validated, exports: Exports | None = None) -> None:
     """Load the star, rebuild the three marts in full from it and, if asked, export all six tables."""
     load_star(draft, source)
-    star_tables = (DIM_CHANNELS, DIM_VIDEOS, FACT_VIDEO_STATS) if csv_copies else ()
     run_concurrently(
         draft.spark,
-        partial(_rebuild_marts, draft, source, csv_copies),
-        *(partial(export_csv, draft, table) for table in star_tables),
+        partial(_rebuild_marts, draft, source, exports),
+        *(partial(_export, draft, table, exports) for table in (DIM_CHANNELS, DIM_VIDEOS, FACT_VIDEO_STATS)),
     )
 
 
@@ -88,8 +94,23 @@ def load_star(draft: Draft, source: Validated) -> None:
 
 
 def merge_dimension(draft: Draft, table: Table, staged: DataFrame) -> None:
-    """Merge staged rows into a stored dimension, keeping the surrogate keys that it has given."""
-    draft.replace(table, DIMENSIONS[table].merge(draft.read(table), staged, draft.last_key(table)))
+    """Merge staged rows into a stored dimension, keeping its surrogate keys. A new one gets its unknown member."""
+    if table == DIM_CHANNELS:
+        _merge_versions(draft, staged)
+    else:
+        members = draft.read(table) if draft.parts(table) else DIMENSIONS[table].unknown_member(draft.spark)
+        draft.replace(table, DIMENSIONS[table].merge(members, staged, draft.last_key(table)))
+
+
+def _merge_versions(draft: Draft, staged: DataFrame) -> None:
+    """Closed versions are only ever appended. The current ones are rewritten, and only if there is a change."""
+    dimension, is_stored = star.CHANNEL_DIMENSION, bool(draft.parts(DIM_CHANNELS))
+    open_parts = [part for part in draft.parts(DIM_CHANNELS) if part != CLOSED_VERSIONS]
+    current = draft.read(DIM_CHANNELS, open_parts) if is_stored else dimension.unknown_member(draft.spark)
+    changes = dimension.changes(current, staged, draft.last_key(DIM_CHANNELS))
+    if changes.size or not is_stored:
+        draft.drop_parts(DIM_CHANNELS, open_parts)
+        draft.write_parts(DIM_CHANNELS, upsert(current, changes.rows, [dimension.surrogate_key]))
 
 
 def seed_unknown_members(draft: Draft) -> None:
@@ -110,9 +131,9 @@ def load_facts(draft: Draft, source: Validated) -> None:
     draft.write_parts(FACT_VIDEO_STATS, snapshots.withColumn("fact_key", _fact_key(draft, ids)), replacing=ids)
 
 
-def export_csv(draft: Draft, table: Table) -> None:
-    """Replace a table's CSV export."""
-    draft.replace(table.csv_copy, draft.read(table))
+def _export(tables: Tables, table: Table, exports: Exports | None) -> None:
+    if exports:
+        exports.replace(export_folder(table), tables.read(table))
 
 
 def _fact_key(tables: Tables, ids: Sequence[str]) -> Column:
@@ -125,19 +146,18 @@ def _fact_key(tables: Tables, ids: Sequence[str]) -> Column:
     return block * block_size + F.col("video_sk") + (tables.last_key(FACT_VIDEO_STATS, without=ids) - UNKNOWN_KEY + 1)
 
 
-def _rebuild_marts(draft: Draft, source: Validated, csv_copies: bool) -> None:
+def _rebuild_marts(draft: Draft, source: Validated, exports: Exports | None) -> None:
     versions = draft.read(DIM_CHANNELS)
     catalog = star.video_catalog(draft.read(FACT_VIDEO_STATS), versions, source.current_videos)
     catalog = checkpoint(catalog.select(*marts.CATALOG_COLUMNS))
     builders = {
         CHANNEL_MART: marts.channel_performance,
         CATEGORY_MART: marts.category_insights,
-        KPI_MART: partial(marts.kpi_summary, versions=versions),
+        KPI_MART: partial(marts.kpi_summary, versions=versions, videos=draft.read(DIM_VIDEOS)),
     }
 
     def rebuild(table: Table) -> None:
-        draft.replace(table, builders[table](catalog).withColumn("updated_at", last_time(source.batches)))
-        if csv_copies:
-            export_csv(draft, table)
+        draft.replace(table, builders[table](catalog).withColumn("updated_at", source.as_of))
+        _export(draft, table, exports)
 
     map_concurrently(draft.spark, rebuild, builders)

@@ -42,6 +42,24 @@ def check_not_overtaken(tables: Tables, batch: Batch) -> None:
         raise LoadOrderError(f"{batch.id} is older than {batch_ids(later)}, which the warehouse already holds.")
 
 
+def check_caught_up(tables: Tables, batches: Sequence[Batch]) -> None:
+    """Raise :class:`LoadOrderError` unless the star layer holds ``batches`` and all that has been validated."""
+    if missing := {*batches, *loaded_batches(tables, Layer.SILVER)} - set(loaded_batches(tables, Layer.GOLD)):
+        raise LoadOrderError(f"The star layer has not loaded {batch_ids(sorted(missing))}.")
+
+
+def withdrawn_ids(tables: Tables) -> list[str]:
+    """The batches that the raw layer keeps but the others must do without."""
+    return tables.progress.get("withdrawn", [])
+
+
+def note_withdrawal(draft: Draft, batch: Batch) -> None:
+    """Note that the draft takes ``batch`` out of the validated and star layers for good."""
+    draft.progress.setdefault("withdrawn", []).append(batch.id)
+    for layer in (Layer.SILVER, Layer.GOLD):
+        del draft.progress[layer][batch.id]
+
+
 def claim(draft: Draft, layer: Layer, batches: Sequence[Batch]) -> None:
     """Note that the draft loads ``batches`` into ``layer``, or raise :class:`LoadOrderError`."""
     layers = list(Layer)
@@ -64,7 +82,8 @@ def _check_identity(tables: Tables, batches: Sequence[Batch]) -> None:
 def _check_order(tables: Tables, upstream: Layer, layer: Layer, batches: Sequence[Batch]) -> None:
     """Merges depend on order, so a layer takes only the next batches, and repeats only its newest."""
     newest = loaded_batches(tables, layer)[-1:]
-    waiting = [batch for batch in loaded_batches(tables, upstream) if not newest or batch > newest[0]]
+    offered = [batch for batch in loaded_batches(tables, upstream) if batch.id not in withdrawn_ids(tables)]
+    waiting = [batch for batch in offered if not newest or batch > newest[0]]
     fresh = sorted(set(batches) - set(newest))
     if fresh != waiting[: len(fresh)]:
         raise LoadOrderError(

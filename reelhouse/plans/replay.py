@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from reelhouse.model.feeds import Feed
 from reelhouse.model.history import History
 from reelhouse.model.tables import SILVER
-from reelhouse.operators.merge import apply_diff, diff_tables
+from reelhouse.operators.merge import apply_diff, diff_tables, upsert
 from reelhouse.plans.gold import merge_dimension
-from reelhouse.plans.upserts import upsert_stored
 from reelhouse.session import checkpoint, run_concurrently
 from reelhouse.sources.store import Table, TableStore
 
@@ -19,7 +18,7 @@ def upsert_batches(store: TableStore, history: History, feed: Feed, update: Sequ
     """Upsert each batch into the feed's validated table, overwriting only the ``update`` columns if given."""
     for rows in _batch_by_batch(history, feed):
         with store.publishing() as draft:
-            upsert_stored(draft, SILVER[feed], rows, [feed.key], update)
+            draft.replace_parts(SILVER[feed], upsert(draft.read(SILVER[feed]), rows, [feed.key], update))
 
 
 def merge_batches(store: TableStore, history: History, feed: Feed, dimension: Table) -> None:

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from reelhouse.model.batches import Batch, batch_ids, batch_table
 from reelhouse.model.feeds import FEEDS, Feed
-from reelhouse.model.tables import BRONZE, CHECKED, CLEAN_CSV, QUARANTINE, REJECTS_CSV, RULE_RESULTS, SILVER
+from reelhouse.model.tables import BRONZE, CHECKED, QUARANTINE, RULE_RESULTS, SILVER, batch_folders
 from reelhouse.operators.dimensions import assign_surrogate_keys
 from reelhouse.operators.quality import valid_rows
 from reelhouse.operators.stacking import stack, stack_labeled
 from reelhouse.plans.progress import Layer, claim, loaded_batches
-from reelhouse.plans.upserts import upsert_stored
 from reelhouse.session import map_concurrently, run_concurrently
+from reelhouse.sources.exports import Exports, exporting
 from reelhouse.sources.store import Draft, Tables, TableStore
 
 
@@ -33,28 +33,41 @@ def load_silver(store: TableStore, batches: Sequence[Batch], run_id: str, csv_co
 
     With ``csv_copies``, each feed's clean and rejected rows are also written as CSV, for the batches that have any.
     """
-    spark, ids = store.spark, batch_ids(batches)
-    with store.publishing() as draft:
+    with exporting(store.spark, store.root, csv_copies) as exports, store.publishing() as draft:
         claim(draft, Layer.SILVER, batches)
-        sizes = map_concurrently(spark, partial(_check_feed, draft, ids), FEEDS)
-        checked = {feed: draft.read(CHECKED[feed], ids) for feed in FEEDS}
-        rejects = {feed: feed.rejects(rows) for feed, rows in checked.items()}
-        merges = [partial(_upsert_feed, draft, batches, feed) for feed in FEEDS]
-        records = [
-            partial(write_quarantine, draft, rejects, F.lit(run_id), ids),
-            partial(write_rule_results, draft, checked, batch_table(spark, batches), F.lit(run_id), ids),
-        ]
-        if csv_copies:
-            for feed, rows in checked.items():
-                records.append(partial(draft.write_parts, CLEAN_CSV[feed], valid_rows(rows), ids))
-                records.append(partial(draft.write_parts, REJECTS_CSV[feed], rejects[feed], ids))
-        new_keys = sum(run_concurrently(spark, *merges, *records)[: len(merges)])
-        processed, rejected = map(sum, zip(*sizes.values(), strict=True))
-        counters = RunCounters(processed, processed - rejected, processed - rejected - new_keys, rejected)
-        draft.progress["counters"] = {batch_id: counters for batch_id in ids}
+        counters = check_batches(draft, batches)
+        *new_keys, _ = run_concurrently(
+            store.spark,
+            *(partial(_upsert_feed, draft, batches, feed) for feed in FEEDS),
+            partial(audit_batches, draft, batches, run_id, exports),
+        )
+        counters = counters._replace(records_updated=counters.records_inserted - sum(new_keys))
+        draft.progress["counters"] = dict.fromkeys(batch_ids(batches), counters)
     return counters
 
 
+def check_batches(draft: Draft, batches: Sequence[Batch]) -> RunCounters:
+    """Validate the raw rows of ``batches``, store each with its verdict, and count them."""
+    sizes = map_concurrently(draft.spark, partial(_check_feed, draft, batch_ids(batches)), FEEDS)
+    processed, rejected = map(sum, zip(*sizes.values(), strict=True))
+    return RunCounters(processed, processed - rejected, records_rejected=rejected)
+
+
+def audit_batches(draft: Draft, batches: Sequence[Batch], run_id: str, exports: Exports | None) -> None:
+    """Replace the quarantined rows, the rule results and the CSV of checked ``batches``."""
+    ids = batch_ids(batches)
+    checked = {feed: draft.read(CHECKED[feed], ids) for feed in FEEDS}
+    rejects = {feed: feed.rejects(rows) for feed, rows in checked.items()}
+    records = [
+        partial(write_quarantine, draft, rejects, F.lit(run_id), ids),
+        partial(write_rule_results, draft, checked, batch_table(draft.spark, batches), F.lit(run_id), ids),
+    ]
+    for feed in FEEDS if exports else ():
+        for layer, rows in (("silver", staged_rows(draft, feed, batches)), ("rejected", rejects[feed])):
+            records.append(partial(exports.replace_batches, batch_folders(layer, feed, ids), rows))
+    run_concurrently(draft.spark, *records)
+
+
 def last_counters(tables: Tables, batch: Batch) -> RunCounters:
     """The counters of the newest validated load, if it took in ``batch``."""
     return RunCounters(*tables.progress.get("counters", {}).get(batch.id, ()))
@@ -65,12 +78,11 @@ def staged_rows(tables: Tables, feed: Feed, batches: Sequence[Batch]) -> DataFra
     return valid_rows(tables.read(CHECKED[feed], batch_ids(batches))).selectExpr(*SILVER[feed].schema.names)
 
 
-def validated_after(tables: Tables, feed: Feed, batch: Batch) -> DataFrame:
-    """A validated table as it stood after ``batch``; rebuilt from the staged rows if it has moved on since."""
-    loaded = loaded_batches(tables, Layer.SILVER)
-    if batch == loaded[-1]:
+def validated_after(tables: Tables, feed: Feed, batches: Sequence[Batch]) -> DataFrame:
+    """A validated table as it stood after its first ``batches``; rebuilt from their staged rows if it has moved on."""
+    if list(batches) == loaded_batches(tables, Layer.SILVER):
         return tables.read(SILVER[feed])
-    return feed.current(staged_rows(tables, feed, [earlier for earlier in loaded if earlier <= batch]))
+    return feed.current(staged_rows(tables, feed, batches))
 
 
 def write_quarantine(
@@ -100,11 +112,25 @@ def _check_feed(draft: Draft, ids: Sequence[str], feed: Feed) -> tuple[int, int]
 
 
 def _upsert_feed(draft: Draft, batches: Sequence[Batch], feed: Feed) -> int:
-    """Merge a feed's valid rows into its table, and tell how many keys were new."""
+    """Merge a feed's valid rows into its table, and tell how many of their keys no earlier batch staged.
+
+    A batch supersedes rows of nearly every earlier one, so the table is rewritten by one anti-join and union.
+    """
     if not draft.folders(CHECKED[feed], batch_ids(batches)):
         return 0
-    staged, keys = staged_rows(draft, feed, batches), Observation()
+    table, staged = SILVER[feed], staged_rows(draft, feed, batches)
     newest = staged if len(batches) == 1 else feed.current(staged)
-    counted = newest.observe(keys, F.count("*").alias("n"))
-    known = upsert_stored(draft, SILVER[feed], counted, [feed.key], touched=staged)
-    return keys.get["n"] - known
+    stored, stored_parts = draft.read(table), draft.parts(table)
+    if not stored_parts:
+        return draft.replace_parts(table, newest)
+    delivered = staged.select(feed.key, F.lit(True).alias("_superseded"))
+    known = Observation()
+    marked = stored.join(delivered if len(batches) == 1 else delivered.distinct(), feed.key, "left")
+    merged = stack([marked, newest.withColumn("_superseded", F.lit(False))])
+    merged = merged.observe(known, F.expr("count_if(not _superseded) - count_if(_superseded) as new_keys"))
+    draft.replace_parts(table, merged.where("_superseded is not true"))
+    if set(stored_parts).isdisjoint(batch_ids(batches)):
+        return known.get["new_keys"]
+    # On a repeat the table already holds the batch's own keys.
+    earlier = [batch for batch in loaded_batches(draft, Layer.SILVER) if batch < min(batches)]
+    return newest.join(staged_rows(draft, feed, earlier), feed.key, "left_anti").count()

@@ -1,27 +1,21 @@
-"""Upserting into a stored table without moving more of it than necessary."""
+"""Upserting a few rows into a stored table without moving more of it than necessary."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reelhouse.operators.merge import merged_rows, replace_keys
+from reelhouse.operators.merge import replace_keys
 from reelhouse.session import materialize
 from reelhouse.sources.store import Draft, Table
 
 
 def upsert_stored(
-    draft: Draft,
-    table: Table,
-    rows: DataFrame,
-    key: Sequence[str],
-    update: Sequence[str] | None = None,
-    touched: DataFrame | None = None,
+    draft: Draft, table: Table, rows: DataFrame, key: Sequence[str], touched: DataFrame | None = None
 ) -> int:
     """Upsert ``rows`` into a table that is stored in parts, and tell how many stored rows that supersedes.
 
-    Known keys take only the ``update`` columns, if given. Keys in ``touched``, which must include those
-    of ``rows``, are deleted if they get no new row.
+    Keys in ``touched``, which must include those of ``rows``, are deleted if they get no new row.
 
     The superseded rows are first found from the key columns alone. Only their parts are rewritten, so
     new keys are just appended; and while they are few enough to broadcast, no stored text is shuffled.
@@ -35,8 +29,6 @@ def upsert_stored(
     known = materialize(known.observe(found, F.count("*").alias("size"), F.collect_set("part").alias("parts")))
     parts = found.get["parts"]
     affected = draft.read(table, parts)
-    if update is not None:
-        rows = merged_rows(affected.join(known, list(key), "left_semi"), rows, key, update)
     draft.drop_parts(table, parts)
     draft.write_parts(table, replace_keys(affected, known, rows, key))
     return found.get["size"]

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.model import runs, star
-from reelhouse.model.batches import batch_id_from_time
+from reelhouse.model.batches import batch_id_from_time, batch_ids
 from reelhouse.model.feeds import CHANNELS, COMMENTS, FEEDS, VIDEOS, Feed
 from reelhouse.model.history import History
-from reelhouse.model.tables import ERROR_LOG, QUARANTINE, REJECTS_CSV, RULE_RESULTS, RUN_EVENTS, RUN_LEDGER
+from reelhouse.model.tables import ERROR_LOG, QUARANTINE, RULE_RESULTS, RUN_EVENTS, RUN_LEDGER, batch_folders
 from reelhouse.operators.stacking import stack
 from reelhouse.plans.silver import write_quarantine, write_rule_results
 from reelhouse.reports import feed_health, star_health
 from reelhouse.session import checkpoint, map_concurrently, run_concurrently
+from reelhouse.sources.exports import exporting
 from reelhouse.sources.parquet import read_input
 from reelhouse.sources.store import TableStore
 
@@ -22,11 +23,12 @@ def quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
     """Store every rejected raw row, as JSON with its lineage and reasons and as CSV per feed and batch."""
     history, store = History.read(spark, folder), TableStore.scratch(spark)
     rejects = map_concurrently(spark, lambda feed: checkpoint(feed.rejects(history.checked(feed))), FEEDS)
-    with store.publishing() as draft:
+    with exporting(spark, store.root) as exports, store.publishing() as draft:
+        folders = {feed: batch_folders("rejected", feed, batch_ids(history.batches)) for feed in FEEDS}
         run_concurrently(
             spark,
             partial(write_quarantine, draft, rejects, run_id=F.col("batch_id")),
-            *(partial(draft.write_parts, REJECTS_CSV[feed], rows) for feed, rows in rejects.items()),
+            *(partial(exports.replace_batches, folders[feed], rows) for feed, rows in rejects.items()),
         )
     return store.read(QUARANTINE).drop("batch_id", "run_id")
 

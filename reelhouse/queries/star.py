@@ -29,7 +29,8 @@ from reelhouse.plans.silver import load_silver
 from reelhouse.plans.warehouse import run_backlog
 from reelhouse.reports.loads import export_volumes, star_sizes
 from reelhouse.reports.star_health import star_violations
-from reelhouse.session import materialize, scratch_folder
+from reelhouse.session import materialize, scratch_folder, working_copies
+from reelhouse.sources.exports import exporting
 from reelhouse.sources.jdbc import Database
 from reelhouse.sources.parquet import read_input
 from reelhouse.sources.store import Table, TableStore
@@ -183,8 +184,8 @@ def _stored_star(spark: SparkSession, folder: str) -> tuple[TableStore, Validate
 
 def _stored_gold(spark: SparkSession, folder: str, csv_copies: bool) -> TableStore:
     store = TableStore.scratch(spark)
-    with store.publishing() as draft:
-        build_gold(draft, Validated.from_history(History.read(spark, folder)), csv_copies)
+    with exporting(spark, store.root, csv_copies) as exports, store.publishing() as draft, working_copies(spark):
+        build_gold(draft, Validated.from_history(History.read(spark, folder)), exports)
     return store
 
 

@@ -2,13 +2,12 @@
 
 Parquet has no transactions, so nothing is changed in place. Every write goes to a new folder, and a
 small JSON file, the release, lists the folders that make up each table. Creating the next release is
-the only step that readers can notice. Nothing is deleted, so a failed job leaves the previous release
-whole and a running query keeps its files. There must be one writer at a time.
+the only step that readers can notice. A failed job leaves the previous release whole, and a running query
+keeps its files until they are reclaimed. There must be one writer at a time.
 """
 
 import copy
 import json
-import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelhouse.session import scratch_folder
-from reelhouse.sources import csv_files, filesystem
+from reelhouse.sources import filesystem
 
 _WHOLE_TABLE = ""
 _PART_FOLDER = "part"
@@ -37,18 +36,12 @@ class Table:
     ddl: str
     serial: str | None = None
     part: str = "batch_id"
-    file_format: str = "parquet"
 
     @cached_property
     def schema(self) -> StructType:
         """The declared columns."""
         return StructType.fromDDL(self.ddl)
 
-    @cached_property
-    def csv_copy(self) -> "Table":
-        """The table that holds the same rows as headed CSV."""
-        return Table(f"{self.name}_csv", self.ddl, file_format="csv")
-
     def conform(self, rows: DataFrame) -> DataFrame:
         """Just the declared columns, in order and with their types."""
         return rows.selectExpr(*self.schema.names).to(self.schema)
@@ -109,8 +102,10 @@ class Tables:
     def _load(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, table.schema)
-        options = csv_files.READ_OPTIONS if table.file_format == "csv" else {}
-        return self.spark.read.load(folders, table.file_format, table.schema, **options)
+        return self.spark.read.schema(table.schema).parquet(*folders)
+
+    def _part_folders(self, folder: str) -> list[str]:
+        return filesystem.list_names(self.spark, f"{self._tables}/{folder}", f"{_PART_FOLDER}=*")
 
 
 class Draft(Tables):
@@ -138,17 +133,22 @@ class Draft(Tables):
         part_name = F.lit(*replacing) if len(replacing) == 1 else F.expr(table.part)
         written = self._write(table, rows, part_name)
         self.drop_parts(table, replacing)
-        for name in filesystem.list_names(self.spark, f"{self._tables}/{written.folder}", f"{_PART_FOLDER}=*"):
+        for name in self._part_folders(written.folder):
             self._enlist(table, name.partition("=")[2], f"{written.folder}/{name}", written.last_key)
         return written.size
 
+    def replace_parts(self, table: Table, rows: DataFrame) -> int:
+        """Make ``rows`` the whole of a table that is stored in parts, and tell how many they are."""
+        self.drop_parts(table, self.parts(table))
+        return self.write_parts(table, rows)
+
     def drop_parts(self, table: Table, parts: Collection[str]) -> None:
         """Leave these parts out of the table from this release on."""
         for part in parts:
             self._release.folders.get(table.name, {}).pop(part, None)
 
     def _write(self, table: Table, rows: DataFrame, part_name: Column | None = None) -> _Written:
-        folder = f"{table.name}/{self._release.number:06d}-{uuid.uuid4().hex[:12]}"
+        folder = filesystem.new_folder(f"{self._tables}/{table.name}", f"{self._release.number:06d}")
         measured = Observation()
         metrics = F.expr("count(*) as size"), F.expr(f"greatest(max({table.serial or 0}), 0) as last_key")
         rows = table.conform(rows).observe(measured, *metrics)
@@ -156,9 +156,8 @@ class Draft(Tables):
             writer = rows.write
         else:
             writer = rows.withColumn(_PART_FOLDER, part_name).write.partitionBy(_PART_FOLDER)
-        options = csv_files.WRITE_OPTIONS if table.file_format == "csv" else {}
-        writer.save(f"{self._tables}/{folder}", table.file_format, **options)
-        return _Written(folder, **measured.get)
+        writer.parquet(folder)
+        return _Written(folder.removeprefix(f"{self._tables}/"), **measured.get)
 
     def _enlist(self, table: Table, part: str, folder: str, last_key: int) -> None:
         self._release.folders.setdefault(table.name, {}).setdefault(part, []).append(folder)
@@ -173,8 +172,7 @@ class TableStore(Tables):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, _Release())
         self._releases = f"{self.root}/releases"
-        names = filesystem.list_names(spark, self._releases, "*.json")
-        if names:
+        if names := self._release_names():
             self._release = _Release(**json.loads(filesystem.read_text(spark, f"{self._releases}/{names[-1]}")))
 
     @classmethod
@@ -210,21 +208,41 @@ class TableStore(Tables):
 
     def retired_folders(self) -> list[str]:
         """The table folders that were replaced, reset or left by a failed job. Those of a load in progress are not."""
-        in_use = {
-            tuple(folder.split("/")[:2])
-            for parts in self._release.folders.values()
-            for folders in parts.values()
-            for folder in folders
-        }
-        return [
-            f"{self._tables}/{table}/{name}"
-            for table in filesystem.list_names(self.spark, self._tables, "*")
-            for name in filesystem.list_names(self.spark, f"{self._tables}/{table}", "[0-9]*-*")
-            if (table, name) not in in_use and int(name.partition("-")[0]) <= self._release.number
-        ]
+        in_use = {folder for parts in self._release.folders.values() for part in parts.values() for folder in part}
+        partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
+        written = []
+        for table in filesystem.list_names(self.spark, self._tables, "*"):
+            for name in filesystem.list_names(self.spark, f"{self._tables}/{table}", "[0-9]*-*"):
+                if (folder := f"{table}/{name}") in partly_in_use:
+                    written += [f"{folder}/{part}" for part in self._part_folders(folder)]
+                elif int(name.partition("-")[0]) <= self._release.number:
+                    written.append(folder)
+        return [f"{self._tables}/{folder}" for folder in written if folder not in in_use]
+
+    def reclaim(self) -> list[str]:
+        """Free the retired folders and old releases that this process wrote, and give the retired folders that stay.
+
+        Readers of earlier releases lose their files. What other processes wrote is left to a retention job.
+        """
+        for name in self._release_names()[:-1]:
+            filesystem.remove_own(self.spark, f"{self._releases}/{name}")
+        return [folder for folder in self.retired_folders() if not filesystem.remove_own(self.spark, folder)]
+
+    def read_all_files(self, table: Table) -> DataFrame:
+        """The rows in all files of a table that exist, whether or not a release uses them."""
+        folder = f"{self._tables}/{table.name}"
+        if not filesystem.exists(self.spark, folder):
+            return empty_table(self.spark, table.schema)
+        return self.spark.read.schema(table.schema).parquet(folder, recursiveFileLookup=True)
+
+    def _release_names(self) -> list[str]:
+        return filesystem.list_names(self.spark, self._releases, "*.json")
 
     def _publish(self, release: _Release) -> None:
-        filesystem.create_text(self.spark, self._releases, f"{release.number:012d}.json", json.dumps(asdict(release)))
+        name = f"{release.number:012d}.json"
+        if any(other >= name for other in self._release_names()):
+            raise FileExistsError(f"Another writer has published to {self.root} in the meantime.")
+        filesystem.create_text(self.spark, self._releases, name, json.dumps(asdict(release)))
         self._release = release
 
 

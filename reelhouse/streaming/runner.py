@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from reelhouse.session import default_setting
+from reelhouse.session import default_setting, working_copies
 from reelhouse.sources.store import Draft, TableStore
 
 # No watermark ever frees state, so it is kept on disk rather than on the heap.
@@ -19,9 +19,19 @@ _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateSto
 def start_stream(
     stream: DataFrame, store: TableStore, name: str, handle: Callable[[DataFrame, int], None], interval: str | None
 ) -> StreamingQuery:
-    """Hand each micro-batch and its number to ``handle``, at least once. The position is kept in the store."""
+    """Hand each micro-batch and its number to ``handle``, at least once. The position is kept in the store.
+
+    A micro-batch frees its working copies when it ends. What it supersedes is freed when the next one begins, which
+    gives readers of the previous release until then.
+    """
+
+    def handle_tidily(rows: DataFrame, number: int) -> None:
+        store.reclaim()
+        with working_copies(store.spark):
+            handle(rows, number)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_tidily).trigger(**trigger)
     with default_setting(store.spark, "spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK):
         return writer.option("checkpointLocation", store.log_folder(f"stream_{name}")).start()
 

@@ -1,15 +1,25 @@
-"""A live status board of runs."""
+"""A live status board of runs.
+
+Spark's keyed state remembers which events were seen and, per run, a fixed number of landmarks and counts. So a
+micro-batch reads no earlier event, and a run with very many events has no larger state than any other.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelhouse.model.runs import run_board
-from reelhouse.operators.joins import children_of
+from reelhouse.model.runs import FAILURE, START, run_landmarks
+from reelhouse.operators.joins import lookup
+from reelhouse.operators.stacking import stack_labeled
 from reelhouse.plans.upserts import upsert_stored
+from reelhouse.session import materialize, run_concurrently
 from reelhouse.sources.store import Draft, Table, TableStore, week_of
 from reelhouse.streaming.runner import maintain
 
-SEEN_EVENTS = Table("run_events_seen", "event_id bigint, run_id string, event_type string, event_at timestamp_ntz")
+# Failures before their run's first start. They do not count unless an earlier start still arrives.
+EARLY_FAILURES = Table("run_failures_before_start", "event_id bigint, run_id string, event_at timestamp_ntz")
 RUN_BOARD = Table(
     "run_board",
     "run_id string, status string, start_time timestamp_ntz, end_time timestamp_ntz, attempts bigint, failures bigint",
@@ -19,12 +29,26 @@ RUN_BOARD = Table(
 
 def maintain_run_board(events: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
     """Keep :data:`RUN_BOARD` current from events that come late, out of order or twice."""
-    return maintain(events, store, "run_board", _apply_events, interval)
+    is_start, is_failure = (F.col("event_type") == event_type for event_type in (START, FAILURE))
+    distinct = events.select("event_id", "run_id", "event_type", "event_at").dropDuplicates(["event_id"])
+    counts = F.count_if(is_start).alias("attempts"), F.count_if(is_failure).alias("failures")
+    updates = {
+        "run": run_landmarks(distinct, *counts),
+        "failure": events.where(is_failure).select(*EARLY_FAILURES.schema.names),
+    }
+    return maintain(stack_labeled(updates, "kind"), store, "run_board", _apply_updates, interval)
 
 
-def _apply_events(draft: Draft, rows: DataFrame) -> None:
-    """Fold the touched runs anew from all their events, since a late start changes which others count."""
-    earlier = draft.read(SEEN_EVENTS)
-    arrived = draft.append(SEEN_EVENTS, rows)
-    board = run_board(arrived.unionByName(children_of(earlier, "run_id", arrived, "run_id")))
-    upsert_stored(draft, RUN_BOARD, board, ["run_id"], touched=arrived.select("run_id").distinct())
+def _apply_updates(draft: Draft, rows: DataFrame) -> None:
+    arrived = materialize(rows, draft.spark)
+    runs = arrived.where("kind = 'run' and first_start is not null")
+    failures = EARLY_FAILURES.conform(arrived.where("kind = 'failure'")).union(draft.read(EARLY_FAILURES)).distinct()
+    in_time = F.struct("event_at", "event_id") > F.col("first_start")
+    early = materialize(lookup(failures, runs.select("run_id", "first_start"), ["run_id"], "left_anti", in_time))
+    board = runs.join(early.groupBy("run_id").count(), "run_id", "left")
+    board = board.withColumn("failures", F.col("failures") - F.coalesce("count", F.lit(0)))
+    run_concurrently(
+        draft.spark,
+        partial(draft.replace, EARLY_FAILURES, early),
+        partial(upsert_stored, draft, RUN_BOARD, board, ["run_id"], touched=runs),
+    )

@@ -8,24 +8,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.functions.text import clean_and_cut
-from reelhouse.model.batches import list_batches, stamp_lineage
+from reelhouse.model.batches import batch_ids, list_batches, stamp_lineage
 from reelhouse.model.feeds import CHANNELS, VIDEOS, Feed
 from reelhouse.model.history import History
 from reelhouse.model.tables import BRONZE, DIM_CHANNELS, QUARANTINE, SILVER
 from reelhouse.operators.dimensions import assign_surrogate_keys
-from reelhouse.operators.joins import children_of
-from reelhouse.operators.merge import merged_rows
+from reelhouse.operators.joins import children_of, lookup
+from reelhouse.operators.merge import merged_rows, upsert
 from reelhouse.operators.quality import valid_rows
 from reelhouse.operators.stacking import stack_labeled
+from reelhouse.plans.bronze import load_bronze
+from reelhouse.plans.corrections import restate_batches
 from reelhouse.plans.file_ingest import ingest_files
 from reelhouse.plans.gold import merge_dimension
-from reelhouse.plans.progress import LoadOrderError
+from reelhouse.plans.progress import Layer, loaded_batches
+from reelhouse.plans.silver import write_quarantine
 from reelhouse.plans.upserts import upsert_stored
 from reelhouse.plans.warehouse import run_backlog
 from reelhouse.session import materialize, run_concurrently
-from reelhouse.sources.store import Draft, TableStore
+from reelhouse.sources.store import Draft, Table, TableStore
 from reelhouse.streaming.runner import maintain, start_stream
 
+SEEN_KEYS = Table("channel_keys_seen", "channel_id string, batch_at timestamp_ntz, row_no bigint, batch_id string")
+
 
 def ingest_arriving_files(files: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
     """Append the records of each arriving file to the raw tables, setting refused files aside."""
@@ -33,8 +38,14 @@ def ingest_arriving_files(files: DataFrame, store: TableStore, interval: str | N
 
 
 def maintain_videos(videos: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
-    """Keep the validated video table and its quarantine current from raw rows in any order."""
-    return maintain(stamp_lineage(videos, F.lit(VIDEOS.file_name)), store, "videos", _apply_videos, interval)
+    """Keep the validated video table and its quarantine current from raw rows in any order.
+
+    Spark's keyed state knows the first row of each video and batch, so arriving rows are judged without history.
+    """
+    rows = _with_video_key(stamp_lineage(videos, F.lit(VIDEOS.file_name)))
+    claims = rows.dropna(subset=VIDEOS.key).groupBy(VIDEOS.key, "batch_at")
+    claims = claims.agg(F.min("row_no").alias("row_no"), F.count("*").alias("copies"))
+    return maintain(stack_labeled({"row": rows, "claim": claims}, "kind"), store, "videos", _apply_videos, interval)
 
 
 def maintain_channel_history(channels: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
@@ -45,32 +56,63 @@ def maintain_channel_history(channels: DataFrame, store: TableStore, interval: s
 def maintain_star(
     feeds: Mapping[Feed, DataFrame], store: TableStore, interval: str | None = None, csv_copies: bool = False
 ) -> StreamingQuery:
-    """Take whole batches of the three feeds, arriving oldest first, through all layers."""
+    """Take batches of the three feeds, arriving oldest first, through all layers.
+
+    A trigger may fire between the files of one delivery. Rows of a batch that is already loaded are added to its
+    raw rows, and the batch is restated.
+    """
 
     def load_deliveries(rows: DataFrame, number: int) -> None:
         arrived = materialize(rows, store.spark)
         batches = list_batches([arrived])
-        with store.publishing() as draft:
-            first_seen = draft.progress.setdefault("deliveries", {})
-            if split := [batch.id for batch in batches if first_seen.setdefault(batch.id, number) != number]:
-                raise LoadOrderError(f"More rows arrived for {split}; a delivery must come whole.")
-        history = History.from_feed_logs({feed: arrived.where(F.col("feed") == feed.name) for feed in feeds})
-        run_backlog(store, history.raw, batches, csv_copies)
+        raw = History.from_feed_logs({feed: arrived.where(F.col("feed") == feed.name) for feed in feeds}).raw
+        validated = [batch for batch in batches if batch in loaded_batches(store, Layer.SILVER)]
+        if begun := [batch for batch in batches if batch in loaded_batches(store, Layer.BRONZE)]:
+            stored = {feed: store.read(BRONZE[feed], batch_ids(begun)) for feed in feeds}
+            whole = {feed: upsert(stored[feed], raw[feed], ["batch_at", "row_no"]) for feed in feeds}
+            load_bronze(store, whole, begun, csv_copies)
+        if set(batches) - set(loaded_batches(store, Layer.GOLD)):
+            run_backlog(store, raw, batches, csv_copies)
+        if validated:
+            restate_batches(store, validated, csv_copies)
 
     deliveries = stack_labeled({feed.name: rows for feed, rows in feeds.items()}, "feed")
     return start_stream(deliveries, store, "star", load_deliveries, interval)
 
 
+def _with_video_key(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(VIDEOS.key, clean_and_cut(F.col("id")))
+
+
 def _apply_videos(draft: Draft, rows: DataFrame) -> None:
-    """Judge the touched videos anew from all their raw rows: a late row can take a key from one already accepted."""
-    raw, table, key = BRONZE[VIDEOS], SILVER[VIDEOS], VIDEOS.key
-    earlier = draft.read(raw).withColumn(key, clean_and_cut(F.col("id")))
-    arrived = draft.append(raw, VIDEOS.normalize(rows)).withColumn(key, clean_and_cut(F.col("id")))
-    checked = materialize(VIDEOS.check(arrived.unionByName(children_of(earlier, key, arrived, key))))
-    current, touched = VIDEOS.current(valid_rows(checked)), arrived.select(key).distinct()
+    """Quarantine or upsert the arrived rows. Earlier raw rows are read only if one of them has lost its key."""
+    table, key = SILVER[VIDEOS], VIDEOS.key
+    updates = materialize(rows, draft.spark)
+    arrived = updates.where("kind = 'row'")
+    claims = updates.where("kind = 'claim'").select(key, "batch_at", "row_no", "copies")
+    checked = materialize(VIDEOS.check(arrived, earlier=claims))
+    stored_times = draft.read(table).selectExpr(key, "batch_at as stored_at")
+    valid = VIDEOS.current(valid_rows(checked))
+    newer = lookup(valid, stored_times, [key], "left_anti", F.expr("stored_at > batch_at"))
+    run_concurrently(
+        draft.spark,
+        partial(draft.append, BRONZE[VIDEOS], VIDEOS.normalize(arrived)),
+        partial(write_quarantine, draft, {VIDEOS: VIDEOS.rejects(checked)}, F.col("batch_id")),
+        partial(upsert_stored, draft, table, newer, [key]),
+    )
+    firsts = arrived.groupBy(key, "batch_at").agg(F.min("row_no").alias("row_no"), F.count("*").alias("arrived"))
+    overtaken = claims.join(firsts, [key, "batch_at", "row_no"]).where("copies > arrived").select(key).distinct()
+    if not overtaken.isEmpty():
+        _judge_again(draft, overtaken)
+
+
+def _judge_again(draft: Draft, videos: DataFrame) -> None:
+    """Judge videos anew from all their raw rows, since a late row has taken a key from one that came before it."""
+    key = VIDEOS.key
+    checked = materialize(VIDEOS.check(children_of(_with_video_key(draft.read(BRONZE[VIDEOS])), key, videos, key)))
     run_concurrently(
         draft.spark,
-        partial(upsert_stored, draft, table, current, [key], touched=touched),
+        partial(upsert_stored, draft, SILVER[VIDEOS], VIDEOS.current(valid_rows(checked)), [key], touched=videos),
         partial(_upsert_quarantine, draft, checked),
     )
 
@@ -86,11 +128,10 @@ def _upsert_quarantine(draft: Draft, checked: DataFrame) -> None:
 
 
 def _apply_channels(draft: Draft, rows: DataFrame) -> None:
-    """The validated table knows each channel's last batch, which exposes duplicates across micro-batches."""
-    table, key = SILVER[CHANNELS], CHANNELS.key
-    fresh = materialize(CHANNELS.stage(rows), draft.spark).join(draft.read(table), [key, "batch_at"], "left_anti")
+    """As rows come in order, only the newest batch seen so far can go on, and only its keys can be repeated."""
+    checked = materialize(CHANNELS.check(rows, draft.read(SEEN_KEYS, draft.parts(SEEN_KEYS)[-1:])), draft.spark)
     run_concurrently(
         draft.spark,
-        partial(upsert_stored, draft, table, CHANNELS.current(fresh), [key]),
-        partial(merge_dimension, draft, DIM_CHANNELS, fresh),
+        partial(draft.write_parts, SEEN_KEYS, checked),
+        partial(merge_dimension, draft, DIM_CHANNELS, valid_rows(checked)),
     )

@@ -8,9 +8,11 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelhouse.model.tables import FEED_LOG, LOAD_MARKS, RUN_EVENTS
 from reelhouse.queries.definitions import SQL_FOLDER, load_definitions, standalone_sql
 
 INPUT_TABLES = ("channel_feed", "video_feed", "comment_feed", "feed_files", "run_events", "load_marks")
@@ -24,6 +26,14 @@ def table(spark, ddl, rows):
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def write_inputs(folder, **records):
+    """Write input tables from dicts. Absent values are null, absent tables empty, and ``row_no`` counts from 0."""
+    for log in (*FEED_LOG.values(), RUN_EVENTS, LOAD_MARKS):
+        rows = [{"row_no": number, **row} for number, row in enumerate(records.get(log.name, []))]
+        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(log.schema)), Path(folder, f"{log.name}.parquet"))
+    return str(folder)
+
+
 def evaluate(spark, expression, values, data_type="string"):
     """The result of a column function for each of ``values``."""
     rows = table(spark, f"position int, value {data_type}", enumerate(values))

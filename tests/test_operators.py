@@ -152,7 +152,7 @@ def merged_both_ways(spark, dimension, deliveries):
     rows = table(
         spark, "id string, batch_at timestamp_ntz, name string", [(*key, name) for key, name in deliveries.items()]
     )
-    stepwise = empty = dimension.unknown_member(spark).limit(0)
+    stepwise = empty = dimension.ensure_unknown_member(dimension.unknown_member(spark).limit(0))
     for month in (1, 2, 3, 3):
         last_key = max([0, *(row.sk for row in stepwise.collect())])
         stepwise = dimension.merge(stepwise, rows.where(F.month("batch_at") == month), last_key).checkpoint()

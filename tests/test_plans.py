@@ -1,16 +1,16 @@
 """Properties of physical plans that only matter, and only show, at scale."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from reelhouse.model.feeds import CHANNELS, VIDEOS
 from reelhouse.model.history import History
-from reelhouse.model.star import CHANNEL_DIMENSION
-from reelhouse.model.tables import FEED_LOG
+from reelhouse.model.star import CHANNEL_DIMENSION, VIDEO_DIMENSION
+from reelhouse.operators import dimensions
 from reelhouse.queries import analytics, audit, raw, star, validated
-from reelhouse.sources import parquet
-from tests.support import assert_same_rows, executed_plan, session_settings
+from tests.support import executed_plan, session_settings
 
 LAZY_QUERIES = [
     validated.validate_videos,
@@ -35,7 +35,7 @@ def test_no_nested_loops_python_or_forced_broadcasts(spark, sample, query):
 
 
 def test_the_first_merge_of_a_dimension_is_no_nested_loop(spark, sample):
-    empty = CHANNEL_DIMENSION.unknown_member(spark).limit(0)
+    empty = CHANNEL_DIMENSION.unknown_member(spark)
     merged = CHANNEL_DIMENSION.merge(empty, History.read(spark, sample).staged(CHANNELS), last_key=0)
     assert "NestedLoop" not in executed_plan(merged)
 
@@ -62,10 +62,10 @@ def test_files_are_parsed_without_a_shuffle(spark, sample):
     assert "Exchange" not in executed_plan(raw.dump_nullable_scan(spark, sample))
 
 
-def test_one_large_row_group_is_spread_over_the_cores(spark, sample, monkeypatch):
-    as_is = parquet.read_input(spark, sample, FEED_LOG[VIDEOS])
-    monkeypatch.setattr(parquet, "_MIN_BYTES_PER_TASK", 1)
-    monkeypatch.setattr(parquet, "_MIN_SPEEDUP", 1)
-    spread = parquet.read_input(spark, sample, FEED_LOG[VIDEOS])
-    assert (as_is.rdd.getNumPartitions(), spread.rdd.getNumPartitions()) == (1, spark.sparkContext.defaultParallelism)
-    assert_same_rows(spread.collect(), as_is.collect())
+def test_only_new_business_keys_are_sorted_for_numbering(spark, sample, monkeypatch):
+    numbered = Mock(wraps=dimensions.number_rows)
+    monkeypatch.setattr(dimensions, "number_rows", numbered)
+    staged = History.read(spark, sample).staged(VIDEOS)
+    merged = VIDEO_DIMENSION.merge(VIDEO_DIMENSION.unknown_member(spark), staged, last_key=0)
+    assert numbered.call_args.args[0].columns == ["video_id", "created_at", "video_sk"]
+    assert not re.search("rangepartitioning|NestedLoop", executed_plan(merged))

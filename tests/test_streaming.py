@@ -1,8 +1,10 @@
 """Streams give the same tables however their input is cut and ordered, across restarts and replays."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -10,13 +12,16 @@ from pyspark.errors import StreamingQueryException
 
 from reelhouse.model import tables
 from reelhouse.model.feeds import CHANNELS, COMMENTS, VIDEOS
+from reelhouse.model.history import History
 from reelhouse.model.star import with_text_bounds
+from reelhouse.operators import joins
+from reelhouse.plans.gold import merge_dimension
 from reelhouse.reports.loads import ingested_volumes
 from reelhouse.sources.parquet import stream_input
-from reelhouse.sources.store import TableStore
+from reelhouse.sources.store import Tables, TableStore
 from reelhouse.streaming import comments, runner, runs, warehouse
 from tests.awkward import BATCH_TIMES
-from tests.support import assert_as_defined, assert_same_rows, defined_records
+from tests.support import assert_as_defined, assert_same_rows, defined_records, session_settings, write_inputs
 from tests.test_csv import delivered, expected_volumes
 
 CUTS = 3
@@ -105,16 +110,50 @@ def maintain_star(channels, videos, comment_rows, store):
     return warehouse.maintain_star({CHANNELS: channels, VIDEOS: videos, COMMENTS: comment_rows}, store)
 
 
-def test_star_and_the_refusal_of_a_split_delivery(spark, awkward, feed_in_pieces, tmp_path):
-    store = feed_in_pieces(maintain_star, as_whole_batches, *tables.FEED_LOG.values())
-    for table in (tables.FACT_VIDEO_STATS, tables.CHANNEL_MART, tables.CATEGORY_MART, tables.KPI_MART):
+def with_stragglers(rows):
+    """Batches in order, but some rows of each come only with the next piece."""
+    first, second, third = as_whole_batches(rows)
+    late = pc.bit_wise_and(pc.field("row_no"), 2) == 0
+    return [first, second.filter(~late), pa.concat_tables([second.filter(late), third])]
+
+
+def test_star_although_deliveries_span_two_triggers(awkward, feed_in_pieces):
+    store = feed_in_pieces(maintain_star, with_stragglers, *tables.FEED_LOG.values())
+    for table in (*tables.GOLD[1:], *tables.SILVER.values(), tables.RULE_RESULTS):
         assert_as_defined(store.read(table), awkward, table.name, ignore=["fact_key"])
 
-    folder = tmp_path / "video_feed.parquet"
-    pq.write_table(pq.read_table(folder / "2.parquet"), folder / "straggler.parquet")
-    streams = (stream_input(spark, str(tmp_path), table) for table in tables.FEED_LOG.values())
-    with pytest.raises(StreamingQueryException, match="must come whole"):
-        maintain_star(*streams, store).awaitTermination()
+
+def test_rows_in_order_are_judged_without_reading_history(awkward, feed_in_pieces, monkeypatch):
+    read, tables_read = Tables.read, set()
+    monkeypatch.setattr(Tables, "read", lambda self, table, *parts: tables_read.add(table) or read(self, table, *parts))
+    store = feed_in_pieces(warehouse.maintain_videos, in_order, tables.FEED_LOG[VIDEOS])
+    assert_as_defined(store.read(tables.SILVER[VIDEOS]), awkward, "silver_videos")
+    assert tables_read == {tables.SILVER[VIDEOS]}
+
+
+def test_channel_versions_are_rewritten_only_when_current_and_changed(spark, store, tmp_path):
+    def deliver(day, name):
+        folder = write_inputs(tmp_path, channel_feed=[{"id": "A", "name": name, "batch_at": datetime(2024, 1, day)}])
+        with store.publishing() as draft:
+            merge_dimension(draft, tables.DIM_CHANNELS, History.read(spark, folder).staged(CHANNELS))
+        return set(store.folders(tables.DIM_CHANNELS))
+
+    deliver(1, "first")
+    renamed, closed = deliver(2, "second"), store.folders(tables.DIM_CHANNELS, [tables.CLOSED_VERSIONS])
+    assert deliver(3, "second") == renamed
+    assert deliver(4, "third") & renamed == set(closed) != set()
+
+
+def test_the_pairs_of_a_hot_video_come_from_many_tasks(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BLOCK_SIZE", 20)
+    keys = [str(n) if n % 3 else "hot" for n in range(600)]
+    rows = [{"id": key, "videoid": key, "grabdate": "2024-01-01"} for key in keys]
+    folder = write_inputs(tmp_path, video_feed=rows, comment_feed=rows)
+    sides = (stream_input(spark, folder, tables.FEED_LOG[feed]) for feed in (COMMENTS, VIDEOS))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        comments.pair_with_video_scrapes(*sides, store).awaitTermination()
+    per_task = [size for _, size in store.read(comments.SCRAPE_PAIRS).groupBy("_metadata.file_name").count().collect()]
+    assert sum(per_task) == 200 * 200 + 400 and max(per_task) < sum(per_task) / 4
 
 
 @pytest.mark.parametrize(

@@ -27,6 +27,7 @@ from reelhouse.plans.warehouse import reload_batch, run_backlog, run_load
 from reelhouse.queries import audit, star
 from reelhouse.reports.loads import channel_footprints, compare_fact_loads, load_outcomes
 from reelhouse.reports.star_health import star_violations
+from reelhouse.sources.exports import read_export
 from reelhouse.sources.store import TableStore
 from tests.awkward import BATCH_TIMES
 from tests.support import assert_as_defined, assert_same_rows, defined_records
@@ -75,6 +76,7 @@ def retried(spark, deliveries, tmp_path_factory):
         patch.setattr(gold, "load_facts", lambda draft, source: 1 / 0)
         run_load(TableStore(spark, root), f"{deliveries}/b2", SECOND, INCREMENTAL)
     during = TableStore(spark, root)
+    assert [row["channel_id"] for row in csv_records([f"{root}/gold/dim_channels"])].count("A") == 1
     statuses = dict(run_records(during).select("run_id", "status").collect())
     run_load(TableStore(spark, root), f"{deliveries}/b2", SECOND, INCREMENTAL, reset=True)
     return before, during, statuses, TableStore(spark, root)
@@ -95,7 +97,6 @@ def test_a_failed_load_shows_readers_the_previous_star(retried):
     assert statuses == {"b1": "success", "b2": "failed"}
     for table in tables.GOLD:
         assert during.folders(table) == before.folders(table)
-        assert during.folders(table.csv_copy) == before.folders(table.csv_copy)
 
 
 def test_a_retry_does_not_repeat_finished_layers(retried):
@@ -186,7 +187,8 @@ def test_marts(loaded):
 
 def test_exports_equal_their_tables(loaded):
     for table in tables.GOLD:
-        assert_same_rows(loaded.read(table.csv_copy).collect(), loaded.read(table).collect())
+        exported = read_export(loaded.spark, f"{loaded.root}/gold/{table.name}", table.schema)
+        assert_same_rows(exported.collect(), loaded.read(table).collect())
 
 
 def test_faulty_rows_are_quarantined_and_rules_logged(loaded):
@@ -202,11 +204,11 @@ def test_faulty_rows_are_quarantined_and_rules_logged(loaded):
 
 
 def test_csv_copies_are_written_per_batch_unless_empty(loaded):
-    assert loaded.parts(tables.REJECTS_CSV[CHANNELS]) == ["b2"]
-    (rejected,) = csv_records(loaded.folders(tables.REJECTS_CSV[CHANNELS]))
+    assert [path.name for path in Path(loaded.root, "metadata/rejected").iterdir()] == ["b2"]
+    (rejected,) = csv_records([f"{loaded.root}/metadata/rejected/b2/channels_rejected"])
     assert (rejected["name"], rejected["reject_reason"]) == ("Nameless", "Null channel ID; ")
-    assert [row["views_count"] for row in csv_records(loaded.folders(tables.CLEAN_CSV[VIDEOS], ["b2"]))] == ["2000"]
-    mirrored = csv_records(loaded.folders(tables.BRONZE[COMMENTS].csv_copy, ["b2"]))
+    assert [row["views_count"] for row in csv_records([f"{loaded.root}/silver/videos/b2"])] == ["2000"]
+    mirrored = csv_records([f"{loaded.root}/bronze/comments/b2"])
     assert [(row["id"], row["source_file"], row["batch_id"]) for row in mirrored] == [
         (comment, "comments.csv", "b2") for comment in ("c3", "c4", "")
     ]

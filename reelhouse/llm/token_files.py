@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.addressable_codes import encode, from_sections
-from reelhouse.llm.corpus import IDENTITY, identity, original_id, text_or_empty
+from reelhouse.llm.corpus import IDENTITY, identity, original_id, settle, text_or_empty
 from reelhouse.llm.tasks import SLICE_BYTES, Columns, Slices, map_rows, map_slices, run_heads, split_bytes, tuples
 from reelhouse.llm.tokenizing import ID_BYTES, shared_encoder
 from reelhouse.operators.joins import lookup
@@ -92,7 +92,7 @@ def write_token_files(
         lambda file, header: [(file, *np.frombuffer(header, "<i8").tolist())],
         "file string, rank long, n_tokens long",
     )
-    placed = running_totals(headers, [], ["rank"], {"tokens": F.col("n_tokens")})
+    placed = running_totals(settle(headers), [], ["rank"], {"tokens": F.col("n_tokens")})
     start = F.col("running_tokens") - F.col("n_tokens")
     placed.select("file", start.alias("start"), "n_tokens").write.parquet(f"{folder}/index")
 

@@ -4,9 +4,10 @@ Ids are kept in a binary column, as little-endian unsigned 32-bit integers.
 """
 
 import os
+import re
+import string
 from array import array
 from collections.abc import Callable, Iterator
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -20,11 +21,17 @@ from reelhouse.llm.tasks import Columns, Slices, joined_bytes, map_slices, split
 
 ID_BYTES = 4
 
-_CACHE_BYTES = 48 << 20
-_WORDS_PER_CALL = 500
-# In UTF-8, every white space character outside ASCII begins with one of these bytes.
-_SPACE_LEAD_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
-_PROBE = "It's  a\ttest of the\n\n word cuts:\nÉté 12 345 , ΣΑΣ 漢字 ́x   y\r\n  end \n"
+_CACHE_BYTES = 40 << 20
+# Latin, Greek and Cyrillic letters. Normalization never merges two of them.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+# In UTF-8, every white space character outside ASCII begins with one of the last four bytes.
+_BEGINS_VISIBLE = ~np.isin(np.arange(256), [*range(33), 0xC2, 0xE1, 0xE2, 0xE3])
+# By the last two bytes of a text.
+_ENDS_LETTER = np.zeros((256, 256), bool)
+_ENDS_LETTER[:, list(string.ascii_letters.encode())] = True
+_ENDS_LETTER[*zip(*(letter.encode() for letter in _LETTERS if not letter.isascii()), strict=True)] = True
+_IS_MARK = np.isin(np.arange(256), list(b".,:;!?#$%&*)"))
+_PROBE = "It's  a\ttest of the\n\n word, camelCase wörd. Cuts:\nÉté 12 345 , ΣΑΣ 漢字 ́x   y\r\n  end \n"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -35,8 +42,8 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, but asks it only once for each word.
 
-    Tokenizers that split at white space never join a word with what precedes the space before it, so texts are
-    cut there. One that fails a probe of this property gets whole texts.
+    Most tokenizers join a word neither with what precedes the space before it nor with the mark after it, so
+    texts are cut there. One that fails a probe of this property gets whole texts.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
@@ -45,11 +52,13 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end_id = end_id
-        probe = np.frombuffer(_PROBE.encode(), np.uint8)
-        ends = np.array([0, len(probe)])
-        self._known, whole = (self._entries(split_bytes(probe, cuts)) for cuts in (_word_bounds(probe, ends), ends))
-        self._by_word = b"".join(self._known["ids"].to_pylist()) == whole["ids"][0].as_py()
+        self._end_id, self._model, self._spelling = end_id, self._tokenizer.model, _spelling(self._tokenizer)
+        self._plain_word = re.compile(f" ?[a{''.join(map(chr, self._spelling)).strip()}]+")
+        self._known = nothing = self._entries(pa.array([], pa.binary()))
+        self._by_word = True
+        probe = " ".join([_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
+        if self.encode(pa.array([probe]))[0][:-1].tolist() != self._ask_whole(probe):
+            self._known, self._by_word = nothing, False
 
     def encode(self, documents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, each followed by the end id, and the bounds between them."""
@@ -74,23 +83,41 @@ class Encoder:
         return places
 
     def _entries(self, words: pa.Array) -> pa.RecordBatch:
-        ids = []
-        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(
-                [word.decode(errors="replace") for word in some], add_special_tokens=False
-            )
-            ids += [array("I", encoding.ids).tobytes() for encoding in encodings]
+        ids = [array("I", self._ask(word.decode(errors="replace"))).tobytes() for word in words.to_numpy(False)]
         return pa.record_batch({"word": words, "ids": pa.array(ids, pa.binary())})
 
+    def _ask(self, word: str) -> list[int]:
+        """A space and some letters are one piece, whose spelling is known; so they go straight to the model."""
+        if self._by_word and self._plain_word.fullmatch(word):
+            return [token.id for token in self._model.tokenize(word.translate(self._spelling))]
+        return self._ask_whole(word)
+
+    def _ask_whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the tokenizer hands a leading space, and each letter that never splits a word, to its model."""
+
+    def piece(text: str) -> str | None:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer else []
+        return pieces[0][0] if len(pieces) == 1 else None
+
+    within = {ord(letter): piece(f"a{letter}a") for letter in _LETTERS}
+    return {ord(" "): (piece(" a") or "")[:-1]} | {point: text[1:-1] for point, text in within.items() if text}
+
 
 def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The given bounds, and the position of each space or line feed that is followed by no white space."""
-    visible = np.arange(256) > 32
-    visible[list(_SPACE_LEAD_BYTES)] = False
-    spaces = np.flatnonzero((data[:-1] == 32) | (data[:-1] == 10))
+    """The given bounds, and cuts around words: at the space or line feed before one, and at the marks after it."""
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[spaces] = visible[data[spaces + 1]]
-    cuts[bounds] = True
+    places = np.flatnonzero(data[2:-1] < ord("@")) + 2
+    found = data[places]
+    spaces, line_feeds, marks = places[found == ord(" ")], places[found == ord("\n")], places[_IS_MARK[found]]
+    cuts[marks] = _ENDS_LETTER[data[marks - 2], data[marks - 1]]
+    cuts[spaces] = _BEGINS_VISIBLE[data[spaces + 1]]
+    line_feeds = line_feeds[_BEGINS_VISIBLE[data[line_feeds + 1]]]
+    cuts[np.concatenate([line_feeds, line_feeds + 1, bounds])] = True
     return np.flatnonzero(cuts)
 
 

@@ -19,7 +19,8 @@ from tests.llm.support import ODD_ROWS, bag, corpus, prose
 
 BYTES, WORDS = vocabulary_path("byte_bpe_50k.json"), vocabulary_path("word_bpe_49k.json")
 ROWS = [*((200 - n, prose(n, n * 7 % 150)) for n in range(200)), *ODD_ROWS]
-FRAGMENTS = [*"  \n\n\t\r\x0b\x1c\x85  　́aZé1.'漢😀Σя", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\n\t\r\x0b\x1c\x85  　́aZé1.'漢😀Σя"]
+FRAGMENTS += ["'s", "the", "a, ", " é", " İß", "ǅ", "#", "×", "<|endoftext|>"]
 
 
 def expected_ids(path, end_id):

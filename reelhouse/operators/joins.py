@@ -46,19 +46,28 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: s
     """An inner join in which a key may have very many rows on both sides. Each side is read twice.
 
     The rows of each key are counted, and dealt by their ids into blocks of about :data:`BLOCK_SIZE`. Every two
-    blocks of opposite sides meet in a cell of their own, and the cells are spread over all tasks.
+    blocks of opposite sides meet in a cell of their own, and a key's cells go to the tasks in turn.
     """
     sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
     sizes = {"_rows": F.count_if(F.col("_is_left")), "_columns": F.count_if(~F.col("_is_left"))}
     grids = sides.groupBy(*keys).agg(*(F.ceil(size / BLOCK_SIZE).alias(name) for name, size in sizes.items()))
     grids = materialize(grids.where("_rows > 0 and _columns > 0"))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def in_cells(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        dealt = lookup(rows, grids, keys).withColumn(own, F.pmod(F.xxhash64(row_id), F.col(own)))
-        return spread(dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))), *keys, *sizes)
+    def in_cells(rows: DataFrame, row: Column, column: Column) -> DataFrame:
+        placed = lookup(rows, grids, keys).select("*", row.alias("_row"), column.alias("_column"))
+        task = F.pmod(F.hash(*keys) + F.expr("_row * _columns + _column"), F.lit(tasks)).cast("int")
+        return placed.withColumn("_task", task).drop(*sizes).repartitionById(tasks, "_task")
 
-    cells = in_cells(left, left_id, "_rows", "_columns"), in_cells(right, right_id, "_columns", "_rows")
-    return cells[0].join(cells[1], [*keys, *sizes]).drop(*sizes)
+    def one_of(blocks: str, row_id: str) -> Column:
+        return F.pmod(F.xxhash64(row_id), F.col(blocks))
+
+    def each_of(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    cell = ["_row", "_column", "_task"]
+    across = in_cells(left, one_of("_rows", left_id), each_of("_columns"))
+    return across.join(in_cells(right, each_of("_rows"), one_of("_columns", right_id)), [*keys, *cell]).drop(*cell)
 
 
 def point_in_time_join(

@@ -17,6 +17,7 @@ from reelhouse.model.star import with_text_bounds
 from reelhouse.operators import joins
 from reelhouse.plans.gold import merge_dimension
 from reelhouse.reports.loads import ingested_volumes
+from reelhouse.reports.star_health import star_violations
 from reelhouse.sources.parquet import stream_input
 from reelhouse.sources.store import Tables, TableStore
 from reelhouse.streaming import comments, runner, runs, warehouse
@@ -117,10 +118,18 @@ def with_stragglers(rows):
     return [first, second.filter(~late), pa.concat_tables([second.filter(late), third])]
 
 
+def test_star(awkward, feed_in_pieces):
+    store = feed_in_pieces(maintain_star, as_whole_batches, *tables.FEED_LOG.values())
+    for table in (tables.FACT_VIDEO_STATS, tables.CHANNEL_MART, tables.CATEGORY_MART, tables.KPI_MART):
+        assert_as_defined(store.read(table), awkward, table.name, ignore=["fact_key"])
+
+
 def test_star_although_deliveries_span_two_triggers(awkward, feed_in_pieces):
+    """Restated batches get new surrogate keys, so these are checked for soundness and not for their values."""
     store = feed_in_pieces(maintain_star, with_stragglers, *tables.FEED_LOG.values())
     for table in (*tables.GOLD[1:], *tables.SILVER.values(), tables.RULE_RESULTS):
-        assert_as_defined(store.read(table), awkward, table.name, ignore=["fact_key"])
+        assert_as_defined(store.read(table), awkward, table.name, ignore=["fact_key", "video_sk", "channel_sk"])
+    assert star_violations(*map(store.read, tables.GOLD[:3])).where("violations > 0").collect() == []
 
 
 def test_rows_in_order_are_judged_without_reading_history(awkward, feed_in_pieces, monkeypatch):

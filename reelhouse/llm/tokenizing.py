@@ -21,7 +21,8 @@ from reelhouse.llm.tasks import Columns, Slices, joined_bytes, map_slices, split
 
 ID_BYTES = 4
 
-_CACHE_BYTES = 40 << 20
+_CACHE_BYTES = 48 << 20
+_CACHE_CHUNKS = 200
 # Latin, Greek and Cyrillic letters. Normalization never merges two of them.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 # In UTF-8, every white space character outside ASCII begins with one of the last four bytes.
@@ -65,26 +66,27 @@ class Encoder:
         data, bounds = joined_bytes(documents)
         cuts = _word_bounds(data, bounds) if self._by_word else bounds
         words = split_bytes(data, cuts).dictionary_encode()
-        places = self._look_up(words.dictionary)
-        id_bytes, word_bounds = joined_bytes(self._known["ids"].take(places).take(words.indices))
+        id_bytes, word_bounds = joined_bytes(self._ids_of(words.dictionary).take(words.indices))
         id_bounds = word_bounds[np.searchsorted(cuts, bounds)] // ID_BYTES
         return np.insert(id_bytes.view("<u4"), id_bounds[1:], self._end_id), id_bounds + np.arange(len(bounds))
 
-    def _look_up(self, distinct: pa.Array) -> np.ndarray:
-        """The row of each word in the cache, to which unknown words are added. A full cache keeps its older half."""
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word, from the cache, to which unknown words are added. A full cache keeps its older half."""
         if self._known.nbytes > _CACHE_BYTES:
             self._known = self._known[: len(self._known) // 2]
-        asked = pc.index_in(self._known["word"], distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        unknown = distinct.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(unknown))
-        self._known = pa.concat_batches([self._known, self._entries(unknown)])
-        return places
-
-    def _entries(self, words: pa.Array) -> pa.RecordBatch:
+        if self._known["word"].num_chunks > _CACHE_CHUNKS:
+            self._known = self._known.combine_chunks()
+        asked = pc.index_in(self._known["word"], distinct)
+        cached = asked.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), cached)
+        new = self._entries(distinct.take(missing))
+        answers = pa.concat_arrays([*self._known["ids"].filter(asked.is_valid()).chunks, *new["ids"].chunks])
+        self._known = pa.concat_tables([self._known, new])
+        return answers.take(np.argsort(np.concatenate([cached, missing])))
+
+    def _entries(self, words: pa.Array) -> pa.Table:
         ids = [array("I", self._ask(word.decode(errors="replace"))).tobytes() for word in words.to_numpy(False)]
-        return pa.record_batch({"word": words, "ids": pa.array(ids, pa.binary())})
+        return pa.table({"word": words, "ids": pa.array(ids, pa.binary())})
 
     def _ask(self, word: str) -> list[int]:
         """A space and some letters are one piece, whose spelling is known; so they go straight to the model."""

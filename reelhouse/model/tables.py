@@ -38,6 +38,20 @@ RUN_EVENTS = Table(
 )
 LOAD_MARKS = Table("load_marks", "feed string, last_loaded timestamp_ntz")
 
+# A star that another loader stored: its channel versions, videos and facts.
+
+IMPORTED_STAR = (
+    Table(
+        "imported_channels",
+        """row_no bigint, channel_sk bigint, channel_id string, version int, effective_start timestamp_ntz,
+        effective_end timestamp_ntz, is_current boolean""",
+    ),
+    Table("imported_videos", "row_no bigint, video_sk bigint, video_id string"),
+    Table(
+        "imported_facts", "row_no bigint, fact_key bigint, video_sk bigint, channel_sk bigint, batch_at timestamp_ntz"
+    ),
+)
+
 # The raw layer: every delivered value as text, stored by batch.
 
 BRONZE = {feed: Table(f"bronze_{feed.name}", f"{_text_columns(feed)}, row_no bigint, {_LINEAGE}") for feed in FEEDS}

@@ -14,7 +14,14 @@ from reelhouse.model.feeds import FEEDS, VIDEOS, Feed
 from reelhouse.model.star import CHANNEL_DIMENSION, VIDEO_DIMENSION
 from reelhouse.model.tables import CHECKED, DIM_CHANNELS, DIM_VIDEOS, FACT_VIDEO_STATS, SILVER
 from reelhouse.plans.gold import Validated, build_gold
-from reelhouse.plans.progress import Layer, check_caught_up, loaded_batches, note_withdrawal, withdrawn_ids
+from reelhouse.plans.progress import (
+    Layer,
+    check_caught_up,
+    loaded_batches,
+    note_finished,
+    note_withdrawal,
+    withdrawn_ids,
+)
 from reelhouse.plans.run_log import recorded
 from reelhouse.plans.silver import RunCounters, audit_batches, check_batches, staged_rows
 from reelhouse.session import run_concurrently
@@ -50,6 +57,7 @@ def restate_batches(store: TableStore, batches: Sequence[Batch], csv_copies: boo
     def restate() -> RunCounters:
         check_caught_up(store, batches)
         with exporting(store.spark, store.root, csv_copies) as exports, store.publishing() as draft:
+            note_finished(draft, batches)
             counters = check_batches(draft, batches)
             audit_batches(draft, batches, run_id, exports)
             _replay(draft, min(batches), exports)

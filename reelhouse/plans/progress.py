@@ -60,6 +60,11 @@ def note_withdrawal(draft: Draft, batch: Batch) -> None:
         del draft.progress[layer][batch.id]
 
 
+def note_finished(draft: Draft, batches: Sequence[Batch]) -> None:
+    """Note that the draft brings all layers up to the raw rows of ``batches``."""
+    draft.progress["remaining"].update(dict.fromkeys(batch_ids(batches), ()))
+
+
 def claim(draft: Draft, layer: Layer, batches: Sequence[Batch]) -> None:
     """Note that the draft loads ``batches`` into ``layer``, or raise :class:`LoadOrderError`."""
     layers = list(Layer)

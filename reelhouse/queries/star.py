@@ -16,6 +16,7 @@ from reelhouse.model.tables import (
     DIM_VIDEOS,
     FACT_VIDEO_STATS,
     FEED_FILES,
+    IMPORTED_STAR,
     KPI_MART,
 )
 from reelhouse.operators import dimensions
@@ -28,6 +29,7 @@ from reelhouse.plans.replay import merge_batches, refresh_by_diff
 from reelhouse.plans.silver import load_silver
 from reelhouse.plans.warehouse import run_backlog
 from reelhouse.reports.loads import export_volumes, star_sizes
+from reelhouse.reports.star_faults import star_faults
 from reelhouse.reports.star_health import star_violations
 from reelhouse.session import materialize, scratch_folder, working_copies
 from reelhouse.sources.exports import exporting
@@ -76,6 +78,11 @@ def star_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return star_violations(*map(store.read, (DIM_CHANNELS, DIM_VIDEOS, FACT_VIDEO_STATS)))
 
 
+def imported_star_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """List each row of another loader's star that has a missing, repeated or orphaned key, or a broken interval."""
+    return star_faults(*(read_input(spark, folder, table) for table in IMPORTED_STAR))
+
+
 def latest_video_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Each video's current statistics, on which all marts rest."""
     return History.read(spark, folder).catalog.select(

@@ -149,8 +149,22 @@ def _feed_files(rng, values):
     )
 
 
+def _imported_star(rng):
+    keys, ids, times = [None, -1, *range(12)], [None, "", "a", "A", "a "], [None, *BATCH_TIMES]
+    intervals = {"effective_start": times, "effective_end": times, "is_current": [None, True, False]}
+    choices = {
+        "imported_channels": {"channel_sk": keys[:9], "channel_id": ids, "version": [None, 1, 2, 4]} | intervals,
+        "imported_videos": {"video_sk": keys[:9], "video_id": ids},
+        "imported_facts": {"fact_key": keys, "video_sk": keys, "channel_sk": keys, "batch_at": times},
+    }
+    return {
+        name: pa.table({"row_no": range(60)} | {column: rng.choices(values, k=60) for column, values in own.items()})
+        for name, own in choices.items()
+    }
+
+
 def write_awkward_tables(folder, seed=1):
-    """Write all six input tables. One batch lacks channels, and another has nothing else."""
+    """Write all input tables. One batch lacks channels, and another has nothing else."""
     rng = random.Random(seed)
     values = _values(rng)
     first, second, third, fourth = BATCH_TIMES
@@ -165,5 +179,5 @@ def write_awkward_tables(folder, seed=1):
     tables["load_marks"] = pa.table(
         {"feed": ["comments", "comments", "videos", "Videos"], "last_loaded": [first, second, None, fourth]}
     )
-    for name, rows in tables.items():
+    for name, rows in (tables | _imported_star(rng)).items():
         pq.write_table(rows, folder / f"{name}.parquet")

@@ -16,6 +16,7 @@ from reelhouse.model.tables import FEED_LOG, LOAD_MARKS, RUN_EVENTS
 from reelhouse.queries.definitions import SQL_FOLDER, load_definitions, standalone_sql
 
 INPUT_TABLES = ("channel_feed", "video_feed", "comment_feed", "feed_files", "run_events", "load_marks")
+INPUT_TABLES += ("imported_channels", "imported_videos", "imported_facts")
 DEFINITIONS = load_definitions(SQL_FOLDER)
 
 

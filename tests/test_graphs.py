@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from unittest.mock import Mock
 
 import pytest
 
@@ -101,6 +102,15 @@ def test_items_in_every_set_count_without_pairing_all_sets(spark):
     assert pairs.groupBy(pairs.set_b - pairs.set_a, "shared").count().collect() == [(1, 3, 50_000)]
 
 
+def test_hopeless_pairs_are_dropped_before_their_items_are_looked_up(spark, monkeypatch):
+    """Every two of the sets share one item, and need four."""
+    looked_up = Mock(wraps=similarity.grid_join)
+    monkeypatch.setattr(similarity, "grid_join", looked_up)
+    memberships = [(str(one), str(pair)) for pair in itertools.combinations(range(20), 2) for one in pair]
+    found = similarity.similar_sets(table(spark, "set_id string, item string", memberships), 3, Fraction(1, 10))
+    assert found.collect() == looked_up.call_args.args[0].collect() == []
+
+
 def test_planted_communities_are_found_despite_a_bot(spark):
     rng = random.Random(6)
     planted = [[f"{group}{number}" for number in range(8)] for group in "abcde"]

@@ -152,8 +152,9 @@ def _feed_files(rng, values):
 def _imported_star(rng):
     keys, ids, times = [None, -1, *range(12)], [None, "", "a", "A", "a "], [None, *BATCH_TIMES]
     intervals = {"effective_start": times, "effective_end": times, "is_current": [None, True, False]}
+    versions = list(pa.array([None, 1, 2, 4], pa.int32()))
     choices = {
-        "imported_channels": {"channel_sk": keys[:9], "channel_id": ids, "version": [None, 1, 2, 4]} | intervals,
+        "imported_channels": {"channel_sk": keys[:9], "channel_id": ids, "version": versions} | intervals,
         "imported_videos": {"video_sk": keys[:9], "video_id": ids},
         "imported_facts": {"fact_key": keys, "video_sk": keys, "channel_sk": keys, "batch_at": times},
     }

@@ -10,7 +10,8 @@ windows are first sorted into small shards, in such a way that equal windows alw
 3. A Burrows-Wheeler transform of the passages of a few homes tells which windows are repeats.
 
 An anchor with more than ``crowd`` occurrences has no home, which bounds the shards. Its equal passages are
-folded into the earliest by a partial aggregate, and these are anchored once more, by their whole windows.
+folded into the earliest by a partial aggregate, and these are anchored again by longer substrings. In the last
+pass an anchor is a whole window, so folding leaves no repeat behind.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,10 +27,13 @@ from reelhouse.llm.burrows_wheeler import repeated_starts
 from reelhouse.llm.corpus import IDENTITY, distill, identity, original_id, settle, text_or_empty
 from reelhouse.llm.tasks import Columns, Slices, joined_bytes, map_rows, map_slices, run_heads, true_runs, tuples
 from reelhouse.operators.joins import lookup
+from reelhouse.operators.stacking import stack
 from reelhouse.session import spread
 
 _PLACE = [*IDENTITY, "offset"]
 _PLACE_FIELDS = "id long, variant int, offset int"
+# The length of an anchor in each pass, as a share of the window's.
+_ANCHOR_SHARES = (0.4, 0.8, 1)
 _HOME_BYTES = 8 << 10
 _SHARD_BYTES = 48 << 10
 _SCAN_BYTES = 32 << 10
@@ -50,18 +54,20 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, crowd: int = 32) -> D
         raise ValueError(f"min_length must lie between 2 and {_SCAN_BYTES}")
     whole = docs.select(*identity(), F.lit(0).alias("offset"), text_or_empty().cast("binary").alias("bytes"))
     passages, homed, votes = whole, [], []
-    for anchor_length, weight in ((max(1, 2 * min_length // 5), 2), (min_length, 3)):
+    for weight, share in enumerate(_ANCHOR_SHARES, 2):
+        anchor_length = max(1, int(share * min_length))
         routed = distill(docs.sparkSession, partial(_route, passages, min_length, anchor_length, crowd))
         homed.append(routed.where(F.col("home").isNotNull()))
         crowded = routed.where(F.col("home").isNull())
         earliest = crowded.groupBy("bytes").agg(F.min(F.struct(*_PLACE)).alias("place"))
         passages = settle(earliest.select("place.*", "bytes"))
         votes += [_vote(crowded, min_length, weight), _vote(passages, min_length, -weight)]
-    shards = spread(homed[0].union(homed[1]), "home").sortWithinPartitions("home")
+        if passages.isEmpty():
+            break
+    shards = spread(stack(homed), "home").sortWithinPartitions("home")
     found = map_slices(shards, partial(_search_shards, window=min_length), f"{_PLACE_FIELDS}, windows int, vote int")
-    for others in votes:
-        found = found.unionByName(others)
-    by_document = found.groupBy(*IDENTITY).agg(F.collect_set(F.array("offset", "windows", "vote")).alias("votes"))
+    ballots = F.collect_set(F.array("offset", "windows", "vote")).alias("votes")
+    by_document = stack([found, *votes]).groupBy(*IDENTITY).agg(ballots)
     return map_rows(
         whole.join(settle(by_document), IDENTITY, "left").select(original_id(), "bytes", "votes"),
         partial(_cut_repeats, window=min_length),

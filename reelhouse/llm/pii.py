@@ -23,7 +23,7 @@ OVERLAP = 64
 # The shortest value of any kind has this many characters, as in "a@b.de".
 MIN_SPAN = 6
 
-_WINDOWS_AT_ONCE = 384
+_WINDOWS_AT_ONCE = 528
 _TRAINING_WINDOW = 72
 _TRAINING_BATCH = 32
 

@@ -1,7 +1,7 @@
 """A character-level bidirectional LSTM with a conditional random field on top (Lample et al., 2016), in NumPy.
 
 Tag 0 is outside any span; kind ``k`` begins with tag ``2k + 1`` and goes on with ``2k + 2``. Arrays have time first
-and the batch last, and both directions run side by side along an axis of length two.
+and the batch last, and in training both directions run side by side along an axis of length two.
 """
 
 from collections.abc import Callable, Iterator
@@ -43,40 +43,39 @@ class Tagger(NamedTuple):
     bias: np.ndarray
     transitions: np.ndarray
 
-    def steps(self, symbols: np.ndarray, cell: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per time step of both directions: inputs, gate values, cell and hidden state. Padding clears the state."""
-        size, width = self.readout.shape[2], len(self.embeddings)
-        hidden = np.zeros((2, size, symbols.shape[1]), self.gates.dtype)
-        cell = hidden if cell is None else cell
-        # A sigmoid is a shifted tanh of half its argument, so one call serves all four gates.
-        scaled = self.gates * np.repeat([0.5, 0.5, 0.5, 1], size).astype(hidden.dtype)[:, None]
-        by_symbol = np.ascontiguousarray(self.embeddings.T)
-        for both in np.stack([symbols, symbols[::-1]], axis=1):
-            inputs = np.empty((2, width + size, symbols.shape[1]), hidden.dtype)
-            inputs[:, :width], inputs[:, width:] = by_symbol.take(both, axis=0).swapaxes(1, 2), hidden
-            gates = scaled @ inputs
-            np.tanh(gates, out=gates)
-            gates[:, : 3 * size] += 1
-            gates[:, : 3 * size] *= 0.5
-            admit, retain, reveal, candidate = gates.reshape(2, 4, size, -1).swapaxes(0, 1)
-            cell = retain * cell
-            cell += admit * candidate
-            if both.max() == PADDING:
-                cell *= (both != PADDING)[:, None].astype(cell.dtype)
-            hidden = np.tanh(cell)
-            hidden *= reveal
-            yield inputs, gates, cell, hidden
-
     def emissions(self, symbols: np.ndarray) -> np.ndarray:
-        """The score of every tag, as (time, tag, batch)."""
+        """The score of every tag, as (time, tag, batch). Padding at the end of a window changes no other score."""
         scores = np.empty((len(symbols), len(self.bias), symbols.shape[1]), self.bias.dtype)
-        scores[:] = self.bias[:, None]
-        for time, (*_, hidden) in enumerate(self.steps(symbols)):
-            forward, backward = self.readout @ hidden
-            scores[time] += forward
-            scores[~time] += backward
+        for time, part in enumerate(self._read(symbols, 0)):
+            np.add(part, self.bias[:, None], out=scores[time])
+        for time, part in enumerate(self._read(symbols[::-1], 1)):
+            scores[~time] += part
         return scores
 
+    def _read(self, symbols: np.ndarray, direction: int) -> Iterator[np.ndarray]:
+        """One direction's part of the scores, step by step. This is :func:`lstm_steps` in buffers that stay in cache.
+
+        A sigmoid is ``(1 + tanh(x / 2)) / 2``. The weights absorb the halving of ``x`` and of the hidden state.
+        """
+        size, width, batch = self.readout.shape[2], len(self.embeddings), symbols.shape[1]
+        weights, readout = self.gates[direction].copy(), self.readout[direction] / 2
+        weights[: 3 * size] /= 2
+        weights[:, width:] /= 2
+        inputs, gates, cell = (np.zeros((rows, batch), weights.dtype) for rows in (width + size, 4 * size, size))
+        embedded, hidden, sigmoids = inputs[:width].T, inputs[width:], gates[: 3 * size]
+        admit, retain, reveal, candidate = np.split(gates, 4)
+        by_symbol = np.ascontiguousarray(self.embeddings.T)
+        for step, is_padded in zip(symbols, (symbols.max(axis=1) == PADDING).tolist(), strict=True):
+            embedded[:] = by_symbol.take(step, axis=0)
+            np.tanh(np.matmul(weights, inputs, out=gates), out=gates)
+            sigmoids += 1
+            candidate *= admit
+            cell *= retain
+            cell += candidate
+            cell *= (step != PADDING) * weights.dtype.type(0.5) if is_padded else 0.5
+            np.multiply(np.tanh(cell, out=hidden), reveal, out=hidden)
+            yield readout @ hidden
+
     def moves(self) -> np.ndarray:
         """The transition scores, as (from, to). A span goes on only after a tag of its own kind."""
         before, after = np.indices(self.transitions.shape)
@@ -86,20 +85,39 @@ class Tagger(NamedTuple):
     def decode(self, symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each window whose best path has a span: its index, the tags, and each one's lead over "outside".
 
-        The Viterbi search is skipped where "outside" leads everywhere by more than transitions could make up.
+        Windows must end in padding. Paths come from outside and go back there.
         """
         scores, moves = self.emissions(symbols), self.moves()
         scores[:, 0][symbols == PADDING] = -_FORBIDDEN
-        best_lead = (scores[:, 1:].max(axis=1) - scores[:, 0]).max(axis=0)
-        doubtful = np.flatnonzero(best_lead + 2 * (moves.max() - moves[0, 0]) > 0)
+        doubtful = np.flatnonzero(best_span_gain(scores, moves) > 0)
+        scores[0] += moves[0][:, None]
         if len(doubtful):
-            scores = scores[:, :, doubtful]
+            scores = scores.take(doubtful, axis=2)
             paths = viterbi(scores, moves)
             leads = np.take_along_axis(scores, paths[:, None], axis=1)[:, 0] - scores[:, 0]
             for column in np.flatnonzero(paths.any(axis=0)):
                 yield int(doubtful[column]), paths[:, column], leads[:, column]
 
 
+def best_span_gain(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Per window, at least the most that one span adds to a path. Where that is 0, the best path has no span.
+
+    This looks at each kind alone, so it costs a fraction of the Viterbi search that it spares.
+    """
+    moves = moves - moves[0, 0]
+    begins = np.arange(1, len(moves), 2)
+    leaving = (moves - moves[0])[:, [0, *begins]].max(axis=1)[1:, None]
+    entering = moves[0, begins, None]
+    second, further = moves[begins, begins + 1, None], moves[begins + 1, begins + 1, None]
+    gains = np.full((len(moves) - 1, scores.shape[2]), _FORBIDDEN, scores.dtype)
+    best = np.zeros_like(gains)
+    for step in scores:
+        gains[::2], gains[1::2] = entering, np.maximum(gains[::2] + second, gains[1::2] + further)
+        gains += step[1:] - step[0]
+        np.maximum(best, gains + leaving, out=best)
+    return best.max(axis=0)
+
+
 def viterbi(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
     """The best tag sequence of each window, as (time, batch)."""
     best = np.array(scores, order="C")
@@ -151,11 +169,27 @@ def train_tagger(
     return tagger
 
 
+def lstm_steps(tagger: Tagger, symbols: np.ndarray, cell: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per time step of both directions over unpadded windows: inputs, gate values, cell and hidden state."""
+    size = tagger.readout.shape[2]
+    hidden = np.zeros((2, size, symbols.shape[1]), tagger.gates.dtype)
+    cell = hidden if cell is None else cell
+    scaled = tagger.gates * np.repeat([0.5, 0.5, 0.5, 1], size).astype(hidden.dtype)[:, None]
+    for embedded in np.moveaxis(tagger.embeddings[:, np.stack([symbols, symbols[::-1]], axis=1)], 0, 2).copy():
+        inputs = np.concatenate([embedded, hidden], axis=1)
+        gates = np.tanh(scaled @ inputs)
+        gates[:, : 3 * size] = (gates[:, : 3 * size] + 1) / 2
+        admit, retain, reveal, candidate = gates.reshape(2, 4, size, -1).swapaxes(0, 1)
+        cell = retain * cell + admit * candidate
+        hidden = reveal * np.tanh(cell)
+        yield inputs, gates, cell, hidden
+
+
 def loss_and_gradients(
     tagger: Tagger, symbols: np.ndarray, tags: np.ndarray, first_cell: np.ndarray | None = None
 ) -> tuple[float, Tagger, np.ndarray]:
     """The negative log-likelihood of the tags of unpadded windows, its gradient, and the last cell state."""
-    inputs, gates, cells, hiddens = map(np.array, zip(*tagger.steps(symbols, first_cell), strict=True))
+    inputs, gates, cells, hiddens = map(np.array, zip(*lstm_steps(tagger, symbols, first_cell), strict=True))
     halves = tagger.readout @ hiddens
     scores = halves[:, 0] + halves[::-1, 1] + tagger.bias[:, None]
     loss, by_scores, by_moves = _chain_loss(scores, tagger.moves(), tags)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from reelhouse.llm.pii import OVERLAP, WINDOW, find_pii, fit_pii_tagger, locate, reconcile, redact_pii
 from reelhouse.llm.pii_examples import weak_examples
 from reelhouse.llm.pii_patterns import Span, verified_spans
-from reelhouse.llm.tagger import PADDING, Tagger, loss_and_gradients, new_tagger, viterbi
+from reelhouse.llm.tagger import PADDING, Tagger, best_span_gain, loss_and_gradients, lstm_steps, new_tagger, viterbi
 from tests.llm.support import ODD_ROWS, bag, corpus, prose
 
 FRAGMENTS = [*"a@.+- (é7", "1.2", ".0255", ".256", "@b.c", "4111 1111", "1111", "+49"]
@@ -68,10 +68,24 @@ def test_viterbi_finds_the_best_path():
     assert np.array_equal(viterbi(scores, moves), paths[totals.argmax(axis=0)].T)
 
 
-def test_padding_changes_no_score():
+def test_no_window_with_a_span_is_spared_the_search():
+    random = np.random.default_rng(0)
+    moves = new_tagger(2, random)._replace(transitions=random.normal(size=(5, 5))).moves()
+    scores = random.normal(size=(8, 5, 2000))
+    scores[:, 0] += random.uniform(0, 6, 2000)
+    scores[-1, 0] = 1e4
+    searched = best_span_gain(scores, moves) > 0
+    scores[0] += moves[0][:, None]
+    has_span = viterbi(scores, moves).any(axis=0)
+    assert has_span.any() and searched[has_span].all() and not searched.all()
+
+
+def test_padded_windows_get_the_scores_that_training_sees():
     untrained, symbols = new_tagger(2, np.random.default_rng(0)), np.arange(40, 50)[:, None]
     padded = np.pad(symbols, ((0, 5), (0, 0)), constant_values=PADDING)
     assert np.allclose(untrained.emissions(padded)[:10], untrained.emissions(symbols), atol=1e-6)
+    halves = untrained.readout @ np.array([hidden for *_, hidden in lstm_steps(untrained, symbols)])
+    assert np.allclose(untrained.emissions(symbols), halves[:, 0] + halves[::-1, 1], atol=1e-6)
 
 
 def test_windows_are_reconciled_by_total_weight():

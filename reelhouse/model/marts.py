@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 from reelhouse.functions.numeric import rounded_mean, rounded_ratio, widen
 from reelhouse.model.star import MONEY, RATE, reactions
 from reelhouse.operators.dimensions import UNKNOWN_ID
-from reelhouse.operators.stacking import side_by_side
+from reelhouse.operators.stacking import stack
 
 NO_TITLE = "N/A"
 
@@ -76,14 +76,15 @@ def kpi_summary(catalog: DataFrame, versions: DataFrame, videos: DataFrame | Non
 
     ``videos`` is the video dimension. It may be left out where every video has a snapshot, as in a raw log.
     """
-    is_member = F.col("is_current") & (F.col("channel_id") != UNKNOWN_ID)
-    channels = versions.agg(F.lit(1).alias("kpi_id"), F.count_if(is_member).alias("total_channels"))
-    video_count = F.count_if(F.col("video_id") != UNKNOWN_ID).alias("total_videos")
-    sums = [
+    members = [versions.where("is_current").selectExpr("channel_id as member")]
+    if videos is not None:
+        members.append(videos.select("video_id"))
+        catalog = catalog.drop("video_id")
+    return stack([catalog, *members]).agg(
+        F.lit(1).alias("kpi_id"),
+        F.count_if(F.col("member") != UNKNOWN_ID).alias("total_channels"),
+        F.count_if(F.col("video_id") != UNKNOWN_ID).alias("total_videos"),
         *totals("views", "likes", "comments"),
         total_revenue().alias("total_virtual_revenue"),
         rounded_ratio(F.sum(reactions()), F.sum(widen("views_count")), RATE).alias("overall_engagement_rate"),
-    ]
-    if videos is None:
-        return side_by_side(channels, catalog.agg(video_count, *sums))
-    return side_by_side(channels, videos.agg(video_count), catalog.agg(*sums))
+    )

@@ -13,6 +13,7 @@ import numpy as np
 LETTER, CAPITAL, MARK, PADDING = range(128, 132)
 
 _FORBIDDEN = -1e4
+_CACHE_LINE_BYTES = 64
 _CLASSIFIED_CODE_POINTS = 0x3100
 
 
@@ -34,6 +35,13 @@ def symbols_of(text: str) -> np.ndarray:
     return _SYMBOLS.take(np.frombuffer(text.encode("utf-32-le"), "<i4"), mode="clip")
 
 
+def _aligned_zeros(rows: int, columns: int) -> np.ndarray:
+    """An array that starts on a cache line, so that no vector instruction has to load two."""
+    spare = np.zeros(rows * columns + _CACHE_LINE_BYTES, np.float32)
+    start = -spare.ctypes.data % _CACHE_LINE_BYTES // spare.itemsize
+    return spare[start : start + rows * columns].reshape(rows, columns)
+
+
 class Tagger(NamedTuple):
     """The weights. ``gates`` maps a direction's (embedding, hidden state) to input, forget, output and candidate."""
 
@@ -61,7 +69,7 @@ class Tagger(NamedTuple):
         weights, readout = self.gates[direction].copy(), self.readout[direction] / 2
         weights[: 3 * size] /= 2
         weights[:, width:] /= 2
-        inputs, gates, cell = (np.zeros((rows, batch), weights.dtype) for rows in (width + size, 4 * size, size))
+        inputs, gates, cell = (_aligned_zeros(rows, batch) for rows in (width + size, 4 * size, size))
         embedded, hidden, sigmoids = inputs[:width].T, inputs[width:], gates[: 3 * size]
         admit, retain, reveal, candidate = np.split(gates, 4)
         by_symbol = np.ascontiguousarray(self.embeddings.T)
@@ -72,7 +80,7 @@ class Tagger(NamedTuple):
             candidate *= admit
             cell *= retain
             cell += candidate
-            cell *= (step != PADDING) * weights.dtype.type(0.5) if is_padded else 0.5
+            cell *= (step != PADDING) * np.float32(0.5) if is_padded else 0.5
             np.multiply(np.tanh(cell, out=hidden), reveal, out=hidden)
             yield readout @ hidden
 

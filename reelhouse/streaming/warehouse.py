@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.functions.text import clean_and_cut
-from reelhouse.model.batches import batch_ids, list_batches, stamp_lineage
+from reelhouse.model.batches import Batch, batch_ids, list_batches, stamp_lineage
 from reelhouse.model.feeds import CHANNELS, VIDEOS, Feed
 from reelhouse.model.history import History
-from reelhouse.model.tables import BRONZE, DIM_CHANNELS, QUARANTINE, SILVER
+from reelhouse.model.tables import BRONZE, CHECKED, DIM_CHANNELS, QUARANTINE, SILVER
 from reelhouse.operators.dimensions import assign_surrogate_keys
 from reelhouse.operators.joins import children_of, lookup
 from reelhouse.operators.merge import merged_rows, upsert
@@ -66,8 +66,8 @@ def maintain_star(
         arrived = materialize(rows, store.spark)
         batches = list_batches([arrived])
         raw = History.from_feed_logs({feed: arrived.where(F.col("feed") == feed.name) for feed in feeds}).raw
-        validated = [batch for batch in batches if batch in loaded_batches(store, Layer.SILVER)]
-        if begun := [batch for batch in batches if batch in loaded_batches(store, Layer.BRONZE)]:
+        validated = _incomplete(store, Layer.SILVER, raw, batches)
+        if begun := _incomplete(store, Layer.BRONZE, raw, batches):
             stored = {feed: store.read(BRONZE[feed], batch_ids(begun)) for feed in feeds}
             whole = {feed: upsert(stored[feed], raw[feed], ["batch_at", "row_no"]) for feed in feeds}
             load_bronze(store, whole, begun, csv_copies)
@@ -80,6 +80,18 @@ def maintain_star(
     return start_stream(deliveries, store, "star", load_deliveries, interval)
 
 
+def _incomplete(store: TableStore, layer: Layer, raw: Mapping[Feed, DataFrame], batches: list[Batch]) -> list[Batch]:
+    """Those of ``batches`` that a layer holds without some of their ``raw`` rows. A mere replay finds none."""
+    ids = batch_ids(set(batches) & set(loaded_batches(store, layer)))
+    if not ids:
+        return []
+    stored = BRONZE if layer is Layer.BRONZE else CHECKED
+    return list_batches(
+        rows.where(F.col("batch_id").isin(ids)).join(store.read(stored[feed], ids), ["batch_at", "row_no"], "left_anti")
+        for feed, rows in raw.items()
+    )
+
+
 def _with_video_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn(VIDEOS.key, clean_and_cut(F.col("id")))
 

@@ -2,6 +2,9 @@
 
 Tag 0 is outside any span; kind ``k`` begins with tag ``2k + 1`` and goes on with ``2k + 2``. Arrays have time first
 and the batch last, and in training both directions run side by side along an axis of length two.
+
+Gates are hard sigmoids, and candidate and cell are clipped to [-1, 1], in training as in use. Every character of a
+corpus passes through 160 such activations, and smooth ones would cost more than all the matrix products.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,6 +16,7 @@ import numpy as np
 LETTER, CAPITAL, MARK, PADDING = range(128, 132)
 
 _FORBIDDEN = -1e4
+_GATE_SLOPE = 0.25
 _CACHE_LINE_BYTES = 64
 _CLASSIFIED_CODE_POINTS = 0x3100
 
@@ -42,6 +46,11 @@ def _aligned_zeros(rows: int, columns: int) -> np.ndarray:
     return spare[start : start + rows * columns].reshape(rows, columns)
 
 
+def _activations(size: int, dtype: np.dtype) -> np.ndarray:
+    """Three columns: the slope, offset and lower bound of each gate and candidate unit. All upper bounds are 1."""
+    return np.repeat(np.array([(_GATE_SLOPE, 0.5, 0), (1, 0, -1)], dtype), [3 * size, size], axis=0).T[:, :, None]
+
+
 class Tagger(NamedTuple):
     """The weights. ``gates`` maps a direction's (embedding, hidden state) to input, forget, output and candidate."""
 
@@ -63,25 +72,27 @@ class Tagger(NamedTuple):
     def _read(self, symbols: np.ndarray, direction: int) -> Iterator[np.ndarray]:
         """One direction's part of the scores, step by step. This is :func:`lstm_steps` in buffers that stay in cache.
 
-        A sigmoid is ``(1 + tanh(x / 2)) / 2``. The weights absorb the halving of ``x`` and of the hidden state.
+        The weights absorb the gates' slope, and a constant last input their offset.
         """
         size, width, batch = self.readout.shape[2], len(self.embeddings), symbols.shape[1]
-        weights, readout = self.gates[direction].copy(), self.readout[direction] / 2
-        weights[: 3 * size] /= 2
-        weights[:, width:] /= 2
-        inputs, gates, cell = (_aligned_zeros(rows, batch) for rows in (width + size, 4 * size, size))
-        embedded, hidden, sigmoids = inputs[:width].T, inputs[width:], gates[: 3 * size]
+        slopes, offsets, _ = _activations(size, self.gates.dtype)
+        weights, readout = np.hstack([self.gates[direction] * slopes, offsets]), self.readout[direction]
+        inputs, gates, cell = (_aligned_zeros(rows, batch) for rows in (width + size + 1, 4 * size, size))
+        inputs[-1] = 1
+        embedded, hidden, sigmoids = inputs[:width].T, inputs[width:-1], gates[: 3 * size]
         admit, retain, reveal, candidate = np.split(gates, 4)
         by_symbol = np.ascontiguousarray(self.embeddings.T)
         for step, is_padded in zip(symbols, (symbols.max(axis=1) == PADDING).tolist(), strict=True):
             embedded[:] = by_symbol.take(step, axis=0)
-            np.tanh(np.matmul(weights, inputs, out=gates), out=gates)
-            sigmoids += 1
+            np.matmul(weights, inputs, out=gates)
+            sigmoids.clip(0, 1, out=sigmoids)
+            candidate.clip(-1, 1, out=candidate)
             candidate *= admit
             cell *= retain
             cell += candidate
-            cell *= (step != PADDING) * np.float32(0.5) if is_padded else 0.5
-            np.multiply(np.tanh(cell, out=hidden), reveal, out=hidden)
+            if is_padded:
+                cell *= (step != PADDING).astype(cell.dtype)
+            np.multiply(cell.clip(-1, 1, out=cell), reveal, out=hidden)
             yield readout @ hidden
 
     def moves(self) -> np.ndarray:
@@ -182,14 +193,14 @@ def lstm_steps(tagger: Tagger, symbols: np.ndarray, cell: np.ndarray | None = No
     size = tagger.readout.shape[2]
     hidden = np.zeros((2, size, symbols.shape[1]), tagger.gates.dtype)
     cell = hidden if cell is None else cell
-    scaled = tagger.gates * np.repeat([0.5, 0.5, 0.5, 1], size).astype(hidden.dtype)[:, None]
+    slopes, offsets, lowest = _activations(size, hidden.dtype)
+    scaled = tagger.gates * slopes
     for embedded in np.moveaxis(tagger.embeddings[:, np.stack([symbols, symbols[::-1]], axis=1)], 0, 2).copy():
         inputs = np.concatenate([embedded, hidden], axis=1)
-        gates = np.tanh(scaled @ inputs)
-        gates[:, : 3 * size] = (gates[:, : 3 * size] + 1) / 2
+        gates = np.minimum(np.maximum(scaled @ inputs + offsets, lowest), 1)
         admit, retain, reveal, candidate = gates.reshape(2, 4, size, -1).swapaxes(0, 1)
-        cell = retain * cell + admit * candidate
-        hidden = reveal * np.tanh(cell)
+        cell = (retain * cell + admit * candidate).clip(-1, 1)
+        hidden = reveal * cell
         yield inputs, gates, cell, hidden
 
 
@@ -205,17 +216,18 @@ def loss_and_gradients(
 
     width, size = len(tagger.embeddings), hiddens.shape[2]
     admit, retain, reveal, candidate = np.split(gates, 4, axis=2)
-    squashed, earlier = np.tanh(cells), np.roll(cells, 1, axis=0)
+    earlier, unclipped = np.roll(cells, 1, axis=0), (np.abs(cells) < 1).astype(cells.dtype)
     earlier[0] = 0 if first_cell is None else first_cell
     # Each gate's slope, times the factor that it multiplies; the loop scales them into gradients.
-    slopes = admit * (1 - admit) * candidate, retain * (1 - retain) * earlier, (1 - reveal) * hiddens
-    by_gates = np.stack([*slopes, (1 - candidate**2) * admit], axis=2)
-    by_hiddens, hidden_to_cell = tagger.readout.swapaxes(1, 2) @ by_halves, reveal * (1 - squashed**2)
+    slopes, _, lowest = _activations(size, gates.dtype)
+    by_gates = np.stack([candidate, earlier, cells, admit], axis=2)
+    by_gates *= (((gates > lowest) & (gates < 1)) * slopes).reshape(by_gates.shape)
+    by_hiddens = tagger.readout.swapaxes(1, 2) @ by_halves
     by_inputs, by_cell, by_state = np.empty_like(inputs), 0, 0
     transposed = np.ascontiguousarray(tagger.gates.swapaxes(1, 2))
     for time in reversed(range(len(symbols))):
         by_hidden = by_hiddens[time] + by_state
-        by_cell = by_cell + by_hidden * hidden_to_cell[time]
+        by_cell = (by_cell + by_hidden * reveal[time]) * unclipped[time]
         by_gates[time, :, :2] *= by_cell[:, None]
         by_gates[time, :, 2] *= by_hidden
         by_gates[time, :, 3] *= by_cell

@@ -97,31 +97,38 @@ def locate(documents: list[str], tagger: Tagger) -> list[list[tuple[str, int, in
 
 
 def _propose(documents: list[str], tagger: Tagger) -> list[list[tuple[Span, float]]]:
-    """Decode all windows of all texts, those of like length together; give each text's spans with their weights.
+    """Decode the windows of all texts, and give each text's spans with their weights.
 
     A window proposes nothing that lies wholly in its outer half of an overlap, where its neighbour sees more.
     """
+    proposals: list[list[tuple[Span, float]]] = [[] for _ in documents]
+    for group in batched(_screened_windows(documents, tagger), _WINDOWS_AT_ONCE):
+        windows, scores = zip(*group, strict=True)
+        for (size, number, start), (tags, leads) in zip(windows, tagger.decode(scores), strict=True):
+            own_from = OVERLAP // 2 if start else 0
+            own_to = size - OVERLAP // 2 if start + size < len(documents[number]) else size
+            edges = np.flatnonzero(run_heads((tags + 1) // 2) | (tags % 2 == 1)).tolist()
+            for first, last in zip(edges, edges[1:], strict=False):
+                if tags[first] and last > own_from and first < own_to:
+                    span = Span(KINDS[(tags[first] - 1) // 2], start + first, start + last)
+                    proposals[number].append((span, float(leads[first:last].sum())))
+    return proposals
+
+
+def _screened_windows(documents: list[str], tagger: Tagger) -> Iterator[tuple[tuple[int, int, int], np.ndarray]]:
+    """Score all windows, those of like length together; give (size, text, start) and scores where a span may be."""
     symbols = [symbols_of(text) for text in documents]
     windows = [
         (min(WINDOW, len(text) - start), number, start)
         for number, text in enumerate(documents)
         for start in range(0, max(len(text) - OVERLAP, bool(text)), WINDOW - OVERLAP)
     ]
-    proposals: list[list[tuple[Span, float]]] = [[] for _ in documents]
     for group in batched(sorted(windows, reverse=True), _WINDOWS_AT_ONCE):
         padded = np.full((len(group), group[0][0] + 1), PADDING, np.uint8)
         for row, (size, number, start) in zip(padded, group, strict=True):
             row[:size] = symbols[number][start : start + size]
-        for index, tags, leads in tagger.decode(np.ascontiguousarray(padded.T)):
-            size, number, start = group[index]
-            own_from = OVERLAP // 2 if start else 0
-            own_to = size - OVERLAP // 2 if start + size < len(documents[number]) else size
-            edges = np.flatnonzero(run_heads((tags + 1) // 2) | (tags % 2 == 1)).tolist()
-            for first, last in zip(edges, edges[1:], strict=False):
-                if tags[first] and last > own_from and first < own_to:
-                    span = Span(KINDS[(tags[first] - 1) // 2], start + first, start + last)
-                    proposals[number].append((span, float(leads[first:last].sum())))
-    return proposals
+        for index, scores in tagger.screen(np.ascontiguousarray(padded.T)):
+            yield group[index], scores
 
 
 def reconcile(proposals: list[tuple[Span, float]], fixed: list[Span]) -> list[Span]:

@@ -7,7 +7,7 @@ Gates are hard sigmoids, and candidate and cell are clipped to [-1, 1], in train
 corpus passes through 160 such activations, and smooth ones would cost more than all the matrix products.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -101,21 +101,27 @@ class Tagger(NamedTuple):
         allowed = (after == 0) | (after % 2 == 1) | ((before + 1) // 2 == after // 2)
         return np.where(allowed, self.transitions, _FORBIDDEN)
 
-    def decode(self, symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each window whose best path has a span: its index, the tags, and each one's lead over "outside".
+    def screen(self, symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The index and the (time, tag) scores of each window whose best path may have a span.
 
-        Windows must end in padding. Paths come from outside and go back there.
+        Windows must end in padding, so that paths come from outside and go back there.
         """
-        scores, moves = self.emissions(symbols), self.moves()
+        scores = self.emissions(symbols)
         scores[:, 0][symbols == PADDING] = -_FORBIDDEN
-        doubtful = np.flatnonzero(best_span_gain(scores, moves) > 0)
+        doubtful = np.flatnonzero(best_span_gain(scores, self.moves()) > 0)
+        return zip(doubtful.tolist(), np.moveaxis(scores.take(doubtful, axis=2), 2, 0), strict=True)
+
+    def decode(self, windows: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """From the scores that :meth:`screen` gave, each window's best tags and their leads over "outside"."""
+        scores = np.zeros((max(map(len, windows)), len(self.bias), len(windows)), self.bias.dtype)
+        scores[:, 0] = -_FORBIDDEN
+        for column, window in enumerate(windows):
+            scores[: len(window), :, column] = window
+        moves = self.moves()
         scores[0] += moves[0][:, None]
-        if len(doubtful):
-            scores = scores.take(doubtful, axis=2)
-            paths = viterbi(scores, moves)
-            leads = np.take_along_axis(scores, paths[:, None], axis=1)[:, 0] - scores[:, 0]
-            for column in np.flatnonzero(paths.any(axis=0)):
-                yield int(doubtful[column]), paths[:, column], leads[:, column]
+        paths = viterbi(scores, moves)
+        leads = np.take_along_axis(scores, paths[:, None], axis=1)[:, 0] - scores[:, 0]
+        return zip(paths.T, leads.T, strict=True)
 
 
 def best_span_gain(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
@@ -125,16 +131,19 @@ def best_span_gain(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
     """
     moves = moves - moves[0, 0]
     begins = np.arange(1, len(moves), 2)
-    leaving = (moves - moves[0])[:, [0, *begins]].max(axis=1)[1:, None]
-    entering = moves[0, begins, None]
-    second, further = moves[begins, begins + 1, None], moves[begins + 1, begins + 1, None]
-    gains = np.full((len(moves) - 1, scores.shape[2]), _FORBIDDEN, scores.dtype)
-    best = np.zeros_like(gains)
+    leaving = (moves - moves[0])[:, [0, *begins]].max(axis=1)[1:]
+    # A tag is charged up front for the move into it, and a first tag also for what the second one costs extra.
+    further = moves[begins + 1, begins + 1]
+    extra = moves[begins, begins + 1] - further
+    charges = np.stack([moves[0, begins] + extra, further], axis=1).reshape(-1, 1).repeat(scores.shape[2], axis=1)
+    leaving[::2] -= extra
+    best, gains, earlier = np.full((3, *charges.shape), _FORBIDDEN, scores.dtype)
     for step in scores:
-        gains[::2], gains[1::2] = entering, np.maximum(gains[::2] + second, gains[1::2] + further)
-        gains += step[1:] - step[0]
-        np.maximum(best, gains + leaving, out=best)
-    return best.max(axis=0)
+        gains, earlier = np.subtract(step[1:], step[0], out=earlier), gains
+        gains += charges
+        gains[1::2] += np.maximum(earlier[::2], earlier[1::2])
+        np.maximum(best, gains, out=best)
+    return (best + leaving[:, None]).max(axis=0, initial=0)
 
 
 def viterbi(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:

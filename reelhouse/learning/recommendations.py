@@ -16,7 +16,9 @@ from reelhouse.operators.ordering import running_totals, top_per_group
 from reelhouse.reports.audience import channel_visits
 from reelhouse.session import materialize, spread
 
-IMAGINED_VISITS = 0.5
+# Both were chosen by predicting the last training batch from those before it.
+IMAGINED_VISITS = 10
+COMMUNITY_HORIZON = 1_000
 
 
 def recommend_channels(comments: DataFrame, videos: DataFrame, n: int = 5) -> DataFrame:
@@ -24,8 +26,9 @@ def recommend_channels(comments: DataFrame, videos: DataFrame, n: int = 5) -> Da
     comments = materialize(comments.select("author_channel_id", "video_id", "batch_at"))
     training = channel_visits(comments.where(before_newest_batch(comments)), videos)
     visited = materialize(training.selectExpr("author_channel_id as author", "channel_id").distinct())
-    communities = bipartite_communities(visited.toDF("member", "node")).toDF("channel_id", "community")
-    return best_unvisited(visited, communities, n).selectExpr("author as author_channel_id", "place", "channel_id")
+    communities = bipartite_communities(visited.toDF("member", "node"), horizon=COMMUNITY_HORIZON)
+    suggested = best_unvisited(visited, communities.toDF("channel_id", "community"), n)
+    return suggested.selectExpr("author as author_channel_id", "place", "channel_id")
 
 
 def best_unvisited(visited: DataFrame, communities: DataFrame, n: int) -> DataFrame:

@@ -15,28 +15,33 @@ from reelhouse.operators.joins import lookup
 from reelhouse.session import condense, materialize
 
 
-def bipartite_communities(memberships: DataFrame, min_gain: float = 0.01) -> DataFrame:
+def bipartite_communities(memberships: DataFrame, min_gain: float = 0.01, horizon: int | None = None) -> DataFrame:
     """Given distinct rows of ``node`` and ``member``, give a ``community`` to each node that shares a member.
 
     Members of a single node say nothing about which nodes belong together and carry no weight. The
     search ends with the first pass that raises the modularity by less than ``min_gain``.
+
+    Chance links are rare in a large graph, so its communities grow with it (Fortunato and Barthélemy, "Resolution
+    limit in community detection", 2007). With a ``horizon``, chance is that of a graph of so many links, and
+    communities are equally fine at every size.
     """
-    return condense(memberships.sparkSession, partial(_search, memberships, min_gain))
+    return condense(memberships.sparkSession, partial(_search, memberships, min_gain, horizon))
 
 
-def _search(memberships: DataFrame, min_gain: float) -> DataFrame:
+def _search(memberships: DataFrame, min_gain: float, horizon: int | None) -> DataFrame:
     links = materialize(_with_degree(_with_degree(memberships, "member").where("member_degree > 1"), "node"))
     size = max(links.count(), 1)
+    horizon = horizon or size
     nodes = links.selectExpr("node", "node_degree as degree", "node as community").distinct()
     best, best_modularity = nodes, -1.0
     while True:
-        members = materialize(_best_moves(links, "member", nodes, "node", size))
-        nodes = materialize(_best_moves(links, "node", members, "member", size))
+        members = materialize(_best_moves(links, "member", nodes, "node", horizon))
+        nodes = materialize(_best_moves(links, "node", members, "member", horizon))
         modularity = (nodes.agg(F.sum("gain")).first()[0] or 0) / size
         if modularity < best_modularity + min_gain:
             return (nodes if modularity > best_modularity else best).select("node", "community")
         best, best_modularity = nodes, modularity
-        merged = lookup(nodes, _merges(links, nodes, members, size), ["community"], "left")
+        merged = lookup(nodes, _merges(links, nodes, members, horizon), ["community"], "left")
         nodes = materialize(merged.selectExpr("node", "degree", "coalesce(merged, community) as community"))
 
 
@@ -48,12 +53,12 @@ def _volumes(side: DataFrame, name: str) -> DataFrame:
     return side.groupBy("community").agg(F.sum("degree").cast("double").alias(name))
 
 
-def _best_moves(links: DataFrame, mover: str, settled: DataFrame, settled_key: str, size: int) -> DataFrame:
+def _best_moves(links: DataFrame, mover: str, settled: DataFrame, settled_key: str, horizon: int) -> DataFrame:
     """For each mover, the community that it has the most links to beyond chance, and that ``gain``."""
     labeled = lookup(links, settled.select(settled_key, "community"), [settled_key])
     ties = labeled.groupBy(mover, F.col(f"{mover}_degree").alias("degree"), "community").count()
     options = lookup(ties, _volumes(settled, "volume"), ["community"])
-    gain = (F.col("count") - F.col("degree") * F.col("volume") / size).alias("gain")
+    gain = (F.col("count") - F.col("degree") * F.col("volume") / horizon).alias("gain")
     return (
         options.groupBy(mover, "degree")
         .agg(F.max(F.struct(gain, "community")).alias("best"))
@@ -61,7 +66,7 @@ def _best_moves(links: DataFrame, mover: str, settled: DataFrame, settled_key: s
     )
 
 
-def _merges(links: DataFrame, nodes: DataFrame, members: DataFrame, size: int) -> DataFrame:
+def _merges(links: DataFrame, nodes: DataFrame, members: DataFrame, horizon: int) -> DataFrame:
     """Two communities that are each other's best partner merge, and take in those whose best partner they are."""
     labeled = lookup(links, nodes.select("node", "community"), ["node"])
     labeled = lookup(labeled, members.selectExpr("member", "community as partner"), ["member"])
@@ -71,9 +76,10 @@ def _merges(links: DataFrame, nodes: DataFrame, members: DataFrame, size: int) -
         .groupBy("community", "partner")
         .count()
     )
-    own = _volumes(nodes, "nodes").join(_volumes(members, "members"), "community", "full").fillna(0)
+    # A community that all its nodes have left is no partner, or one stray member could fuse two others.
+    own = _volumes(nodes, "nodes").join(_volumes(members, "members"), "community", "left").fillna(0)
     theirs = own.toDF("partner", "their_nodes", "their_members")
-    by_chance = (F.col("nodes") * F.col("their_members") + F.col("members") * F.col("their_nodes")) / size
+    by_chance = (F.col("nodes") * F.col("their_members") + F.col("members") * F.col("their_nodes")) / horizon
     # Both ends order a pair alike, so the best pair of every neighbourhood is mutual.
     preference = F.struct("gain", F.least("community", "partner"), F.greatest("community", "partner"))
     favorites = materialize(

@@ -9,6 +9,7 @@ from unittest.mock import Mock
 import pytest
 
 from reelhouse.operators import graphs, joins, similarity
+from reelhouse.operators.communities import bipartite_communities
 from reelhouse.operators.graphs import connected_components, page_rank
 from reelhouse.queries import audience
 from reelhouse.reports.audience import communities
@@ -124,6 +125,16 @@ def test_planted_communities_are_found_despite_a_bot(spark):
     assert all(row.staying_share > 0.9 and row.community_size == len(found[row.community_id]) for row in rows)
 
 
+def test_a_horizon_keeps_the_small_communities_of_a_large_graph_apart(spark):
+    ring = [[f"{group:03d}{letter}" for letter in "abc"] for group in range(200)]
+    links = [(node, f"fan{fan} of {group[0]}") for group in ring for node in group for fan in range(8)]
+    links += [(ring[at - step][step], f"bridge{at}") for at in range(len(ring)) for step in (0, 1)]
+    found = defaultdict(list)
+    for row in sorted(bipartite_communities(table(spark, "node string, member string", links), horizon=200).collect()):
+        found[row.community].append(row.node)
+    assert sorted(found.values()) == ring
+
+
 def test_commenters_stay_in_their_communities_far_more_than_by_chance(spark, data_root):
     folder = data_root / "sf0.01"
     rows = audience.audience_communities(spark, str(folder)).collect()

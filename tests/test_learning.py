@@ -138,8 +138,10 @@ def checked_suggestions(spark, folder):
     return hits, popular_hits
 
 
-def test_recommendations_beat_the_most_popular_channels(spark, larger):
-    hits, popular_hits = checked_suggestions(spark, larger)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_recommendations_beat_the_most_popular_channels(spark, data_root, scale, record_property):
+    hits, popular_hits = checked_suggestions(spark, str(data_root / scale))
+    record_property("hits", f"{hits} against {popular_hits}")
     assert hits > 1.2 * popular_hits
 
 

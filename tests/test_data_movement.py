@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from reelhouse.model import tables
-from reelhouse.model.feeds import COMMENTS
+from reelhouse.model.feeds import COMMENTS, FEEDS
 from reelhouse.model.history import History
 from reelhouse.operators import sifting
 from reelhouse.plans import silver
@@ -87,3 +87,15 @@ def test_a_small_batch_does_not_shuffle_the_stored_texts(spark, history, checked
             assert silver._upsert_feed(draft, history.batches[1:2], COMMENTS) == 1
     assert comments_per_video(checked.read(tables.SILVER[COMMENTS])) == {"v1": ROWS - 1, "v2": 2}
     assert 0 < moved.bytes < LITTLE
+
+
+def test_validation_shuffles_only_the_texts_of_repeated_ids(spark, history, checked):
+    with checked.publishing() as draft, shuffles(spark) as moved:
+        assert silver.check_batches(draft, history.batches) == (ROWS + 5, ROWS + 4, 0, 1)
+    assert 0 < moved.bytes < LITTLE
+
+
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_sifting_changes_no_verdict(spark, awkward, feed):
+    raw = History.read(spark, awkward, feed).raw[feed]
+    assert sorted(map(str, feed.check_stored(raw).collect())) == sorted(map(str, feed.check(raw).collect()))

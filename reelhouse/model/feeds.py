@@ -124,6 +124,11 @@ class Feed:
         """What upserting ``staged`` batch after batch leaves: each key's row from the last batch that has one."""
         return first_per_group(staged, [self.key], [F.desc("batch_at")])
 
+    def current_stored(self, staged: DataFrame) -> DataFrame:
+        """Like :meth:`current`, for rows that are cheap to read again. Only those that may be repeated are shuffled."""
+        suspects, single = sift_repeats(staged, [self.key])
+        return self.current(suspects).unionByName(single)
+
     def rejects(self, checked: DataFrame) -> DataFrame:
         """The rejected rows as they were delivered, with lineage and ``reject_reason``."""
         delivered = (f"raw_{field.name} as {field.source}" for field in self.fields)

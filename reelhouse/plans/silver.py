@@ -122,7 +122,7 @@ def _upsert_feed(draft: Draft, batches: Sequence[Batch], feed: Feed) -> int:
     if not draft.folders(CHECKED[feed], batch_ids(batches)):
         return 0
     table, staged = SILVER[feed], staged_rows(draft, feed, batches)
-    newest = staged if len(batches) == 1 else feed.current(staged)
+    newest = staged if len(batches) == 1 else feed.current_stored(staged)
     stored, stored_parts = draft.read(table), draft.parts(table)
     if not stored_parts:
         return draft.replace_parts(table, newest)

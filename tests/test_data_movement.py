@@ -99,3 +99,12 @@ def test_validation_shuffles_only_the_texts_of_repeated_ids(spark, history, chec
 def test_sifting_changes_no_verdict(spark, awkward, feed):
     raw = History.read(spark, awkward, feed).raw[feed]
     assert sorted(map(str, feed.check_stored(raw).collect())) == sorted(map(str, feed.check(raw).collect()))
+
+
+def test_a_backlog_shuffles_only_the_texts_that_were_sent_again(spark, history, checked):
+    comments = tables.SILVER[COMMENTS]
+    with checked.publishing() as draft, shuffles(spark) as moved:
+        draft.drop_parts(comments, draft.parts(comments))
+        assert silver._upsert_feed(draft, history.batches, COMMENTS) == ROWS + 2
+    assert comments_per_video(checked.read(comments)) == {"v1": ROWS - 2, "v2": 2, "v3": 2}
+    assert 0 < moved.bytes < LITTLE

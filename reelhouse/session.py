@@ -19,6 +19,9 @@ Result = TypeVar("Result")
 _MAX_CONCURRENT_ACTIONS = 12
 _working_folders: ContextVar[list[str]] = ContextVar("working_folders")
 
+# Tables are mostly ids and text, which Spark's default codec hardly shrinks.
+PARQUET_CODEC = "zstd"
+
 # The jobs give the same results without these settings; they only save time and space.
 RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

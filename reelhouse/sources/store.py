@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelhouse.session import scratch_folder
+from reelhouse.session import PARQUET_CODEC, scratch_folder
 from reelhouse.sources import filesystem
 
 _WHOLE_TABLE = ""
@@ -156,7 +156,7 @@ class Draft(Tables):
             writer = rows.write
         else:
             writer = rows.withColumn(_PART_FOLDER, part_name).write.partitionBy(_PART_FOLDER)
-        writer.parquet(folder)
+        writer.parquet(folder, compression=PARQUET_CODEC)
         return _Written(folder.removeprefix(f"{self._tables}/"), **measured.get)
 
     def _enlist(self, table: Table, part: str, folder: str, last_key: int) -> None:

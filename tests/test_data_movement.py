@@ -2,8 +2,10 @@
 
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -13,7 +15,7 @@ from reelhouse.model.history import History
 from reelhouse.operators import sifting
 from reelhouse.plans import silver
 from reelhouse.plans.bronze import load_bronze
-from reelhouse.sources.store import TableStore
+from reelhouse.sources.store import Table, TableStore
 from tests.support import assert_same_rows, session_settings, table, write_inputs
 
 DAYS = [datetime(2024, 1, day) for day in (1, 2, 3)]
@@ -108,3 +110,12 @@ def test_a_backlog_shuffles_only_the_texts_that_were_sent_again(spark, history,
         assert silver._upsert_feed(draft, history.batches, COMMENTS) == ROWS + 2
     assert comments_per_video(checked.read(comments)) == {"v1": ROWS - 2, "v2": 2, "v3": 2}
     assert 0 < moved.bytes < LITTLE
+
+
+def file_bytes(rows):
+    return sum(Path(urlparse(path).path).stat().st_size for path in rows.inputFiles())
+
+
+def test_stored_texts_are_compressed(history, store):
+    stored = store.save(Table("texts", "text string"), history.raw[COMMENTS])
+    assert file_bytes(stored) < 0.6 * ROWS * TEXT_BYTES

@@ -68,14 +68,17 @@ def with_channel_version(rows: DataFrame, versions: DataFrame, as_loaded: bool =
     return tied.withColumns({name: F.when(missed, value).otherwise(F.col(name)) for name, value in unknown.items()})
 
 
-def comment_count_history(comments: DataFrame) -> DataFrame:
+def comment_count_history(comments: DataFrame, sent_once: DataFrame | None = None) -> DataFrame:
     """Each video's ``comments_count`` from the batch ``counted_from`` until just before ``counted_until``.
 
     ``comments`` are the staged rows of all batches. One that is sent again for another video adds
-    to that video and takes away from the one it had.
+    to that video and takes away from the one it had. Rows that are known to be the only one of their
+    comment may be given in ``sent_once`` instead, which spares them the shuffle by comment.
     """
     former = F.lag("video_id").over(Window.partitionBy("comment_id").orderBy("batch_at"))
     moves = comments.select("batch_at", "video_id", former.alias("former")).where("not video_id <=> former")
+    if sent_once is not None:
+        moves = moves.unionByName(sent_once.select("batch_at", "video_id"), allowMissingColumns=True)
     changes = (
         moves.selectExpr("batch_at", "stack(2, video_id, 1, former, -1) as (video_id, change)")
         .where("video_id is not null")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.times import END_OF_TIME, START_OF_TIME, timestamp_literal
 from reelhouse.operators.merge import has_changed, replace_keys, upsert, with_previous
 from reelhouse.operators.ordering import Numbered, Order, number_rows
+from reelhouse.operators.sifting import sift_matches
 from reelhouse.operators.stacking import constant_rows
 
 # The keys of the member that stands in for whatever a fact cannot be tied to.
@@ -69,7 +70,8 @@ class OverwrittenDimension(Dimension):
         key = self.business_key
         arrivals = deliveries.join(members, key, "left_anti").groupBy(key).agg(F.min("batch_at").alias("created_at"))
         numbered = assign_surrogate_keys(arrivals, self.surrogate_key, ["created_at", key], last_key)
-        return self._overwrite(members, numbered.unionByName(members.select(*numbered.columns)), deliveries)
+        known = sift_matches(members, deliveries, [key]).suspects
+        return self._overwrite(members, numbered.unionByName(known.select(*numbered.columns)), deliveries)
 
     def before(self, members: DataFrame, at: Column, earlier_deliveries: DataFrame) -> DataFrame:
         """The dimension as it stood before the batch at ``at``, given the deliveries up to then."""

@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.ordering import Order
+from reelhouse.operators.sifting import sift_matches
 
 
 def replace_keys(target: DataFrame, touched: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Delete the rows whose key occurs in ``touched``, then add ``rows``."""
-    untouched = target.join(touched.selectExpr(*key), list(key), "left_anti")
-    return rows.selectExpr(*target.columns).unionByName(untouched)
+    """Delete the rows whose key occurs in ``touched``, then add ``rows``.
+
+    Of ``target``, which should come from storage, only the rows that may be touched are shuffled.
+    """
+    suspects, untouched = sift_matches(target, touched, key)
+    spared = suspects.join(touched.selectExpr(*key), list(key), "left_anti")
+    return rows.selectExpr(*target.columns).unionByName(spared).unionByName(untouched)
 
 
 def merged_rows(target: DataFrame, batch: DataFrame, key: Sequence[str], update: Sequence[str]) -> DataFrame:

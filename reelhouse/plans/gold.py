@@ -24,6 +24,7 @@ from reelhouse.model.tables import (
 )
 from reelhouse.operators.dimensions import UNKNOWN_KEY
 from reelhouse.operators.merge import upsert
+from reelhouse.operators.sifting import sift_repeats
 from reelhouse.plans.progress import Layer, claim, loaded_batches
 from reelhouse.plans.silver import staged_rows, validated_after
 from reelhouse.session import checkpoint, map_concurrently, materialize, run_concurrently
@@ -51,7 +52,7 @@ class Validated(NamedTuple):
         if list(batches) == loaded[-1:]:
             counts = star.current_comment_counts(tables.read(SILVER[COMMENTS]))
         else:
-            counts = star.comment_count_history(staged_rows(tables, COMMENTS, so_far))
+            counts = star.comment_count_history(*sift_repeats(staged_rows(tables, COMMENTS, so_far), [COMMENTS.key]))
         channels, videos = (staged_rows(tables, feed, batches) for feed in (CHANNELS, VIDEOS))
         current_videos = validated_after(tables, VIDEOS, so_far)
         return cls(sorted(batches), channels, videos, counts, current_videos, last_time(so_far))

@@ -13,8 +13,9 @@ from reelhouse.model import tables
 from reelhouse.model.feeds import COMMENTS, FEEDS
 from reelhouse.model.history import History
 from reelhouse.operators import sifting
-from reelhouse.plans import silver
+from reelhouse.plans import gold, silver
 from reelhouse.plans.bronze import load_bronze
+from reelhouse.plans.progress import Layer, claim
 from reelhouse.sources.store import Table, TableStore
 from tests.support import assert_same_rows, session_settings, table, write_inputs
 
@@ -119,3 +120,27 @@ def file_bytes(rows):
 def test_stored_texts_are_compressed(history, store):
     stored = store.save(Table("texts", "text string"), history.raw[COMMENTS])
     assert file_bytes(stored) < 0.6 * ROWS * TEXT_BYTES
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_descriptions(spark, history, checked, store):
+    def videos(batch):
+        return silver.staged_rows(checked, COMMENTS, [batch]).selectExpr(
+            *("left(comment_id, 12) as video_id", "video_id as title", "text as description", "batch_at"),
+            *("batch_id as category_id", "false as is_live_content", "author_channel_id as channel_id"),
+        )
+
+    with store.publishing() as draft:
+        gold.merge_dimension(draft, tables.DIM_VIDEOS, videos(history.batches[0]))
+        with shuffles(spark) as moved:
+            gold.merge_dimension(draft, tables.DIM_VIDEOS, videos(history.batches[1]))
+    titles = store.read(tables.DIM_VIDEOS).groupBy("title").count()
+    assert dict(titles.collect()) == {"Unknown Video": 1, "v1": ROWS - 1, "v2": 2}
+    assert 0 < moved.bytes < LITTLE
+
+
+def test_past_comment_counts_shuffle_only_the_ids_that_were_sent_again(spark, history, checked):
+    with checked.publishing() as draft, shuffles(spark) as moved:
+        claim(draft, Layer.SILVER, history.batches)
+        counts = gold.Validated.from_store(draft, history.batches[1:2]).comment_counts.collect()
+    assert_same_rows(counts, [("v1", ROWS, *DAYS[:2]), ("v1", ROWS - 1, DAYS[1], None), ("v2", 2, DAYS[1], None)])
+    assert 0 < moved.bytes < LITTLE

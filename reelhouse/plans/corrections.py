@@ -71,7 +71,7 @@ def _replay(draft: Draft, since: Batch, exports: Exports | None) -> None:
     earlier = [batch for batch in loaded if batch < since]
 
     def rederive(feed: Feed) -> None:
-        draft.replace_parts(SILVER[feed], feed.current(staged_rows(draft, feed, loaded)))
+        draft.replace_parts(SILVER[feed], feed.current_stored(staged_rows(draft, feed, loaded)))
 
     videos = VIDEO_DIMENSION.before(draft.read(DIM_VIDEOS), at, staged_rows(draft, VIDEOS, earlier))
     run_concurrently(

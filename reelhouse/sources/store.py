@@ -138,8 +138,12 @@ class Draft(Tables):
         return written.size
 
     def replace_parts(self, table: Table, rows: DataFrame) -> int:
-        """Make ``rows`` the whole of a table that is stored in parts, and tell how many they are."""
+        """Make ``rows`` the whole of a table that is stored in parts, and tell how many they are.
+
+        Generated keys go on from the greatest in ``rows``.
+        """
         self.drop_parts(table, self.parts(table))
+        self._release.last_keys.pop(table.name, None)
         return self.write_parts(table, rows)
 
     def drop_parts(self, table: Table, parts: Collection[str]) -> None:

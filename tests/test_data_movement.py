@@ -15,7 +15,9 @@ from reelhouse.model.history import History
 from reelhouse.operators import sifting
 from reelhouse.plans import gold, silver
 from reelhouse.plans.bronze import load_bronze
+from reelhouse.plans.corrections import withdraw_batch
 from reelhouse.plans.progress import Layer, claim
+from reelhouse.plans.warehouse import run_backlog
 from reelhouse.sources.store import Table, TableStore
 from tests.support import assert_same_rows, session_settings, table, write_inputs
 
@@ -144,3 +146,11 @@ def test_past_comment_counts_shuffle_only_the_ids_that_were_sent_again(spark, hi
         counts = gold.Validated.from_store(draft, history.batches[1:2]).comment_counts.collect()
     assert_same_rows(counts, [("v1", ROWS, *DAYS[:2]), ("v1", ROWS - 1, DAYS[1], None), ("v2", 2, DAYS[1], None)])
     assert 0 < moved.bytes < LITTLE
+
+
+def test_a_withdrawal_does_not_shuffle_the_texts_that_stay(spark, history, store):
+    run_backlog(store, history.raw, history.batches, csv_copies=False)
+    with shuffles(spark) as moved:
+        withdraw_batch(store, history.batches[1], csv_copies=False)
+    assert comments_per_video(store.read(tables.SILVER[COMMENTS])) == {"v1": ROWS - 1, "v3": 2}
+    assert 0 < moved.bytes < LITTLE

@@ -47,18 +47,22 @@ def of_most_viewed(column: str) -> Column:
     return F.min_by(column, F.struct(-F.col("views_count"), "video_id"))
 
 
-def channel_performance(catalog: DataFrame) -> DataFrame:
+def channel_performance(catalog: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """Each channel's videos, views, reactions, revenue and mean engagement, across its versions.
 
-    The name is the greatest among the versions that the snapshots point to, not always the current one.
+    The name is the greatest among the versions that the snapshots point to, not always the current one. A catalog
+    without ``channel_name`` needs the ``names`` of those versions, which are joined per channel and not per video.
     """
-    return catalog.groupBy("channel_id").agg(
-        F.max("channel_name").alias("channel_name"),
+    name = F.max("channel_name").alias("channel_name")
+    figures = (
         F.count("*").try_cast("int").alias("total_videos"),
         *totals("views", "likes", "dislikes", "comments"),
         total_revenue().alias("estimated_revenue"),
         rounded_mean("engagement_rate", RATE).alias("average_engagement_rate"),
     )
+    if names is None:
+        return catalog.groupBy("channel_id").agg(name, *figures)
+    return names.groupBy("channel_id").agg(name).join(catalog.groupBy("channel_id").agg(*figures), "channel_id")
 
 
 def category_insights(catalog: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 from reelhouse.functions.numeric import rounded_ratio, widen
 from reelhouse.functions.times import END_OF_TIME, format_seconds, timestamp_literal
 from reelhouse.operators.dimensions import UNKNOWN_ID, UNKNOWN_KEY, OverwrittenDimension, VersionedDimension
-from reelhouse.operators.joins import lookup, point_in_time_join
+from reelhouse.operators.joins import children_of, lookup, point_in_time_join
 from reelhouse.operators.ordering import first_per_group
 
 RATE = DecimalType(10, 4)
@@ -153,11 +153,16 @@ def current_attributes() -> dict[str, Column]:
     }
 
 
-def video_catalog(facts: DataFrame, versions: DataFrame, videos: DataFrame) -> DataFrame:
-    """One row per stored video: its latest snapshot with the channel's name, and its current attributes."""
+def video_catalog(facts: DataFrame, videos: DataFrame) -> DataFrame:
+    """One row per stored video: its latest snapshot and its current attributes."""
     attributes = videos.select("video_id", *(value.alias(name) for name, value in current_attributes().items()))
-    names = versions.selectExpr("channel_sk", "name as channel_name")
-    return lookup(latest_snapshots(facts).join(attributes, "video_id"), names, ["channel_sk"])
+    return latest_snapshots(facts).join(attributes, "video_id")
+
+
+def channel_names(snapshots: DataFrame, versions: DataFrame) -> DataFrame:
+    """The ``channel_id`` and ``channel_name`` of each version that a snapshot points to."""
+    names = versions.selectExpr("channel_sk", "channel_id", "name as channel_name")
+    return children_of(names, "channel_sk", snapshots, "channel_sk")
 
 
 def flatten_star(facts: DataFrame, versions: DataFrame, dim_videos: DataFrame, videos: DataFrame) -> DataFrame:

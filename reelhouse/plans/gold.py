@@ -149,10 +149,11 @@ def _fact_key(tables: Tables, ids: Sequence[str]) -> Column:
 
 def _rebuild_marts(draft: Draft, source: Validated, exports: Exports | None) -> None:
     versions = draft.read(DIM_CHANNELS)
-    catalog = star.video_catalog(draft.read(FACT_VIDEO_STATS), versions, source.current_videos)
-    catalog = checkpoint(catalog.select(*marts.CATALOG_COLUMNS))
+    catalog = star.video_catalog(draft.read(FACT_VIDEO_STATS), source.current_videos)
+    columns = (name for name in marts.CATALOG_COLUMNS if name != "channel_name")
+    catalog = checkpoint(catalog.select("channel_sk", *columns))
     builders = {
-        CHANNEL_MART: marts.channel_performance,
+        CHANNEL_MART: partial(marts.channel_performance, names=star.channel_names(catalog, versions)),
         CATEGORY_MART: marts.category_insights,
         KPI_MART: partial(marts.kpi_summary, versions=versions, videos=draft.read(DIM_VIDEOS)),
     }

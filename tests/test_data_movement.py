@@ -5,11 +5,13 @@ from datetime import datetime
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 
 from reelhouse.model import tables
+from reelhouse.model.batches import last_time
 from reelhouse.model.feeds import COMMENTS, FEEDS
 from reelhouse.model.history import History
 from reelhouse.operators import sifting
@@ -154,3 +156,19 @@ def test_a_withdrawal_does_not_shuffle_the_texts_that_stay(spark, history, store
         withdraw_batch(store, history.batches[1], csv_copies=False)
     assert comments_per_video(store.read(tables.SILVER[COMMENTS])) == {"v1": ROWS - 1, "v3": 2}
     assert 0 < moved.bytes < LITTLE
+
+
+def test_rebuilding_the_marts_shuffles_each_title_once(spark, history, checked, store):
+    texts = silver.staged_rows(checked, COMMENTS, history.batches[:1])
+    videos = texts.selectExpr(
+        *("left(comment_id, 12) as video_id", "text as title", "'Music' as category_id", "1.0 as length"),
+        *("false as is_live_content", "'' as keywords", "'UNKNOWN' as channel_id", "-1L as channel_sk", "batch_at"),
+    )
+    source = Mock(current_videos=videos, as_of=last_time(history.batches))
+    with store.publishing() as draft:
+        gold.seed_unknown_members(draft)
+        draft.replace(tables.FACT_VIDEO_STATS, videos.to(tables.FACT_VIDEO_STATS.schema))
+        with shuffles(spark) as moved:
+            gold._rebuild_marts(draft, source, None)
+    assert [row[:3] for row in store.read(tables.CHANNEL_MART).collect()] == [("UNKNOWN", "Unknown Channel", ROWS)]
+    assert 0 < moved.bytes < 1.5 * ROWS * TEXT_BYTES

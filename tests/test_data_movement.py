@@ -172,3 +172,11 @@ def test_rebuilding_the_marts_shuffles_each_title_once(spark, history, checked,
             gold._rebuild_marts(draft, source, None)
     assert [row[:3] for row in store.read(tables.CHANNEL_MART).collect()] == [("UNKNOWN", "Unknown Channel", ROWS)]
     assert 0 < moved.bytes < 1.5 * ROWS * TEXT_BYTES
+
+
+def test_the_validated_layer_takes_batch_after_batch_without_shuffling_their_texts(spark, history, store):
+    load_bronze(store, history.raw, history.batches, csv_copies=False)
+    with shuffles(spark) as moved:
+        counters = [silver.load_silver(store, [batch], batch.id) for batch in history.batches[:2]]
+    assert counters == [(ROWS + 1, ROWS, 0, 1), (2, 2, 1, 0)]
+    assert 0 < moved.bytes < LITTLE

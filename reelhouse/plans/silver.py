@@ -137,4 +137,5 @@ def _upsert_feed(draft: Draft, batches: Sequence[Batch], feed: Feed) -> int:
         return known.get["new_keys"]
     # On a repeat the table already holds the batch's own keys.
     earlier = [batch for batch in loaded_batches(draft, Layer.SILVER) if batch < min(batches)]
-    return newest.join(staged_rows(draft, feed, earlier), feed.key, "left_anti").count()
+    seen = sift_matches(staged_rows(draft, feed, earlier), staged, [feed.key]).suspects
+    return newest.join(seen, feed.key, "left_anti").count()

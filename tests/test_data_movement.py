@@ -19,7 +19,7 @@ from reelhouse.plans import gold, silver
 from reelhouse.plans.bronze import load_bronze
 from reelhouse.plans.corrections import withdraw_batch
 from reelhouse.plans.progress import Layer, claim
-from reelhouse.plans.warehouse import run_backlog
+from reelhouse.plans.warehouse import reload_batch, run_backlog
 from reelhouse.sources.store import Table, TableStore
 from tests.support import assert_same_rows, session_settings, table, write_inputs
 
@@ -180,3 +180,10 @@ def test_the_validated_layer_takes_batch_after_batch_without_shuffling_their_tex
         counters = [silver.load_silver(store, [batch], batch.id) for batch in history.batches[:2]]
     assert counters == [(ROWS + 1, ROWS, 0, 1), (2, 2, 1, 0)]
     assert 0 < moved.bytes < LITTLE
+
+
+def test_a_reload_does_not_shuffle_the_texts_of_earlier_batches(spark, history, store):
+    run_backlog(store, history.raw, history.batches, csv_copies=False)
+    with shuffles(spark) as moved:
+        assert reload_batch(store, history.raw, history.batches[-1], csv_copies=False) == (2, 2, 1, 0)
+    assert 0 < moved.bytes < LITTLE

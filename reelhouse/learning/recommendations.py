@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelhouse.learning.holdout import before_newest_batch
 from reelhouse.operators.communities import bipartite_communities
 from reelhouse.operators.joins import BLOCK_SIZE, lookup
-from reelhouse.operators.ordering import running_totals, top_per_group
+from reelhouse.operators.ordering import number_rows, running_totals, top_per_group
 from reelhouse.reports.audience import channel_visits
 from reelhouse.session import materialize, spread
 
@@ -22,13 +22,28 @@ COMMUNITY_HORIZON = 1_000
 
 
 def recommend_channels(comments: DataFrame, videos: DataFrame, n: int = 5) -> DataFrame:
-    """Learn from all but the newest batch, and suggest ``n`` channels that each author neither visited nor owns."""
+    """Learn from all but the newest batch, and suggest ``n`` channels that each author neither visited nor owns.
+
+    The search shuffles every visit many times, so it runs on small numbers that sort as the ids do.
+    """
     comments = materialize(comments.select("author_channel_id", "video_id", "batch_at"))
     training = channel_visits(comments.where(before_newest_batch(comments)), videos)
-    visited = materialize(training.selectExpr("author_channel_id as author", "channel_id").distinct())
+    named = materialize(training.selectExpr("author_channel_id as author", "channel_id").distinct())
+    ids = named.select(F.explode(F.array("author", "channel_id")).alias("id")).distinct()
+    numbers = materialize(number_rows(ids, ["id"], "number").rows)
+    visited = materialize(_translate(named, numbers.select("id", "number")))
     communities = bipartite_communities(visited.toDF("member", "node"), horizon=COMMUNITY_HORIZON)
     suggested = best_unvisited(visited, communities.toDF("channel_id", "community"), n)
-    return suggested.selectExpr("author as author_channel_id", "place", "channel_id")
+    suggested = _translate(suggested.select("author", "place", "channel_id"), numbers.select("number", "id"))
+    return suggested.withColumnRenamed("author", "author_channel_id")
+
+
+def _translate(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Look up ``channel_id`` and ``author`` in the dictionary's first column, and replace them by its second."""
+    for name in ("channel_id", "author"):
+        rows = lookup(rows, dictionary.toDF(name, "_translated"), [name]).withColumn(name, F.col("_translated"))
+        rows = rows.drop("_translated")
+    return rows
 
 
 def best_unvisited(visited: DataFrame, communities: DataFrame, n: int) -> DataFrame:
@@ -36,7 +51,7 @@ def best_unvisited(visited: DataFrame, communities: DataFrame, n: int) -> DataFr
 
     There is one chart per community, and one of the whole site, whose community is null.
     """
-    whole_site = F.struct(F.lit(None).cast("string").alias("community"))
+    whole_site = F.struct(F.lit(None).cast(communities.schema["community"].dataType).alias("community"))
     channels = visited.groupBy("channel_id").agg(F.count("*").alias("audience")).join(communities, "channel_id", "left")
     listed = channels.withColumn("chart", F.explode(F.array_distinct(F.array(whole_site, F.struct("community")))))
     measures = {"channels": F.lit(1), "visits": F.col("audience")}

@@ -10,6 +10,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from reelhouse.learning import recommendations
 from reelhouse.model import tables
 from reelhouse.model.batches import last_time
 from reelhouse.model.feeds import COMMENTS, FEEDS
@@ -187,3 +188,16 @@ def test_a_reload_does_not_shuffle_the_texts_of_earlier_batches(spark, history,
     with shuffles(spark) as moved:
         assert reload_batch(store, history.raw, history.batches[-1], csv_copies=False) == (2, 2, 1, 0)
     assert 0 < moved.bytes < LITTLE
+
+
+def test_recommendations_are_searched_on_numbers_and_ties_still_go_to_the_least_id(spark, monkeypatch):
+    search = Mock(wraps=recommendations.bipartite_communities)
+    monkeypatch.setattr(recommendations, "bipartite_communities", search)
+    visits = [("ann", "c9", DAYS[0]), ("c10", "é", DAYS[0]), ("bob", "c10", DAYS[0]), ("ann", "é", DAYS[1])]
+    comments = table(spark, "author_channel_id string, video_id string, batch_at timestamp_ntz", visits)
+    videos = table(spark, "video_id string, channel_id string", [(name, name) for name in ("c9", "c10", "é")])
+    assert_same_rows(
+        recommendations.recommend_channels(comments, videos).collect(),
+        [("ann", 1, "c10"), ("ann", 2, "é"), ("bob", 1, "c9"), ("bob", 2, "é"), ("c10", 1, "c9")],
+    )
+    assert search.call_args.args[0].dtypes == [("member", "bigint"), ("node", "bigint")]

@@ -16,6 +16,7 @@ from reelhouse.model.batches import last_time
 from reelhouse.model.feeds import COMMENTS, FEEDS
 from reelhouse.model.history import History
 from reelhouse.operators import sifting
+from reelhouse.operators.merge import upsert
 from reelhouse.plans import gold, silver
 from reelhouse.plans.bronze import load_bronze
 from reelhouse.plans.corrections import withdraw_batch
@@ -201,3 +202,11 @@ def test_recommendations_are_searched_on_numbers_and_ties_still_go_to_the_least_
         [("ann", 1, "c10"), ("ann", 2, "é"), ("bob", 1, "c9"), ("bob", 2, "é"), ("c10", 1, "c9")],
     )
     assert search.call_args.args[0].dtypes == [("member", "bigint"), ("node", "bigint")]
+
+
+def test_an_upsert_shuffles_only_the_rows_that_it_may_replace(spark, history, checked):
+    stored, batch = (silver.staged_rows(checked, COMMENTS, [batch]) for batch in history.batches[:2])
+    with shuffles(spark) as moved:
+        merged = upsert(stored, batch, [COMMENTS.key]).collect()
+    assert_same_rows(merged, {row.comment_id: row for row in stored.collect() + batch.collect()}.values())
+    assert 0 < moved.bytes < LITTLE

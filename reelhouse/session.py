@@ -97,7 +97,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=PARQUET_CODEC)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -106,7 +106,7 @@ def condense(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     folder = scratch_folder(spark, "rows")
     with working_copies(spark):
         rows = build()
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=PARQUET_CODEC)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

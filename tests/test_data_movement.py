@@ -22,6 +22,7 @@ from reelhouse.plans.bronze import load_bronze
 from reelhouse.plans.corrections import withdraw_batch
 from reelhouse.plans.progress import Layer, claim
 from reelhouse.plans.warehouse import reload_batch, run_backlog
+from reelhouse.session import materialize
 from reelhouse.sources.store import Table, TableStore
 from tests.support import assert_same_rows, session_settings, table, write_inputs
 
@@ -210,3 +211,7 @@ def test_an_upsert_shuffles_only_the_rows_that_it_may_replace(spark, history, ch
         merged = upsert(stored, batch, [COMMENTS.key]).collect()
     assert_same_rows(merged, {row.comment_id: row for row in stored.collect() + batch.collect()}.values())
     assert 0 < moved.bytes < LITTLE
+
+
+def test_working_copies_are_compressed(history):
+    assert file_bytes(materialize(history.raw[COMMENTS].select("text"))) < 0.6 * ROWS * TEXT_BYTES

@@ -185,6 +185,20 @@ def test_the_validated_layer_takes_batch_after_batch_without_shuffling_their_tex
     assert 0 < moved.bytes < LITTLE
 
 
+def test_the_validated_layer_writes_each_delivered_row_once(history, store):
+    comments, releases = tables.SILVER[COMMENTS], []
+    load_bronze(store, history.raw, history.batches, csv_copies=False)
+    for batch in history.batches:
+        silver.load_silver(store, [batch], batch.id, csv_copies=False)
+        releases.append(store.pinned())
+    assert [comments_per_video(release.read(comments)) for release in releases] == [
+        {"v1": ROWS},
+        {"v1": ROWS - 1, "v2": 2},
+        {"v1": ROWS - 2, "v2": 2, "v3": 2},
+    ]
+    assert store.read_all_files(comments).count() == ROWS + 4
+
+
 def test_a_reload_does_not_shuffle_the_texts_of_earlier_batches(spark, history, store):
     run_backlog(store, history.raw, history.batches, csv_copies=False)
     with shuffles(spark) as moved:

@@ -13,7 +13,7 @@ from reelhouse.functions.parsing import is_negative_number, parse_count, parse_d
 from reelhouse.functions.text import clean, clean_and_cut, drop_trailing_crs, is_missing
 from reelhouse.operators.ordering import first_per_group
 from reelhouse.operators.quality import Rule, RuleSet, rejected_rows
-from reelhouse.operators.sifting import sift_repeats
+from reelhouse.operators.sifting import Sifted, sift_repeats
 
 LINEAGE = ("row_no", "batch_at", "batch_id", "source_file", "loaded_at")
 CAST_FAILURE = "Data type casting failure"
@@ -111,8 +111,7 @@ class Feed:
 
     def check_stored(self, raw: DataFrame) -> DataFrame:
         """Like :meth:`check`, for rows that are cheap to read again. Only those that may be repeated are shuffled."""
-        key = self.fields[0]
-        suspects, single = sift_repeats(raw, [key.kind.parse(F.col(key.source)), self.rules.scope])
+        suspects, single = self._sift_repeats(raw)
         return self.check(suspects).unionByName(self.rules.check_unrepeated(self.cleanse(single)))
 
     def stage(self, raw: DataFrame) -> DataFrame:
@@ -120,6 +119,12 @@ class Feed:
         valid = self.rules.keep_valid(self.cleanse(raw))
         return valid.selectExpr(*self.columns, "batch_at", "batch_id", "cleansed_at")
 
+    def stage_stored(self, raw: DataFrame) -> DataFrame:
+        """Like :meth:`stage`, for rows that are cheap to read again. Only those that may be repeated are shuffled."""
+        suspects, single = self._sift_repeats(raw)
+        staged = self.stage(suspects)
+        return staged.unionByName(self.rules.keep_valid_unrepeated(self.cleanse(single)).select(*staged.columns))
+
     def current(self, staged: DataFrame) -> DataFrame:
         """What upserting ``staged`` batch after batch leaves: each key's row from the last batch that has one."""
         return first_per_group(staged, [self.key], [F.desc("batch_at")])
@@ -147,6 +152,10 @@ class Feed:
             F.to_json(payload, as_json).alias("raw_row_data"),
         )
 
+    def _sift_repeats(self, raw: DataFrame) -> Sifted:
+        key = self.fields[0]
+        return sift_repeats(raw, [key.kind.parse(F.col(key.source)), self.rules.scope])
+
     @cached_property
     def _normalized(self) -> dict[str, Column]:
         return {source: drop_trailing_crs(F.col(source)) for source in self.sources}

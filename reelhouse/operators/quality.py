@@ -84,6 +84,12 @@ class RuleSet:
         flagged = rows.withColumn("_broken", self._breaks_row_rule)
         return first_per_group(flagged, [self.key, self.scope], [self.order]).where("not _broken").drop("_broken")
 
+    def keep_valid_unrepeated(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`keep_valid`, without a shuffle, for rows whose key is known to occur once in its scope."""
+        # A filter would be pushed below the columns that it tests, and compute them again for every rule.
+        once_if_valid = F.when(~self._breaks_row_rule, F.array(F.lit(True)))
+        return rows.withColumn("_valid", F.explode(once_if_valid)).drop("_valid")
+
     def summarize(self, checked: DataFrame, scopes: DataFrame) -> DataFrame:
         """One row per logged rule and row of ``scopes``, with or without data: its failures and status."""
         logged = F.array(*(rule.label for rule in self.rules if rule.logged))

@@ -8,22 +8,23 @@ from pyspark.sql import DataFrame
 from reelhouse.model.feeds import Feed
 from reelhouse.model.history import History
 from reelhouse.model.tables import SILVER
-from reelhouse.operators.merge import apply_diff, diff_tables, upsert
+from reelhouse.operators.merge import apply_diff, diff_tables
 from reelhouse.plans.gold import merge_dimension
+from reelhouse.plans.upserts import upsert_batch
 from reelhouse.session import checkpoint, run_concurrently
 from reelhouse.sources.store import Table, TableStore
 
 
 def upsert_batches(store: TableStore, history: History, feed: Feed, update: Sequence[str] | None = None) -> None:
     """Upsert each batch into the feed's validated table, overwriting only the ``update`` columns if given."""
-    for rows in _batch_by_batch(history, feed):
+    for ids, rows in _batch_by_batch(history, feed):
         with store.publishing() as draft:
-            draft.replace_parts(SILVER[feed], upsert(draft.read(SILVER[feed]), rows, [feed.key], update))
+            upsert_batch(draft, SILVER[feed], rows, [feed.key], ids, update)
 
 
 def merge_batches(store: TableStore, history: History, feed: Feed, dimension: Table) -> None:
     """Merge each batch into a stored dimension."""
-    for rows in _batch_by_batch(history, feed):
+    for _, rows in _batch_by_batch(history, feed):
         with store.publishing() as draft:
             merge_dimension(draft, dimension, rows)
 
@@ -38,12 +39,12 @@ def refresh_by_diff(
     return diff
 
 
-def _batch_by_batch(history: History, feed: Feed) -> Iterator[DataFrame]:
-    """Validate all batches in one pass, then hand them out oldest first. An empty log makes one empty batch."""
+def _batch_by_batch(history: History, feed: Feed) -> Iterator[tuple[list[str], DataFrame]]:
+    """Validate all batches at once, then give their ids and rows, oldest first. An empty log makes one empty batch."""
     staged, spark = SILVER[feed], history.raw[feed].sparkSession
     with TableStore.scratch(spark).publishing() as backlog:
         batches, _ = run_concurrently(
-            spark, lambda: history.batches, partial(backlog.write_parts, staged, history.staged(feed))
+            spark, lambda: history.batches, partial(backlog.write_parts, staged, feed.stage_stored(history.raw[feed]))
         )
     for ids in [[batch.id] for batch in batches] or [[]]:
-        yield backlog.read(staged, ids)
+        yield ids, backlog.read(staged, ids)

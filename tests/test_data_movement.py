@@ -21,6 +21,7 @@ from reelhouse.plans import gold, silver
 from reelhouse.plans.bronze import load_bronze
 from reelhouse.plans.corrections import withdraw_batch
 from reelhouse.plans.progress import Layer, claim
+from reelhouse.plans.replay import upsert_batches
 from reelhouse.plans.warehouse import reload_batch, run_backlog
 from reelhouse.session import materialize
 from reelhouse.sources.store import Table, TableStore
@@ -111,6 +112,21 @@ def test_sifting_changes_no_verdict(spark, awkward, feed):
     assert sorted(map(str, feed.check_stored(raw).collect())) == sorted(map(str, feed.check(raw).collect()))
 
 
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_sifting_changes_no_staged_row(spark, awkward, feed):
+    raw = History.read(spark, awkward, feed).raw[feed]
+    assert_same_rows(feed.stage_stored(raw).collect(), feed.stage(raw).collect())
+
+
+def test_upserting_a_log_neither_shuffles_all_texts_nor_stores_them_again(spark, history, store):
+    comments = tables.SILVER[COMMENTS]
+    with shuffles(spark) as moved:
+        upsert_batches(store, history, COMMENTS)
+    assert comments_per_video(store.read(comments)) == {"v1": ROWS - 2, "v2": 2, "v3": 2}
+    assert 0 < moved.bytes < len(DAYS) * LITTLE
+    assert store.read_all_files(comments).count() == ROWS + 4
+
+
 def test_a_backlog_shuffles_only_the_texts_that_were_sent_again(spark, history, checked):
     comments = tables.SILVER[COMMENTS]
     with checked.publishing() as draft, shuffles(spark) as moved:
